@@ -40,7 +40,7 @@ def current_reviews(product_reviews: DataFrame, columns: list[str] | None = None
     cols = columns or REVIEW_COLUMNS
     needed = list(dict.fromkeys(["review_id", "version", *cols]))
     cur = latest_version(product_reviews.select(*needed), columns=needed)
-    return cur.select(*cols) if columns else cur
+    return cur.select(*cols)
 
 
 def labelled_reviews(current: DataFrame) -> DataFrame:
