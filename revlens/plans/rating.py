@@ -151,16 +151,34 @@ def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str, epochs: int = EPOC
     return weights
 
 
+#: Learning rates compared by the sweep; the first is the default.
+SWEEP_RATES = (0.01, 0.05, 0.1, 0.2, 0.4)
+
+
+def shared_models(corpus: Corpus) -> np.ndarray:
+    """All review-corpus models that share one gradient-descent run.
+
+    Column 0 is fitted on all labelled reviews at the default rate; columns
+    1.. are fitted on the training split, one per rate in ``SWEEP_RATES``.
+    Every epoch is one pass over the data for all of them together, and the
+    result is stored with the corpus, so the score, prediction, error,
+    confusion, residual, split-evaluation and sweep reports reuse one fit.
+    """
+    tracks = [Track("all", LEARNING_RATE)]
+    tracks += [Track(f"train_{j}", r, F.col("split") == "train") for j, r in enumerate(SWEEP_RATES)]
+    tag = "shared-" + "-".join(map(str, SWEEP_RATES)) + f"-{EPOCHS}"
+    return fit_tracks(corpus, tracks, tag)
+
+
 def full_model(corpus: Corpus) -> np.ndarray:
     """Model fitted on all labelled reviews (default rate and epochs)."""
-    return fit_tracks(corpus, [Track("all", LEARNING_RATE)], f"all-{LEARNING_RATE}-{EPOCHS}")[:, 0]
+    return shared_models(corpus)[:, 0]
 
 
 def train_model(corpus: Corpus, rates: tuple[float, ...] = (LEARNING_RATE,)) -> np.ndarray:
-    """Models fitted on the training split only, one per learning rate."""
-    tracks = [Track(f"lr{j}", r, F.col("split") == "train") for j, r in enumerate(rates)]
-    tag = "train-" + "-".join(str(r) for r in rates) + f"-{EPOCHS}"
-    return fit_tracks(corpus, tracks, tag)
+    """Models fitted on the training split only, one column per learning rate."""
+    weights = shared_models(corpus)
+    return np.column_stack([weights[:, 1 + SWEEP_RATES.index(r)] for r in rates])
 
 
 def scored(corpus: Corpus, weights: np.ndarray, extra: list[str] | None = None) -> DataFrame:
@@ -265,7 +283,8 @@ def largest_residuals(spark: SparkSession, base_dir: str, top: int = 100) -> Dat
 def evaluate_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and test error of the model fitted on the training split."""
     corpus = review_corpus(spark, base_dir)
-    return evaluate_by(scored(corpus, train_model(corpus), ["split"]), "split")
+    return evaluate_by(scored(corpus, train_model(corpus)[:, 0], ["split"]), "split") \
+        .select("split", "n", "rss", "accuracy")
 
 
 def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,10 +294,10 @@ def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     storage root and returns the report read back.
     """
     corpus = review_corpus(spark, base_dir)
-    weights = train_model(corpus)
+    weights = train_model(corpus)[:, 0]
     report = evaluate_by(scored(corpus, weights, ["split"]), "split")
     out = f"{corpus.root}/reports/rating_regression"
-    model_frame(spark, weights).write.mode("overwrite").parquet(f"{corpus.root}/reports/model")
+    model_frame(spark, weights[:, None]).write.mode("overwrite").parquet(f"{corpus.root}/reports/model")
     return write_parquet(report.select("split", "n", "rss", "accuracy"), out, mode="overwrite")
 
 
@@ -321,3 +340,87 @@ def cross_validated_regression(spark: SparkSession, base_dir: str, folds: int =
         held_out = F.when(F.col("fold") == f, F.col(f"score{f}")).otherwise(held_out)
     return (evaluate_by(rows.withColumn("score", held_out), "fold")
             .select(F.col("fold").cast("int").alias("fold"), "n", "rss", "accuracy"))
+
+
+def score_unrated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted stars for current reviews that have text but no rating.
+
+    Terms outside the fitted vocabulary are dropped before normalizing; a
+    review with no known term scores the intercept.
+    """
+    corpus = review_corpus(spark, base_dir)
+    weights = full_model(corpus)
+    unrated = reviews(spark, base_dir, ["review_id", "review_text", "rating"]) \
+        .where(F.col("review_text").isNotNull() & F.col("rating").isNull())
+    counts = count_terms(unrated)
+    features = assemble(unrated, weigh(counts, corpus.vocab), corpus.dim)
+    scores = score_features(features, weights)
+    return scores.select("review_id", "score", predict_stars("score").alias("prediction"))
+
+
+def export_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write feature rows partitioned by split, with the vocabulary beside them.
+
+    The folder is replaced atomically; the rows are returned as read back.
+    """
+    from revlens.sources.tables import replace_folder
+    corpus = review_corpus(spark, base_dir)
+    path = job_path(spark, "exports", "features")
+    rows = corpus.features.select("review_id", "split", "idx", "val", "label")
+    replace_folder(rows, f"{path}/rows",
+                   lambda df, p: df.write.partitionBy("split").parquet(p))
+    replace_folder(corpus.vocab, f"{path}/vocabulary", lambda df, p: df.write.parquet(p))
+    back = spark.read.parquet(f"{path}/rows")
+    return back.select("review_id", "split", "idx", "val", "label")
+
+
+def resume_linear_gd(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                     stop_after: int | None = None) -> DataFrame:
+    """The full-data model, fitted resumably: weights and epoch are saved every 50 epochs.
+
+    A rerun with the same ``state_dir`` continues from the last saved epoch;
+    the model table is written, and marked complete, only after the last
+    epoch. ``stop_after`` ends a run early (after that many epochs in total).
+    """
+    corpus = review_corpus(spark, base_dir)
+    state_dir = state_dir or f"{corpus.root}/resumable/state"
+    done_path = f"{state_dir}/model"
+    if path_exists(spark, f"{done_path}/_SUCCESS"):
+        return spark.read.parquet(done_path)
+    weights = gradient_descent(corpus.features, corpus.dim, [Track("all", LEARNING_RATE)],
+                               epochs=EPOCHS, work_dir=f"{state_dir}.work", state_dir=state_dir,
+                               save_every=50, stop_after=stop_after)
+    if stop_after is not None and stop_after < EPOCHS:
+        raise InterruptedError(f"stopped after epoch {stop_after}; rerun to resume")
+    model = model_frame(spark, weights).withColumn("epochs_done", F.lit(EPOCHS))
+    model.write.mode("overwrite").parquet(done_path)
+    return spark.read.parquet(done_path)
+
+
+# ------------------------------------------------------------ rated lines
+
+def rated_lines_corpus(spark: SparkSession, base_dir: str) -> Corpus:
+    """Corpus of well-formed rated lines keyed by line_id; malformed lines are quarantined."""
+    from revlens.sources.rated_lines import parse_lines
+    tag = _fingerprint(spark, base_dir, ["rated_lines"], "lines", TEST_SIZE, SEED)
+    root = job_path(spark, "corpus", tag)
+    if not path_exists(spark, f"{root}/_COMPLETE"):
+        parsed = write_parquet(parse_lines(read_table(spark, base_dir, "rated_lines")),
+                               f"{root}/parsed", mode="overwrite")
+        parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason") \
+            .write.mode("overwrite").parquet(f"{root}/quarantine")
+        good = parsed.where(F.col("reason").isNull()).select("line_id", "text", "rating")
+        return build_corpus(spark, good, root, key="line_id", text="text", label="rating")
+    return _read_corpus(spark, root, "line_id")
+
+
+def rated_lines_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole rating job on raw rated lines: train/test report of the fitted model."""
+    corpus = rated_lines_corpus(spark, base_dir)
+    features = corpus.features.withColumnRenamed("line_id", "review_id")
+    lines = Corpus(**{**corpus.__dict__, "features": features})
+    weights = fit_tracks(lines, [Track("train", LEARNING_RATE, F.col("split") == "train")],
+                         f"train-{LEARNING_RATE}-{EPOCHS}")[:, 0]
+    report = evaluate_by(scored(lines, weights, ["split"]), "split").select("split", "n", "rss", "accuracy")
+    model_frame(spark, weights[:, None]).write.mode("overwrite").parquet(f"{corpus.root}/reports/model")
+    return write_parquet(report, f"{corpus.root}/reports/rated_lines_regression", mode="overwrite")
