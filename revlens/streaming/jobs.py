@@ -1,0 +1,248 @@
+"""Streaming jobs over review deliveries (Structured Streaming).
+
+Deliveries are read with ``readStream`` from a folder of Parquet files (or
+a single Parquet file); each micro-batch is handled in ``foreachBatch`` and
+written under ``changes/batch_id=N``. Writing a batch replaces exactly that
+batch's folder, so a batch replayed after a failure or restart overwrites
+its own output instead of adding to it; together with the checkpoint this
+gives exactly-once results. The current table is the change log resolved
+by key (latest version wins, or counts summed), so results do not depend
+on where batch boundaries fall or on arrival order.
+
+Jobs run with the ``availableNow`` trigger: they process everything that
+has arrived, in as many micro-batches as the source limits allow, and stop.
+Restarting with the same checkpoint continues after the last committed
+batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from revlens.operators.current import REVIEW_COLUMNS, latest_version
+from revlens.operators.features import assemble_features, term_counts, tfidf_weights
+from revlens.operators.regression import predict_stars, score_features
+from revlens.session import job_path, ship_package
+from revlens.sources.tables import path_exists, table_path
+
+REVIEW_SCHEMA = ("review_id bigint, product_id bigint, reviewer_id bigint, review_text string, "
+                 "rating int, reviewed_at timestamp, loaded_at timestamp, version int, lang string, "
+                 "source string, helpful_votes int")
+
+
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """The file source watches folders or globs; a single file becomes a one-file glob."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Review deliveries as a stream from the Parquet files under ``path`` (or one file)."""
+    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(_stream_path(spark, path))
+
+
+def _run(stream: DataFrame, out_dir: str, checkpoint: str,
+         handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
+    query = (stream.writeStream.outputMode(output_mode)
+                   .option("checkpointLocation", checkpoint)
+                   .foreachBatch(handle)
+                   .trigger(availableNow=True)
+                   .start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id:012d}")
+
+
+def _changes(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    if not path_exists(spark, f"{out_dir}/changes"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/changes").select(*[
+        c.split(" ")[0] for c in schema.split(", ")])
+
+
+# ------------------------------------------------------- current reviews
+
+def run_merge_review_edits(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Upsert every micro-batch into the review table kept under ``out_dir``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(latest_version(batch.select(*REVIEW_COLUMNS), columns=REVIEW_COLUMNS),
+                     out_dir, batch_id)
+    _run(stream, out_dir, checkpoint, handle)
+
+
+def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The merged table: per review_id the row with the highest version seen."""
+    return latest_version(_changes(spark, out_dir, REVIEW_SCHEMA), columns=REVIEW_COLUMNS)
+
+
+def merge_review_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream ``product_reviews`` into a current-reviews table and return the result."""
+    root = job_path(spark, "streams", "merge_review_edits")
+    run_merge_review_edits(review_stream(spark, table_path(base_dir, "product_reviews")),
+                           f"{root}/table", f"{root}/checkpoint")
+    return read_current_reviews(spark, f"{root}/table")
+
+
+# -------------------------------------------------------- hourly counts
+
+COUNT_SCHEMA = "hour timestamp, rating int, n bigint"
+
+
+def run_rating_counts(stream: DataFrame, out_dir: str, checkpoint: str,
+                      duplicate_window: str = "1 day") -> None:
+    """Count distinct deliveries per (hour written, rating), incrementally.
+
+    Re-deliveries are identical rows, loaded at the same time, so they are
+    dropped by (review_id, version) within a watermark on loaded_at; the
+    dedup state is bounded by that window, not by the table. Counts are
+    keyed by the hour of ``reviewed_at``, so rows weeks late still land in
+    their hour.
+    """
+    deduped = (stream.withWatermark("loaded_at", duplicate_window)
+                     .dropDuplicatesWithinWatermark(["review_id", "version"]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.groupBy(F.date_trunc("hour", "reviewed_at").alias("hour"), "rating")
+                       .agg(F.count(F.lit(1)).alias("n")))
+        _write_batch(counts, out_dir, batch_id)
+
+    _run(deduped, out_dir, checkpoint, handle)
+
+
+def read_rating_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (_changes(spark, out_dir, COUNT_SCHEMA).groupBy("hour", "rating")
+            .agg(F.sum("n").cast("long").alias("n")))
+
+
+def streaming_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts of delivered ratings by hour written, kept up to date from a stream."""
+    root = job_path(spark, "streams", "rating_counts")
+    run_rating_counts(review_stream(spark, table_path(base_dir, "product_reviews")),
+                      f"{root}/table", f"{root}/checkpoint")
+    return read_rating_counts(spark, f"{root}/table")
+
+
+# ------------------------------------------------------- product ratings
+
+DELTA_SCHEMA = "product_id bigint, d_reviews bigint, d_rated bigint, d_sum bigint, d_invalid bigint"
+STATE_SCHEMA = "version int, product_id long, rating int"
+
+
+def _review_deltas(key, frames, state):
+    """Per review: retract the stored version's contribution and add the newer one."""
+    frame = pd.concat(list(frames), ignore_index=True)
+    best = frame.loc[frame["version"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and int(best["version"]) <= int(old[0]):
+        return
+    rows = []
+
+    def contribution(product_id, rating, sign):
+        valid = rating is not None and not pd.isna(rating) and 1 <= int(rating) <= 5
+        rows.append((int(product_id), sign, sign if valid else 0,
+                     sign * int(rating) if valid else 0, 0 if valid else sign))
+
+    if old is not None:
+        contribution(old[1], old[2], -1)
+    rating = None if pd.isna(best["rating"]) else int(best["rating"])
+    contribution(best["product_id"], rating, 1)
+    state.update((int(best["version"]), int(best["product_id"]), rating))
+    yield pd.DataFrame(rows, columns=["product_id", "d_reviews", "d_rated", "d_sum", "d_invalid"])
+
+
+def run_product_ratings(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Per-product counts and valid-rating sums, with edits retracting older versions.
+
+    Per-review state (latest version, product, rating) lives in Spark's
+    state store, keyed and partitioned by review_id; each newer version
+    emits a retraction of the old contribution and the new one.
+    """
+    ship_package(stream.sparkSession)
+    deltas = (stream.select("review_id", "version", "product_id", "rating")
+                    .groupBy("review_id")
+                    .applyInPandasWithState(_review_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
+                                            GroupStateTimeout.NoTimeout))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_product = batch.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in
+                                                        ("d_reviews", "d_rated", "d_sum", "d_invalid")])
+        _write_batch(per_product, out_dir, batch_id)
+
+    _run(deltas, out_dir, checkpoint, handle)
+
+
+def read_product_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    totals = _changes(spark, out_dir, DELTA_SCHEMA).groupBy("product_id").agg(
+        F.sum("d_reviews").cast("long").alias("n_reviews"), F.sum("d_rated").cast("long").alias("n_rated"),
+        F.sum("d_sum").alias("s"), F.sum("d_invalid").cast("long").alias("n_invalid"))
+    return (totals.where(F.col("n_reviews") > 0)
+                  .select("product_id", "n_reviews", "n_rated",
+                          F.try_divide(F.col("s").cast("double"), F.col("n_rated").cast("double"))
+                          .alias("avg_rating"), "n_invalid"))
+
+
+def streaming_product_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product review counts and mean valid rating, maintained from a stream."""
+    root = job_path(spark, "streams", "product_ratings")
+    run_product_ratings(review_stream(spark, table_path(base_dir, "product_reviews")),
+                        f"{root}/table", f"{root}/checkpoint")
+    return read_product_ratings(spark, f"{root}/table")
+
+
+# --------------------------------------------------------- scoring
+
+SCORE_SCHEMA = "review_id bigint, version int, score double, prediction double, has_text boolean"
+
+
+def run_score_new_reviews(stream: DataFrame, out_dir: str, checkpoint: str, vocab: DataFrame,
+                          weights: np.ndarray) -> None:
+    """Score each arriving review version with a fixed model; keep the latest per review."""
+    dim = len(weights)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_version(batch.select("review_id", "version", "review_text"),
+                                columns=["review_id", "version", "review_text"])
+        texts = latest.where(F.col("review_text").isNotNull())
+        features = assemble_features(texts, tfidf_weights(term_counts(texts), vocab), dim,
+                                     label="version")
+        scores = score_features(features, weights)
+        out = (latest.join(scores, "review_id", "left")
+                     .select("review_id", "version", "score", predict_stars("score").alias("prediction"),
+                             F.col("review_text").isNotNull().alias("has_text")))
+        _write_batch(out, out_dir, batch_id)
+
+    _run(stream, out_dir, checkpoint, handle)
+
+
+def read_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    cols = ["review_id", "version", "score", "prediction", "has_text"]
+    latest = latest_version(_changes(spark, out_dir, SCORE_SCHEMA), columns=cols)
+    return latest.where("has_text").select("review_id", "version", "score", "prediction")
+
+
+def streaming_score_new_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest prediction per review from a stream, with the model fitted once on labelled reviews."""
+    from revlens.plans.rating import full_model, review_corpus
+    corpus = review_corpus(spark, base_dir)
+    weights = full_model(corpus)
+    root = job_path(spark, "streams", "score_new_reviews")
+    run_score_new_reviews(review_stream(spark, table_path(base_dir, "product_reviews")),
+                          f"{root}/table", f"{root}/checkpoint", corpus.vocab, weights)
+    return read_scores(spark, f"{root}/table")
