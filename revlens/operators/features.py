@@ -19,15 +19,18 @@ from revlens.operators.ranking import global_rank, prefix_bucket
 
 
 def term_counts(docs: DataFrame, key: str = "review_id", text: str = "review_text",
-                normalized: bool = False) -> DataFrame:
-    """``(key, term, count)`` for every term of every document.
+                normalized: bool = False, extra: list[str] | None = None) -> DataFrame:
+    """``(key, *extra, term, count)`` for every term of every document.
 
-    When ``docs`` is already hash-partitioned by ``key`` (as current reviews
-    are), the count needs no shuffle: the partial aggregate is complete.
+    ``extra`` columns (functions of the key, such as the rating or product)
+    ride along with each term, so reports that group terms by them need no
+    join back to the documents. When ``docs`` is already hash-partitioned by
+    ``key`` (as current reviews are), the count needs no shuffle.
     """
+    extra = extra or []
     body = F.col(text) if normalized else normalize_text(text)
-    return (docs.select(key, F.explode(terms(body)).alias("term"))
-                .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
+    return (docs.select(key, *extra, F.explode(terms(body)).alias("term"))
+                .groupBy(key, *extra, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int) -> DataFrame:

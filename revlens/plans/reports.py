@@ -297,11 +297,9 @@ def top_terms_by_rating(spark: SparkSession, base_dir: str, top: int = 20) -> Da
     task before the shuffle (window group limit), so no task sorts a whole
     rating's vocabulary.
     """
-    docs = _labelled(spark, base_dir)
-    counts = term_counts(docs)
-    per = (counts.join(docs.select("review_id", "rating"), "review_id")
-                 .groupBy("rating", "term").agg(F.sum("count").cast("long").alias("occurrences"),
-                                                F.count(F.lit(1)).cast("long").alias("reviews")))
+    counts = term_counts(_labelled(spark, base_dir), extra=["rating"])
+    per = counts.groupBy("rating", "term").agg(F.sum("count").cast("long").alias("occurrences"),
+                                               F.count(F.lit(1)).cast("long").alias("reviews"))
     w = Window.partitionBy("rating").orderBy(F.col("occurrences").desc(), F.col("term").asc())
     return (per.withColumn("rank", F.row_number().over(w).cast("int"))
                .where(F.col("rank") <= top)
@@ -312,9 +310,8 @@ def vocabulary_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: reviews, distinct terms, terms first seen that month, running vocabulary."""
     docs = _labelled(spark, base_dir, ["reviewed_at"]).withColumn(
         "month", F.trunc(F.to_date("reviewed_at"), "month"))
-    counts = term_counts(docs)
-    term_months = (counts.join(docs.select("review_id", "month"), "review_id")
-                         .groupBy("term", "month").agg(F.lit(1).alias("_one")))
+    term_months = (term_counts(docs, extra=["month"])
+                   .groupBy("term", "month").agg(F.lit(1).alias("_one")))
     first = term_months.groupBy("term").agg(F.min("month").alias("first_month"))
     per_month = term_months.groupBy("month").agg(F.count(F.lit(1)).cast("long").alias("n_terms"))
     new = first.groupBy(F.col("first_month").alias("month")).agg(
@@ -331,7 +328,7 @@ def vocabulary_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_product_term_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product: labelled reviews, distinct terms, term occurrences, cleaned category."""
     docs = _labelled(spark, base_dir, ["product_id"])
-    counts = term_counts(docs).join(docs.select("review_id", "product_id"), "review_id")
+    counts = term_counts(docs, extra=["product_id"])
     per_term = counts.groupBy("product_id", "term").agg(F.sum("count").alias("occ"))
     terms_stats = per_term.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_terms"), F.sum("occ").cast("long").alias("total_terms"))
