@@ -44,6 +44,17 @@ class Track:
     train: Column | None = None
 
 
+#: Largest weight matrix (dim x models x 8 bytes) shipped to every task as a
+#: broadcast. Larger models (very wide vocabularies) are applied with joins
+#: between the exploded feature rows and the weight table instead.
+MAX_BROADCAST_BYTES = 256 << 20
+
+
+def fits_broadcast(dim: int, k: int, limit: int | None = None) -> bool:
+    """Whether a ``[dim, k]`` float64 weight matrix may be broadcast."""
+    return dim * k * 8 <= (MAX_BROADCAST_BYTES if limit is None else limit)
+
+
 # ---------------------------------------------------------------- task side
 
 def _flatten(batch: pa.RecordBatch):
@@ -104,18 +115,21 @@ def _score_pass(weights_bc, key: str, names: list[str]):
 
 # -------------------------------------------------------------- driver side
 
-def _prepare(features: DataFrame, tracks: list[Track], work_dir: str) -> tuple[DataFrame, list[int]]:
+def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
+             key: str = "review_id") -> tuple[DataFrame, list[int]]:
     """Write the training rows once, read them back and cache them.
 
     Reading from the written table cuts the lineage: a lost executor costs a
-    re-read of its files, not a rerun of the feature pipeline.
+    re-read of its files, not a rerun of the feature pipeline. The row key
+    is kept last, for the join route of wide models.
     """
     masks = [(t.train if t.train is not None else F.lit(True)) for t in tracks]
     rows = features.select(
         F.col("idx").cast("array<int>").alias("idx"),
         F.col("val").cast("array<double>").alias("val"),
         F.col("label").cast("double").alias("label"),
-        *[F.when(m, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"m{j}") for j, m in enumerate(masks)])
+        *[F.when(m, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"m{j}") for j, m in enumerate(masks)],
+        F.col(key).alias("_key"))
     spark = features.sparkSession
     path = f"{work_dir}/rows"
     if not path_exists(spark, f"{path}/_SUCCESS"):
@@ -134,6 +148,55 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str) -> tuple[D
     return data, counts
 
 
+def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    """``(feature_index, w0, w1, ...)`` as a DataFrame (model-sized)."""
+    import pandas as pd
+    frame = pd.DataFrame({"feature_index": np.arange(weights.shape[0], dtype=np.int32)})
+    for j in range(weights.shape[1]):
+        frame[f"w{j}"] = weights[:, j].astype(np.float64)
+    schema = "feature_index int, " + ", ".join(f"w{j} double" for j in range(weights.shape[1]))
+    return spark.createDataFrame(frame, schema)
+
+
+def _explode(rows: DataFrame, key: str) -> DataFrame:
+    """``(key, feature_index, v)``: one row per non-zero of each sparse row."""
+    pair = F.explode(F.arrays_zip(F.col("idx").alias("i"), F.col("val").alias("v"))).alias("e")
+    return rows.select(key, pair).select(key, F.col("e.i").alias("feature_index"),
+                                         F.col("e.v").alias("v"))
+
+
+def _join_scores(entries: DataFrame, weights: np.ndarray, key: str, names: list[str]) -> DataFrame:
+    """``(key, name...)``: sparse dot products by a join to the weight table.
+
+    The intercept (feature 0, present in every row) is not joined: it would
+    be one key holding every row. Its weight is added as a constant. Hot
+    terms are left to AQE's skew-join splitting.
+    """
+    k = weights.shape[1]
+    weights_df = _weights_frame(entries.sparkSession, weights).where(F.col("feature_index") != 0)
+    terms = (entries.where(F.col("feature_index") != 0)
+                    .join(weights_df, "feature_index")
+                    .groupBy(key).agg(*[F.sum(F.col("v") * F.col(f"w{j}")).alias(f"_s{j}")
+                                        for j in range(k)]))
+    base = entries.where(F.col("feature_index") == 0).select(key, "v")
+    return (base.join(terms, key, "left")
+                .select(key, *[(F.col("v") * F.lit(float(weights[0, j]))
+                                + F.coalesce(F.col(f"_s{j}"), F.lit(0.0))).alias(names[j])
+                               for j in range(k)]))
+
+
+def _join_gradient(entries: DataFrame, rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(feature_index, g0...)``: X^T (y - Xw) per track by joins, for models too wide to broadcast."""
+    k = weights.shape[1]
+    scores = _join_scores(entries, weights, "_key", [f"_score{j}" for j in range(k)])
+    resid = rows.select("_key", "label", *[f"m{j}" for j in range(k)]).join(scores, "_key").select(
+        "_key", *[((F.col("label") - F.col(f"_score{j}")) * F.col(f"m{j}")).alias(f"_r{j}")
+                  for j in range(k)])
+    return (entries.join(resid, "_key")
+                   .groupBy("feature_index")
+                   .agg(*[F.sum(F.col("v") * F.col(f"_r{j}")).alias(f"g{j}") for j in range(k)]))
+
+
 def _save_state(spark: SparkSession, state_dir: str, epoch: int, weights: np.ndarray,
                 names: list[str]) -> None:
     import pandas as pd
@@ -170,14 +233,17 @@ def _load_state(spark: SparkSession, state_dir: str, names: list[str], dim: int)
 
 def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs: int = 1000,
                      work_dir: str | None = None, state_dir: str | None = None,
-                     save_every: int = 50, stop_after: int | None = None) -> np.ndarray:
+                     save_every: int = 50, stop_after: int | None = None,
+                     key: str = "review_id", broadcast_limit: int | None = None) -> np.ndarray:
     """Run full-batch gradient descent for every track; returns weights ``[dim, len(tracks)]``.
 
     ``features`` holds ``idx``, ``val`` and ``label`` (see ``assemble_features``).
     With ``state_dir`` the weights and epoch are saved every ``save_every``
     epochs and a rerun resumes from the last saved epoch; ``stop_after`` ends
     this run early after that many epochs in total (to split a long fit
-    over several runs).
+    over several runs). Weights up to ``broadcast_limit`` bytes are
+    broadcast to the tasks; wider models take the join route, which gives
+    the same iterates.
     """
     spark = features.sparkSession
     sc = spark.sparkContext
@@ -186,7 +252,10 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         import uuid
         work_dir = job_path(spark, "gd", uuid.uuid4().hex[:12])
     names = [t.name for t in tracks]
-    data, counts = _prepare(features, tracks, work_dir)
+    data, counts = _prepare(features, tracks, work_dir, key)
+    entries = None
+    if not fits_broadcast(dim, len(tracks), broadcast_limit):
+        entries = _explode(data, "_key").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start, weights = (0, None)
         if state_dir is not None:
@@ -202,10 +271,13 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         previous_aqe = spark.conf.get("spark.sql.adaptive.enabled")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         for epoch in range(start, last):
-            bc = sc.broadcast(weights)
-            grads = (data.mapInArrow(_gradient_pass(bc, dim, len(tracks)), schema)
-                         .groupBy("feature_index").agg(*sums).toArrow())
-            bc.destroy()
+            if entries is not None:
+                grads = _join_gradient(entries, data, weights).toArrow()
+            else:
+                bc = sc.broadcast(weights)
+                grads = (data.mapInArrow(_gradient_pass(bc, dim, len(tracks)), schema)
+                             .groupBy("feature_index").agg(*sums).toArrow())
+                bc.destroy()
             step = np.zeros((dim, len(tracks)))
             at = grads.column("feature_index").to_numpy()
             for j in range(len(tracks)):
@@ -219,6 +291,8 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         if "previous_aqe" in locals():
             spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
         data.unpersist()
+        if entries is not None:
+            entries.unpersist()
 
 
 def model_frame(spark: SparkSession, weights: np.ndarray, column: int = 0) -> DataFrame:
@@ -240,17 +314,23 @@ def model_weights(model: DataFrame, dim: int | None = None) -> np.ndarray:
 
 
 def score_features(features: DataFrame, weights: np.ndarray, key: str = "review_id",
-                   names: list[str] | None = None) -> DataFrame:
+                   names: list[str] | None = None, broadcast_limit: int | None = None) -> DataFrame:
     """``(key, score...)``: raw dot products of each feature row with the weights.
 
     ``weights`` is ``[dim]`` or ``[dim, k]`` (one score column per track).
-    The weights are broadcast; the scan stays narrow (no shuffle, no skew).
+    Weights within ``broadcast_limit`` are broadcast and the scan stays
+    narrow (no shuffle, no skew); wider models are joined to the exploded
+    feature rows instead.
     """
     spark = features.sparkSession
     ship_package(spark)
     if weights.ndim == 1:
         weights = weights[:, None]
     names = names or (["score"] if weights.shape[1] == 1 else [f"score{j}" for j in range(weights.shape[1])])
+    if not fits_broadcast(weights.shape[0], weights.shape[1], broadcast_limit):
+        entries = _explode(features.select(key, F.col("idx").cast("array<int>").alias("idx"),
+                                           F.col("val").cast("array<double>").alias("val")), key)
+        return _join_scores(entries, weights, key, names)
     key_type = dict(features.dtypes)[key]
     bc = spark.sparkContext.broadcast(weights)
     rows = features.select(F.col("idx").cast("array<int>"), F.col("val").cast("array<double>"), key)

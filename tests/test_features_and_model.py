@@ -112,3 +112,17 @@ def test_metrics_on_no_rows(spark):
     empty = spark.createDataFrame([], "label int, score double")
     assert rss(empty).first()["rss"] == 0.0
     assert accuracy(empty).first()["accuracy"] is None
+
+
+def test_join_route_for_wide_models_matches_broadcast_route(spark, features):
+    feats = features[2].withColumn("even", F.col("review_id") % 2 == 0)
+    tracks = [Track("a", 0.2), Track("b", 0.3, F.col("even"))]
+    broadcast = gradient_descent(feats, 4, tracks, epochs=5)
+    joined = gradient_descent(feats, 4, tracks, epochs=5, broadcast_limit=0)
+    assert joined == pytest.approx(broadcast, abs=1e-12)
+    by_bc = {r.review_id: r.score for r in score_features(feats, broadcast[:, 0]).collect()}
+    by_join = {r.review_id: r.score for r in
+               score_features(feats, broadcast[:, 0], broadcast_limit=0).collect()}
+    assert by_join.keys() == by_bc.keys()
+    for k, v in by_bc.items():
+        assert by_join[k] == pytest.approx(v, abs=1e-12)
