@@ -50,6 +50,14 @@ class Track:
 MAX_BROADCAST_BYTES = 256 << 20
 
 
+#: Partial-gradient values (partitions x features x models) a pass may send
+#: straight to the driver, which adds them up; beyond this the partial
+#: gradients are summed per feature by a shuffle first.
+MAX_DIRECT_GRADIENT_VALUES = 16_000_000
+#: Gradient values per reduce task when partial gradients are shuffled.
+GRADIENT_VALUES_PER_TASK = 4_000_000
+
+
 def fits_broadcast(dim: int, k: int, limit: int | None = None) -> bool:
     """Whether a ``[dim, k]`` float64 weight matrix may be broadcast."""
     return dim * k * 8 <= (MAX_BROADCAST_BYTES if limit is None else limit)
@@ -138,14 +146,15 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
     stats = data.agg(F.sum(F.size("idx")).alias("nnz"),
                      *[F.sum(f"m{j}").alias(f"n{j}") for j in range(len(tracks))]).first()
     nnz = int(stats["nnz"] or 0)
-    # About a million non-zeros per task keeps each pass's tasks short and
-    # bounded; at least one task per core while there is enough data.
+    # At most two million non-zeros per task keeps each pass's tasks short
+    # and bounded; small inputs use one task per core down to 100,000
+    # non-zeros a task, below which task overhead outweighs the work.
     cores = spark.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(nnz / 500_000)), math.ceil(nnz / 2_000_000))
+    parts = max(1, min(cores, math.ceil(nnz / 100_000)), math.ceil(nnz / 2_000_000))
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
     counts = [int(round(stats[f"n{j}"] or 0)) for j in range(len(tracks))]
-    return data, counts
+    return data, counts, parts
 
 
 def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
@@ -252,7 +261,9 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         import uuid
         work_dir = job_path(spark, "gd", uuid.uuid4().hex[:12])
     names = [t.name for t in tracks]
-    data, counts = _prepare(features, tracks, work_dir, key)
+    data, counts, parts = _prepare(features, tracks, work_dir, key)
+    k = len(tracks)
+    direct = parts * dim * k <= MAX_DIRECT_GRADIENT_VALUES
     entries = None
     if not fits_broadcast(dim, len(tracks), broadcast_limit):
         entries = _explode(data, "_key").persist(StorageLevel.MEMORY_AND_DISK)
@@ -266,22 +277,28 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         schema = "feature_index int, " + ", ".join(f"g{j} double" for j in range(len(tracks)))
         sums = [F.sum(f"g{j}").alias(f"g{j}") for j in range(len(tracks))]
         last = epochs if stop_after is None else min(epochs, stop_after)
-        # Each pass is the same tiny plan (scan cache, map, partial sum, final
-        # sum); run-time re-planning cannot improve it but costs time per job.
+        # Each pass is the same small plan (scan cache, map, sum); run-time
+        # re-planning cannot improve it but costs time per job. The shuffled
+        # sum gets as many reduce tasks as the gradient's size calls for.
         previous_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+        previous_parts = spark.conf.get("spark.sql.shuffle.partitions")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
+        if entries is None:
+            spark.conf.set("spark.sql.shuffle.partitions",
+                           str(max(1, math.ceil(dim * k / GRADIENT_VALUES_PER_TASK))))
         for epoch in range(start, last):
             if entries is not None:
                 grads = _join_gradient(entries, data, weights).toArrow()
             else:
                 bc = sc.broadcast(weights)
-                grads = (data.mapInArrow(_gradient_pass(bc, dim, len(tracks)), schema)
-                             .groupBy("feature_index").agg(*sums).toArrow())
+                partial = data.mapInArrow(_gradient_pass(bc, dim, k), schema)
+                # Small gradients go straight to the driver, one block per task.
+                grads = (partial if direct else partial.groupBy("feature_index").agg(*sums)).toArrow()
                 bc.destroy()
-            step = np.zeros((dim, len(tracks)))
+            step = np.zeros((dim, k))
             at = grads.column("feature_index").to_numpy()
-            for j in range(len(tracks)):
-                step[at, j] = grads.column(f"g{j}").to_numpy()
+            for j in range(k):
+                np.add.at(step[:, j], at, grads.column(f"g{j}").to_numpy())
             weights = weights + step * steps[None, :]
             done = epoch + 1
             if state_dir is not None and (done % save_every == 0 or done == last):
@@ -290,6 +307,7 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     finally:
         if "previous_aqe" in locals():
             spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
+            spark.conf.set("spark.sql.shuffle.partitions", previous_parts)
         data.unpersist()
         if entries is not None:
             entries.unpersist()

@@ -65,8 +65,12 @@ def test_gradient_descent_steps(spark, features, scratch):
     assert _load_state(spark, state, ["all"], 4)[0] == 2
 
 
-def test_multi_track_matches_numpy(spark, features):
-    feats = features[2].withColumn("even", F.col("review_id") % 2 == 0)
+@pytest.mark.parametrize("sum_on_driver", [True, False])
+def test_multi_track_matches_numpy(spark, features, monkeypatch, sum_on_driver):
+    from revlens.operators import regression
+    if not sum_on_driver:
+        monkeypatch.setattr(regression, "MAX_DIRECT_GRADIENT_VALUES", 0)
+    feats = features[2].withColumn("even", F.col("review_id") % 2 == 0).repartition(3)
     tracks = [Track("a", 0.01), Track("b", 0.3, F.col("even")), Track("c", 0.1, ~F.col("even"))]
     got = gradient_descent(feats, 4, tracks, epochs=7)
     rows = sorted(feats.collect(), key=lambda r: r.review_id)
