@@ -17,6 +17,7 @@ batch.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
@@ -36,6 +37,15 @@ REVIEW_SCHEMA = ("review_id bigint, product_id bigint, reviewer_id bigint, revie
                  "source string, helpful_votes int")
 
 
+def _stream_root(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of one streaming job's table and checkpoint for one source.
+
+    A stream resumes only from its own source's progress: each source path
+    gets its own folder, so two sources never share a checkpoint or table.
+    """
+    return job_path(spark, "streams", name, hashlib.sha1(source.encode()).hexdigest()[:16])
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file source watches folders or globs; a single file becomes a one-file glob."""
     jvm = spark.sparkContext._jvm
@@ -94,7 +104,7 @@ def read_current_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def merge_review_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``product_reviews`` into a current-reviews table and return the result."""
-    root = job_path(spark, "streams", "merge_review_edits")
+    root = _stream_root(spark, "merge_review_edits", table_path(base_dir, "product_reviews"))
     run_merge_review_edits(review_stream(spark, table_path(base_dir, "product_reviews")),
                            f"{root}/table", f"{root}/checkpoint")
     return read_current_reviews(spark, f"{root}/table")
@@ -133,7 +143,7 @@ def read_rating_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_rating_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly counts of delivered ratings by hour written, kept up to date from a stream."""
-    root = job_path(spark, "streams", "rating_counts")
+    root = _stream_root(spark, "rating_counts", table_path(base_dir, "product_reviews"))
     run_rating_counts(review_stream(spark, table_path(base_dir, "product_reviews")),
                       f"{root}/table", f"{root}/checkpoint")
     return read_rating_counts(spark, f"{root}/table")
@@ -200,7 +210,7 @@ def read_product_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def streaming_product_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-product review counts and mean valid rating, maintained from a stream."""
-    root = job_path(spark, "streams", "product_ratings")
+    root = _stream_root(spark, "product_ratings", table_path(base_dir, "product_reviews"))
     run_product_ratings(review_stream(spark, table_path(base_dir, "product_reviews")),
                         f"{root}/table", f"{root}/checkpoint")
     return read_product_ratings(spark, f"{root}/table")
@@ -242,7 +252,7 @@ def streaming_score_new_reviews(spark: SparkSession, base_dir: str) -> DataFrame
     from revlens.plans.rating import full_model, review_corpus
     corpus = review_corpus(spark, base_dir)
     weights = full_model(corpus)
-    root = job_path(spark, "streams", "score_new_reviews")
+    root = _stream_root(spark, "score_new_reviews", table_path(base_dir, "product_reviews"))
     run_score_new_reviews(review_stream(spark, table_path(base_dir, "product_reviews")),
                           f"{root}/table", f"{root}/checkpoint", corpus.vocab, weights)
     return read_scores(spark, f"{root}/table")
