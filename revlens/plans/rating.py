@@ -155,30 +155,44 @@ def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str, epochs: int = EPOC
 SWEEP_RATES = (0.01, 0.05, 0.1, 0.2, 0.4)
 
 
-def shared_models(corpus: Corpus) -> np.ndarray:
-    """All review-corpus models that share one gradient-descent run.
-
-    Column 0 is fitted on all labelled reviews at the default rate; columns
-    1.. are fitted on the training split, one per rate in ``SWEEP_RATES``.
-    Every epoch is one pass over the data for all of them together, and the
-    result is stored with the corpus, so the score, prediction, error,
-    confusion, residual, split-evaluation and sweep reports reuse one fit.
-    """
-    tracks = [Track("all", LEARNING_RATE)]
-    tracks += [Track(f"train_{j}", r, F.col("split") == "train") for j, r in enumerate(SWEEP_RATES)]
-    tag = "shared-" + "-".join(map(str, SWEEP_RATES)) + f"-{EPOCHS}"
-    return fit_tracks(corpus, tracks, tag)
+def _stored_model(corpus: Corpus, tag: str, name: str) -> np.ndarray | None:
+    """Weights of track ``name`` from an earlier fit stored under ``tag``, if any."""
+    spark = corpus.features.sparkSession
+    root = f"{corpus.root}/models/{tag}"
+    if not path_exists(spark, f"{root}/_SUCCESS"):
+        return None
+    table = spark.read.parquet(root).toArrow()
+    order = np.argsort(table.column("feature_index").to_numpy())
+    return table.column(name).to_numpy()[order]
 
 
 def full_model(corpus: Corpus) -> np.ndarray:
-    """Model fitted on all labelled reviews (default rate and epochs)."""
-    return shared_models(corpus)[:, 0]
+    """Model fitted on all labelled reviews (default rate and epochs).
+
+    Fitted once per corpus and stored with it, so the score, prediction,
+    error, confusion, residual and unrated-review reports share one fit.
+    """
+    return fit_tracks(corpus, [Track("all", LEARNING_RATE)], f"all-{LEARNING_RATE}-{EPOCHS}")[:, 0]
+
+
+def _train_tag(rates: tuple[float, ...]) -> str:
+    return "train-" + "-".join(map(str, rates)) + f"-{EPOCHS}"
 
 
 def train_model(corpus: Corpus, rates: tuple[float, ...] = (LEARNING_RATE,)) -> np.ndarray:
-    """Models fitted on the training split only, one column per learning rate."""
-    weights = shared_models(corpus)
-    return np.column_stack([weights[:, 1 + SWEEP_RATES.index(r)] for r in rates])
+    """Models fitted on the training split only, one column per learning rate.
+
+    All rates train together, one pass over the data per epoch for all of
+    them. A rate already fitted by the learning-rate sweep is reused.
+    """
+    names = [f"train_{j}" for j in range(len(rates))]
+    if tuple(rates) != SWEEP_RATES and set(rates) <= set(SWEEP_RATES):
+        stored = [_stored_model(corpus, _train_tag(SWEEP_RATES), f"train_{SWEEP_RATES.index(r)}")
+                  for r in rates]
+        if all(w is not None for w in stored):
+            return np.column_stack(stored)
+    tracks = [Track(n, r, F.col("split") == "train") for n, r in zip(names, rates)]
+    return fit_tracks(corpus, tracks, _train_tag(tuple(rates)))
 
 
 def scored(corpus: Corpus, weights: np.ndarray, extra: list[str] | None = None) -> DataFrame:

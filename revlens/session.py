@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are tuned for. AQE re-plans joins and coalesces
 #: partitions at run time; skew-join splitting protects the joins on hot
-#: terms and the hot product.
+#: terms and the hot product. Streaming state (one entry per review) lives
+#: in RocksDB, on local disk, instead of the executors' heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
