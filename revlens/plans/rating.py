@@ -294,6 +294,26 @@ def largest_residuals(spark: SparkSession, base_dir: str, top: int = 100) -> Dat
                   .select("rank", "review_id", "label", "score", "residual", "review_text"))
 
 
+def rating_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month written: labelled reviews, mean rating, mean prediction and error.
+
+    Uses the model fitted on all labelled reviews; a month whose mean
+    prediction or squared error moves away from the others shows drift.
+    """
+    corpus = review_corpus(spark, base_dir)
+    months = labelled(spark, base_dir, ["reviewed_at"]).select(
+        "review_id", F.trunc(F.to_date("reviewed_at"), "month").alias("month"))
+    rows = scored(corpus, full_model(corpus)).join(months, "review_id")
+    diff = F.col("label").cast("double") - F.col("score")
+    return (rows.groupBy("month")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.avg("label").alias("avg_rating"),
+                     F.avg(predict_stars("score")).alias("avg_prediction"),
+                     F.avg(diff * diff).alias("mse"),
+                     F.try_divide(F.count_if(predict_stars("score") == F.col("label").cast("double"))
+                                  .cast("double"), F.count(F.lit(1)).cast("double")).alias("accuracy")))
+
+
 def evaluate_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and test error of the model fitted on the training split."""
     corpus = review_corpus(spark, base_dir)

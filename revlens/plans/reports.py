@@ -164,6 +164,22 @@ def reviewer_activity_top(spark: SparkSession, base_dir: str, top: int = 100) ->
                          "first_at", "last_at")
 
 
+def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current reviews per cleaned language tag and channel.
+
+    Tags and channels are trimmed and lower-cased (``EN`` and ``en `` are
+    one). For each pair: current reviews, labelled ones (text and rating),
+    and the mean of ratings in 1..5.
+    """
+    cur = _current(spark, base_dir, ["review_id", "lang", "source", "review_text", "rating"])
+    labelled = F.col("review_text").isNotNull() & F.col("rating").isNotNull()
+    return (cur.groupBy(F.lower(trim_whitespace("lang")).alias("lang"),
+                        F.lower(trim_whitespace("source")).alias("source"))
+               .agg(F.count(F.lit(1)).alias("n_reviews"),
+                    F.count_if(labelled).cast("long").alias("n_labelled"),
+                    F.avg(F.when(_valid(), F.col("rating"))).alias("avg_rating")))
+
+
 # ------------------------------------------------------------- the feed
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,6 +70,22 @@ def token_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return occ.join(docs, "token_id").select(F.col("token_id").cast("int"), "occurrences", "reviews")
 
 
+def token_vocabulary_usage(spark: SparkSession, base_dir: str,
+                           tokenizer_path: str | None = None) -> DataFrame:
+    """Every id of the tokenizer's vocabulary with how often current reviews use it.
+
+    The vocabulary (50,257 ids) is a fixed, model-sized table; it is joined
+    to the corpus counts, so unused ids show 0 and can be pruned from an
+    embedding table.
+    """
+    vocab = tokens.vocabulary(spark, tokenizer_path)
+    used = token_frequency(spark, base_dir)
+    return (vocab.join(F.broadcast(used), "token_id", "left")
+                 .select("token_id", "token",
+                         F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"),
+                         F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews")))
+
+
 # --------------------------------------------------------------- examples
 
 def _examples(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
