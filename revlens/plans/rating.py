@@ -155,44 +155,36 @@ def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str, epochs: int = EPOC
 SWEEP_RATES = (0.01, 0.05, 0.1, 0.2, 0.4)
 
 
-def _stored_model(corpus: Corpus, tag: str, name: str) -> np.ndarray | None:
-    """Weights of track ``name`` from an earlier fit stored under ``tag``, if any."""
-    spark = corpus.features.sparkSession
-    root = f"{corpus.root}/models/{tag}"
-    if not path_exists(spark, f"{root}/_SUCCESS"):
-        return None
-    table = spark.read.parquet(root).toArrow()
-    order = np.argsort(table.column("feature_index").to_numpy())
-    return table.column(name).to_numpy()[order]
-
-
-def full_model(corpus: Corpus) -> np.ndarray:
-    """Model fitted on all labelled reviews (default rate and epochs).
-
-    Fitted once per corpus and stored with it, so the score, prediction,
-    error, confusion, residual and unrated-review reports share one fit.
+def core_models(corpus: Corpus) -> np.ndarray:
+    """The two models most jobs report on, fitted together.
+
+    Column 0 is fitted on all labelled reviews, column 1 on the training
+    split, both at the default rate and epochs. Each epoch is one pass over
+    the cached rows for both models, so the pair costs one read of the data
+    per epoch instead of two. The weights are stored with the corpus and
+    shared by the score, prediction, error, confusion, residual, drift,
+    split-evaluation and unrated-review reports.
     """
-    return fit_tracks(corpus, [Track("all", LEARNING_RATE)], f"all-{LEARNING_RATE}-{EPOCHS}")[:, 0]
+    tracks = [Track("all", LEARNING_RATE), Track("train", LEARNING_RATE, F.col("split") == "train")]
+    return fit_tracks(corpus, tracks, f"core-{LEARNING_RATE}-{EPOCHS}")
 
 
-def _train_tag(rates: tuple[float, ...]) -> str:
-    return "train-" + "-".join(map(str, rates)) + f"-{EPOCHS}"
+def full_model(corpus: Corpus) -> np.ndarray:
+    """Model fitted on all labelled reviews (default rate and epochs)."""
+    return core_models(corpus)[:, 0]
 
 
 def train_model(corpus: Corpus, rates: tuple[float, ...] = (LEARNING_RATE,)) -> np.ndarray:
     """Models fitted on the training split only, one column per learning rate.
 
-    All rates train together, one pass over the data per epoch for all of
-    them. A rate already fitted by the learning-rate sweep is reused.
+    The default rate comes from the core pair; other rates train together,
+    one pass over the data per epoch for all of them.
     """
+    if tuple(rates) == (LEARNING_RATE,):
+        return core_models(corpus)[:, 1:2]
     names = [f"train_{j}" for j in range(len(rates))]
-    if tuple(rates) != SWEEP_RATES and set(rates) <= set(SWEEP_RATES):
-        stored = [_stored_model(corpus, _train_tag(SWEEP_RATES), f"train_{SWEEP_RATES.index(r)}")
-                  for r in rates]
-        if all(w is not None for w in stored):
-            return np.column_stack(stored)
     tracks = [Track(n, r, F.col("split") == "train") for n, r in zip(names, rates)]
-    return fit_tracks(corpus, tracks, _train_tag(tuple(rates)))
+    return fit_tracks(corpus, tracks, "train-" + "-".join(map(str, rates)) + f"-{EPOCHS}")
 
 
 def scored(corpus: Corpus, weights: np.ndarray, extra: list[str] | None = None) -> DataFrame:
@@ -336,7 +328,7 @@ def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def learning_rate_sweep(spark: SparkSession, base_dir: str,
-                        rates: tuple[float, ...] = (0.01, 0.05, 0.1, 0.2, 0.4)) -> DataFrame:
+                        rates: tuple[float, ...] = SWEEP_RATES) -> DataFrame:
     """Train/test error for several learning rates on one split, fitted in shared passes."""
     corpus = review_corpus(spark, base_dir)
     weights = train_model(corpus, rates)
