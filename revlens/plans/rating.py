@@ -50,7 +50,7 @@ def labelled(spark: SparkSession, base_dir: str, extra: list[str] | None = None)
     return labelled_reviews(reviews(spark, base_dir, cols))
 
 
-def _fingerprint(spark: SparkSession, base_dir: str, tables: list[str], *params) -> str:
+def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str], *params) -> str:
     """Identity of an input state: table files (size, mtime) plus parameters."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -126,7 +126,7 @@ def _read_corpus(spark: SparkSession, root: str, key: str) -> Corpus:
 
 def review_corpus(spark: SparkSession, base_dir: str, vocab_rows: str | None = None) -> Corpus:
     """The labelled-review corpus of ``base_dir``, built once per application."""
-    tag = _fingerprint(spark, base_dir, ["product_reviews"], "reviews", TEST_SIZE, SEED, vocab_rows)
+    tag = input_fingerprint(spark, base_dir, ["product_reviews"], "reviews", TEST_SIZE, SEED, vocab_rows)
     root = job_path(spark, "corpus", tag)
     return build_corpus(spark, labelled(spark, base_dir), root,
                         vocab_rows=vocab_rows)
@@ -428,7 +428,7 @@ def resume_linear_gd(spark: SparkSession, base_dir: str, state_dir: str | None =
 def rated_lines_corpus(spark: SparkSession, base_dir: str) -> Corpus:
     """Corpus of well-formed rated lines keyed by line_id; malformed lines are quarantined."""
     from revlens.sources.rated_lines import parse_lines
-    tag = _fingerprint(spark, base_dir, ["rated_lines"], "lines", TEST_SIZE, SEED)
+    tag = input_fingerprint(spark, base_dir, ["rated_lines"], "lines", TEST_SIZE, SEED)
     root = job_path(spark, "corpus", tag)
     if not path_exists(spark, f"{root}/_COMPLETE"):
         parsed = write_parquet(parse_lines(read_table(spark, base_dir, "rated_lines")),

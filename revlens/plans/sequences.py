@@ -15,9 +15,9 @@ from revlens.functions.text import code_points
 from revlens.operators import batching, inference, tokens
 from revlens.operators.sampling import split_train_test as seeded_split
 from revlens.plans.files import drop_missing_reviews
-from revlens.plans.rating import SEED, TEST_SIZE, labelled, reviews
+from revlens.plans.rating import SEED, TEST_SIZE, input_fingerprint, labelled, reviews
 from revlens.session import job_path
-from revlens.sources.tables import read_table, write_parquet
+from revlens.sources.tables import path_exists, read_table, write_parquet
 
 BATCH_SIZE = 32
 EPOCHS = 10
@@ -89,12 +89,20 @@ def token_vocabulary_usage(spark: SparkSession, base_dir: str,
 # --------------------------------------------------------------- examples
 
 def _examples(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Labelled reviews, split, tokenized and numbered per split (written once per call)."""
+    """Labelled reviews, split, tokenized and numbered per split.
+
+    Written once per input state and tokenizer, then shared by the example,
+    batch and training-data jobs.
+    """
+    tag = input_fingerprint(spark, base_dir, ["product_reviews"], "examples", TEST_SIZE, SEED,
+                       tokenizer_path or tokens.default_tokenizer_path())
+    path = job_path(spark, "examples", tag)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
     docs = labelled(spark, base_dir)
     split = seeded_split(docs, key="review_id", test_size=TEST_SIZE, seed=SEED)
     enc = tokens.tokenize(split, "review_text", tokenizer_path, keep=["review_id", "split", "rating"])
     ex = batching.build_examples(enc.withColumnRenamed("rating", "label"), ["review_id"])
-    path = job_path(spark, "examples", "reviews")
     return write_parquet(ex.select("review_id", "split", "pos", "input_ids", "attention_mask", "label"),
                          path, mode="overwrite")
 
