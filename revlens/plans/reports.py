@@ -180,6 +180,27 @@ def review_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.avg(F.when(_valid(), F.col("rating"))).alias("avg_rating")))
 
 
+def reviewer_rating_bias(spark: SparkSession, base_dir: str, min_reviews: int = 5) -> DataFrame:
+    """Reviewers who rate systematically above or below the products they review.
+
+    Over current reviews with a rating in 1..5: each product's mean valid
+    rating, then per reviewer with at least ``min_reviews`` such reviews
+    the mean of (own rating - product mean) and the mean own rating.
+    Product means are one row per product; the join back to the reviews
+    is broadcast while that table is small and skew-split by AQE otherwise,
+    so the hot product does not make a hot task.
+    """
+    cur = _current(spark, base_dir, ["review_id", "product_id", "reviewer_id", "rating"]) \
+        .where(_valid())
+    means = cur.groupBy("product_id").agg(F.avg("rating").alias("product_mean"))
+    rated = cur.where(F.col("reviewer_id").isNotNull()).join(means, "product_id")
+    return (rated.groupBy("reviewer_id")
+                 .agg(F.count(F.lit(1)).alias("n_reviews"),
+                      F.avg("rating").alias("avg_rating"),
+                      F.avg(F.col("rating") - F.col("product_mean")).alias("avg_bias"))
+                 .where(F.col("n_reviews") >= min_reviews))
+
+
 # ------------------------------------------------------------- the feed
 
 def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
