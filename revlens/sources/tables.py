@@ -44,30 +44,37 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+#: Output folders this process wrote with ``replace_folder``.
+_WRITTEN: set[str] = set()
+
+
 def replace_folder(df: DataFrame, path: str, write) -> None:
     """Write through ``write(df, staging_path)`` and then swap it into ``path``.
 
     Readers see either the old folder or the new one, never a half-written
-    one. The old folder is removed only when this call made it, i.e. when it
-    holds the marker that ``replace_folder`` leaves behind.
+    one. Only a folder written by ``replace_folder`` (it holds the marker) is
+    replaced. The replaced folder is deleted only when this process wrote
+    it; older output is kept, renamed aside, for its owner to remove.
     """
     spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_REVLENS_OUTPUT")
+    if fs.exists(target) and not fs.exists(marker):
+        raise FileExistsError(f"{path} exists and was not written by revlens; not replacing it")
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:10]}"
     write(df, staging)
-    fs, target = _fs(spark, path)
     _, staged = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
     fs.create(jvm.org.apache.hadoop.fs.Path(staging + "/_REVLENS_OUTPUT")).close()
     if fs.exists(target):
-        marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_REVLENS_OUTPUT")
-        if not fs.exists(marker):
-            raise FileExistsError(f"{path} exists and was not written by revlens; not replacing it")
         retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:10]}")
         fs.rename(target, retired)
         fs.rename(staged, target)
-        fs.delete(retired, True)
+        if path in _WRITTEN:
+            fs.delete(retired, True)
     else:
         parent = target.getParent()
         if parent is not None and not fs.exists(parent):
             fs.mkdirs(parent)
         fs.rename(staged, target)
+    _WRITTEN.add(path)
