@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import normalize_text as normalize_expr
+from revlens.functions.utc import utc_month
 from revlens.operators.current import current_reviews, labelled_reviews
 from revlens.operators.features import (assemble_features as assemble, fit_vocabulary as fit_vocab,
                                         term_counts as count_terms, tfidf_weights as weigh)
@@ -294,7 +295,7 @@ def rating_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     corpus = review_corpus(spark, base_dir)
     months = labelled(spark, base_dir, ["reviewed_at"]).select(
-        "review_id", F.trunc(F.to_date("reviewed_at"), "month").alias("month"))
+        "review_id", utc_month("reviewed_at").alias("month"))
     rows = scored(corpus, full_model(corpus)).join(months, "review_id")
     diff = F.col("label").cast("double") - F.col("score")
     return (rows.groupBy("month")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import (code_points, collapse_whitespace, has_non_ascii, is_blank,
                                     normalize_text, strip_symbols as strip_expr, terms, trim_whitespace)
+from revlens.functions.utc import utc_date, utc_month
 from revlens.operators.current import current_reviews as latest, labelled_reviews
 from revlens.operators.duplicates import near_duplicate_pairs
 from revlens.operators.features import term_counts
@@ -218,7 +219,7 @@ def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_load_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load day: rows, re-deliveries, new reviews and edits."""
-    d = _deliveries(spark, base_dir).withColumn("day", F.to_date("loaded_at"))
+    d = _deliveries(spark, base_dir).withColumn("day", utc_date("loaded_at"))
     return d.groupBy("day").agg(
         F.sum("copies").cast("long").alias("n_rows"),
         F.sum(F.col("copies") - 1).cast("long").alias("n_redelivered"),
@@ -231,7 +232,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     d = _deliveries(spark, base_dir).where(F.col("version") == 1)
     delay = F.col("loaded_at").cast("double") - F.col("reviewed_at").cast("double")
     late = delay > 24 * 3600
-    return (d.withColumn("month", F.trunc(F.to_date("reviewed_at"), "month"))
+    return (d.withColumn("month", utc_month("reviewed_at"))
              .groupBy("month").agg(
                  F.count(F.lit(1)).alias("n"),
                  F.count_if(late).cast("long").alias("n_late"),
@@ -346,7 +347,7 @@ def top_terms_by_rating(spark: SparkSession, base_dir: str, top: int = 20) -> Da
 def vocabulary_growth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: reviews, distinct terms, terms first seen that month, running vocabulary."""
     docs = _labelled(spark, base_dir, ["reviewed_at"]).withColumn(
-        "month", F.trunc(F.to_date("reviewed_at"), "month"))
+        "month", utc_month("reviewed_at"))
     term_months = (term_counts(docs, extra=["month"])
                    .groupBy("term", "month").agg(F.lit(1).alias("_one")))
     first = term_months.groupBy("term").agg(F.min("month").alias("first_month"))

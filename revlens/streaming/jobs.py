@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from revlens.functions.utc import utc_hour
 from revlens.operators.current import REVIEW_COLUMNS, latest_version
 from revlens.operators.features import assemble_features, term_counts, tfidf_weights
 from revlens.operators.regression import predict_stars, score_features
@@ -129,7 +130,7 @@ def run_rating_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                      .dropDuplicatesWithinWatermark(["review_id", "version"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.date_trunc("hour", "reviewed_at").alias("hour"), "rating")
+        counts = (batch.groupBy(utc_hour("reviewed_at").alias("hour"), "rating")
                        .agg(F.count(F.lit(1)).alias("n")))
         _write_batch(counts, out_dir, batch_id)
 
