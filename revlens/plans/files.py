@@ -131,7 +131,7 @@ def csv_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = _cells(spark, base_dir)
     value = F.when(~csv_src.is_missing(F.col("raw")), F.col("raw"))
     present = value.isNotNull()
-    is_ts = value.rlike(TIMESTAMP_SHAPE) & F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+    is_ts = value.rlike(TIMESTAMP_SHAPE) & csv_src.parse_utc_timestamp(value).isNotNull()
     stats = cells.groupBy("column_name").agg(
         F.count_if(present).alias("n_values"),
         F.count_if(~present).alias("n_missing"),
