@@ -109,10 +109,14 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.9, seed: int = 0,
         (chance < F.col("weight") / largest).alias("sampled"))
 
 
+def with_topic(docs: DataFrame) -> DataFrame:
+    """The columns that mixing needs, with topics told from the texts."""
+    topic = text_topic(F.coalesce("text", F.lit("")))
+    return docs.select("doc_id", "text", "source", "lang", topic.alias("topic"))
+
+
 def mix_documents(docs: DataFrame, power: float = 0.9, seed: int = 0) -> DataFrame:
-    """The sampled rows of ``docs``, with topics told from the texts; columns are kept."""
-    with_topic = docs.select("doc_id", "text", "source", "lang", text_topic(
-        F.coalesce("text", F.lit(""))).alias("topic"))
-    chosen = (mixing_probabilities(with_topic, power, seed).where("sampled")
-              .select(F.col("doc_id")).distinct())
-    return docs.join(chosen, "doc_id", "left_semi")
+    """The sampled rows of ``docs``, all columns kept; rows without an id stay."""
+    others = (mixing_probabilities(with_topic(docs), power, seed).where("not sampled")
+              .select("doc_id").distinct())
+    return docs.join(others, "doc_id", "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import hash_words, mix, window_hashes, word_slices
-from revlens.llm.common import staged
+from revlens.llm.common import free_name, staged
 from revlens.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -191,13 +191,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = staged(known.join(members.select("content").distinct(), "content", "left_semi")
                       .select("content", "sketch").dropDuplicates(["content"]), "sketches")
 
-    def compare(anchors: DataFrame) -> DataFrame:
-        pairs = members.join(anchors, "band").where("content != anchor").select(
-            F.least("content", "anchor").alias("a"), F.greatest("content", "anchor").alias("b")).distinct()
-        return pairs
-
     links = tested = None
-    pairs = staged(compare(anchors), "pairs")
+    pairs = staged(members.join(anchors, "band").where("content != anchor").select(
+        F.least("content", "anchor").alias("a"), F.greatest("content", "anchor").alias("b")).distinct(),
+        "pairs")
     for round_no in range(MAX_ROUNDS):
         new = staged(verified(pairs, sketches), "new-links")
         if round_no and new.isEmpty():
@@ -224,6 +221,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``, once."""
-    first = duplicate_groups(docs).where("doc_id = group_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+
+    Rows that repeat both id and text are reduced to one. Documents without
+    an id are only ever reduced that way.
+    """
+    others = duplicate_groups(docs).where("doc_id != group_id").select("doc_id").distinct()
+    text = free_name(docs, "text_hash")
+    return (docs.join(others, "doc_id", "left_anti").withColumn(text, F.xxhash64("text"))
+            .dropDuplicates(["doc_id", text]).select(docs.columns))

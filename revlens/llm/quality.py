@@ -169,3 +169,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
                      & (F.coalesce(F.col("class_distance") + F.col("word_distance"), F.lit(0.0))
                         <= MAX_SUMMED_DISTANCE)).alias("kept"),
                     "class_distance", "word_distance"))
+
+
+def drop_low_quality(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``judge_quality`` rejects; those without an id stay."""
+    rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(rejected, "doc_id", "left_anti")
