@@ -124,7 +124,7 @@ def _score_pass(weights_bc, key: str, names: list[str]):
 # -------------------------------------------------------------- driver side
 
 def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
-             key: str = "review_id") -> tuple[DataFrame, list[int]]:
+             key: str = "review_id") -> tuple[DataFrame, list[int], int, float]:
     """Write the training rows once, read them back and cache them.
 
     Reading from the written table cuts the lineage: a lost executor costs a
@@ -143,7 +143,8 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
     if not path_exists(spark, f"{path}/_SUCCESS"):
         rows.write.mode("overwrite").parquet(path)
     data = spark.read.parquet(path)
-    stats = data.agg(F.sum(F.size("idx")).alias("nnz"),
+    squares = F.aggregate("val", F.lit(0.0), lambda total, x: total + x * x)
+    stats = data.agg(F.sum(F.size("idx")).alias("nnz"), F.max(squares).alias("largest"),
                      *[F.sum(f"m{j}").alias(f"n{j}") for j in range(len(tracks))]).first()
     nnz = int(stats["nnz"] or 0)
     # At most two million non-zeros per task keeps each pass's tasks short
@@ -154,7 +155,7 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
     counts = [int(round(stats[f"n{j}"] or 0)) for j in range(len(tracks))]
-    return data, counts, parts
+    return data, counts, parts, float(stats["largest"] or 1.0)
 
 
 def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
@@ -240,6 +241,46 @@ def _load_state(spark: SparkSession, state_dir: str, names: list[str], dim: int)
     return epoch, weights
 
 
+def descent_series(rate: float, epochs: int, largest: float) -> np.ndarray | None:
+    """Chebyshev coefficients of what ``epochs`` steps from zero do to the first gradient.
+
+    With A = X'X/n and b = X'y/n, the steps give f(A) b for the polynomial
+    f(x) = (1 - (1 - 2 rate x)^epochs) / x. The eigenvalues of A lie between 0
+    and the largest squared row norm; there a short series equals f to
+    rounding error. None where the steps could grow.
+    """
+    if rate * largest > 1:
+        return None
+    nodes = min(epochs + 1, 4096)
+    turn = (np.arange(nodes) + 0.5) * np.pi / nodes
+    x = largest * (np.cos(turn) + 1) / 2
+    left = np.where(rate * x < 0.25, np.expm1(epochs * np.log1p(-np.minimum(2 * rate * x, 0.5))),
+                    (1 - 2 * rate * x) ** epochs - 1)
+    series = np.cos(np.outer(np.arange(nodes), turn)) @ (-left / x) * 2 / nodes
+    series[0] /= 2
+    size = np.abs(series)  # what follows the last term that counts is rounding noise
+    return series[:max(2, int(np.flatnonzero(size > 1e-13 * size.sum())[-1]) + 1)]
+
+
+def apply_series(gradient, series: list[np.ndarray], counts: np.ndarray, largest: float) -> np.ndarray:
+    """The weights that the series stand for; each term takes one pass over the rows."""
+    rows = np.maximum(counts, 1)
+    terms = np.zeros((max(map(len, series)), len(series)))
+    for j, own in enumerate(series):
+        terms[:len(own), j] = own
+    first = gradient(None) / rows
+
+    def shifted(v):  # (2 A / largest - 1) v
+        return (first - gradient(v) / rows) * (2 / largest) - v
+
+    before, now = first, shifted(first)
+    weights = terms[0] * before + terms[1] * now
+    for term in terms[2:]:
+        before, now = now, 2 * shifted(now) - before
+        weights = weights + term * now
+    return weights
+
+
 def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs: int = 1000,
                      work_dir: str | None = None, state_dir: str | None = None,
                      save_every: int = 50, stop_after: int | None = None,
@@ -252,7 +293,8 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     this run early after that many epochs in total (to split a long fit
     over several runs). Weights up to ``broadcast_limit`` bytes are
     broadcast to the tasks; wider models take the join route, which gives
-    the same iterates.
+    the same iterates. A fit that is neither saved nor stopped early goes
+    straight to the last epoch with ``descent_series``, in far fewer passes.
     """
     spark = features.sparkSession
     sc = spark.sparkContext
@@ -261,7 +303,7 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         import uuid
         work_dir = job_path(spark, "gd", uuid.uuid4().hex[:12])
     names = [t.name for t in tracks]
-    data, counts, parts = _prepare(features, tracks, work_dir, key)
+    data, counts, parts, largest = _prepare(features, tracks, work_dir, key)
     k = len(tracks)
     direct = parts * dim * k <= MAX_DIRECT_GRADIENT_VALUES
     entries = None
@@ -286,20 +328,29 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         if entries is None:
             spark.conf.set("spark.sql.shuffle.partitions",
                            str(max(1, math.ceil(dim * k / GRADIENT_VALUES_PER_TASK))))
-        for epoch in range(start, last):
+
+        def gradient(at_weights: np.ndarray | None) -> np.ndarray:
+            current = np.zeros((dim, k)) if at_weights is None else at_weights
             if entries is not None:
-                grads = _join_gradient(entries, data, weights).toArrow()
+                grads = _join_gradient(entries, data, current).toArrow()
             else:
-                bc = sc.broadcast(weights)
+                bc = sc.broadcast(current)
                 partial = data.mapInArrow(_gradient_pass(bc, dim, k), schema)
                 # Small gradients go straight to the driver, one block per task.
                 grads = (partial if direct else partial.groupBy("feature_index").agg(*sums)).toArrow()
                 bc.destroy()
-            step = np.zeros((dim, k))
+            total = np.zeros((dim, k))
             at = grads.column("feature_index").to_numpy()
             for j in range(k):
-                np.add.at(step[:, j], at, grads.column(f"g{j}").to_numpy())
-            weights = weights + step * steps[None, :]
+                np.add.at(total[:, j], at, grads.column(f"g{j}").to_numpy())
+            return total
+
+        if state_dir is None and stop_after is None and epochs > 0:
+            series = [descent_series(t.learning_rate, epochs, largest) for t in tracks]
+            if all(own is not None and len(own) < epochs for own in series):
+                return apply_series(gradient, series, np.array(counts), largest)
+        for epoch in range(start, last):
+            weights = weights + gradient(weights) * steps[None, :]
             done = epoch + 1
             if state_dir is not None and (done % save_every == 0 or done == last):
                 _save_state(spark, state_dir, done, weights, names)

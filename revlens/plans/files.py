@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import strip_symbols
 from revlens.operators.current import current_reviews
-from revlens.session import job_path
+from revlens.session import input_path
 from revlens.sources import rated_lines as lines_src
 from revlens.sources import review_csv as csv_src
 from revlens.sources.tables import read_table, replace_folder, write_parquet
@@ -23,14 +23,18 @@ CLEAN_SCHEMA = "Product_Review string, Ratings int"
 # ------------------------------------------------------------ rated lines
 
 def read_rated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Well-formed rated lines as ``(line_id, text, rating)``; malformed ones are set aside."""
+    """Well-formed rated lines as ``(line_id, text, rating)``.
+
+    Malformed lines are written to the quarantine table with their reason.
+    """
+    quarantine_rated_lines(spark, base_dir)
     return lines_src.read_rated_lines(read_table(spark, base_dir, "rated_lines"))
 
 
 def quarantine_rated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed rated lines with their reason, written to their own table."""
     bad = lines_src.quarantine_rated_lines(read_table(spark, base_dir, "rated_lines"))
-    return write_parquet(bad, job_path(spark, "quarantine", "rated_lines"), mode="overwrite")
+    return write_parquet(bad, input_path(spark, base_dir, "quarantine", "rated_lines"), mode="overwrite")
 
 
 # ---------------------------------------------------------------- CSV files
@@ -75,7 +79,7 @@ def export_clean_csv(cleaned: DataFrame, path: str) -> None:
 def preprocess_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the exported CSV files into a two-column CSV; returns the cleaned records."""
     cleaned = cleaned_reviews(spark, base_dir)
-    export_clean_csv(cleaned, job_path(spark, "exports", "preprocessed_reviews"))
+    export_clean_csv(cleaned, input_path(spark, base_dir, "exports", "preprocessed_reviews"))
     return cleaned
 
 
@@ -86,7 +90,7 @@ def review_csv_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     (text, rating) pairs with null-safe equality.
     """
     cleaned = cleaned_reviews(spark, base_dir)
-    path = job_path(spark, "exports", "roundtrip_check")
+    path = input_path(spark, base_dir, "exports", "roundtrip_check")
     export_clean_csv(cleaned, path)
     back = csv_src.read_written_csv(spark, path, CLEAN_SCHEMA)
     written = cleaned.groupBy(F.col("product_review").alias("t"), F.col("ratings").alias("r")) \
@@ -121,9 +125,9 @@ def csv_missing_marker_census(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 #: Value shapes that decide a column's inferred type.
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def csv_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +164,7 @@ def write_review_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     body = cur.select(F.col("review_id").alias("Review_Id"),
                       F.col("review_text").alias("Product_Review"),
                       F.col("rating").alias("Ratings"))
-    path = job_path(spark, "exports", "current_reviews_csv")
+    path = input_path(spark, base_dir, "exports", "current_reviews_csv")
     replace_folder(body, path, lambda df, p: csv_src.write_review_csv(df, p))
     back = csv_src.read_written_csv(spark, path, "Review_Id long, Product_Review string, Ratings int")
     return back.select(F.col("Review_Id").alias("review_id"),

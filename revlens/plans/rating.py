@@ -30,13 +30,15 @@ from revlens.operators.metrics import evaluate_by
 from revlens.operators.regression import (Track, gradient_descent, model_frame, predict_stars,
                                           score_features)
 from revlens.operators.sampling import assign_folds, split_train_test as seeded_split
-from revlens.session import job_path
+from revlens.session import input_path, job_path
 from revlens.sources.tables import path_exists, read_table, write_parquet
 
 LEARNING_RATE = 0.01
 EPOCHS = 1000
 TEST_SIZE = 0.2
 SEED = 42
+#: Changes with the layout of the tables kept for later jobs, so that old ones are not read.
+TABLE_FORMAT = "2"
 
 
 # ------------------------------------------------------------------ corpus
@@ -55,7 +57,7 @@ def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str], *pa
     """Identity of an input state: table files (size, mtime) plus parameters."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [base_dir, *map(str, params)]
+    parts = [TABLE_FORMAT, base_dir, *map(str, params)]
     for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
@@ -392,7 +394,7 @@ def export_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from revlens.sources.tables import replace_folder
     corpus = review_corpus(spark, base_dir)
-    path = job_path(spark, "exports", "features")
+    path = input_path(spark, base_dir, "exports", "features")
     rows = corpus.features.select("review_id", "split", "idx", "val", "label")
     replace_folder(rows, f"{path}/rows",
                    lambda df, p: df.write.partitionBy("split").parquet(p))

@@ -21,7 +21,7 @@ from revlens.functions.utc import utc_date, utc_month
 from revlens.operators.current import current_reviews as latest, labelled_reviews
 from revlens.operators.duplicates import near_duplicate_pairs
 from revlens.operators.features import term_counts
-from revlens.session import job_path
+from revlens.session import fresh_path, input_path
 from revlens.sources.tables import read_table, write_parquet
 
 
@@ -60,7 +60,7 @@ def current_reviews(spark: SparkSession, base_dir: str, buckets: int | None = No
     cur = _current(spark, base_dir)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "revlens_current_reviews"
-    path = job_path(spark, "tables", name)
+    path = fresh_path(spark, "tables", name)  # earlier results stay readable
     (cur.write.mode("overwrite").bucketBy(n, "review_id").sortBy("review_id")
         .option("path", path).saveAsTable(name))
     return spark.table(name)
@@ -80,7 +80,7 @@ def validate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("_known").isNull(), F.lit("unknown_product"))), lambda p: p.isNotNull())
     flagged = checked.select("review_id", "product_id", "review_text", "rating",
                              problems.alias("problems"))
-    root = job_path(spark, "validation")
+    root = input_path(spark, base_dir, "validation")
     flagged = write_parquet(flagged, f"{root}/flagged", mode="overwrite")
     write_parquet(flagged.where(F.size("problems") == 0).drop("problems"), f"{root}/passed",
                   mode="overwrite")

@@ -16,7 +16,7 @@ from revlens.operators import batching, inference, tokens
 from revlens.operators.sampling import split_train_test as seeded_split
 from revlens.plans.files import drop_missing_reviews
 from revlens.plans.rating import SEED, TEST_SIZE, input_fingerprint, labelled, reviews
-from revlens.session import job_path
+from revlens.session import input_path, job_path
 from revlens.sources.tables import path_exists, read_table, write_parquet
 
 BATCH_SIZE = 32
@@ -134,8 +134,8 @@ def collate_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return batching.collate_batches(assigned, ex, ["review_id"])
 
 
-def _write_batches(spark: SparkSession, name: str, batches: DataFrame, split: DataFrame) -> DataFrame:
-    root = job_path(spark, "batches", name)
+def _write_batches(spark: SparkSession, base_dir: str, name: str, batches: DataFrame, split: DataFrame) -> DataFrame:
+    root = input_path(spark, base_dir, "batches", name)
     split.write.mode("overwrite").parquet(f"{root}/split")
     return write_parquet(batches, f"{root}/batches", partition_by=["split", "epoch"], mode="overwrite") \
         .select("split", F.col("epoch").cast("int"), "batch_id", "input_ids", "attention_mask", "labels")
@@ -146,7 +146,7 @@ def prepare_training_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     ex = _examples(spark, base_dir)
     assigned = batching.assign_batches(ex, ["review_id"], BATCH_SIZE, EPOCHS, SEED)
     batches = batching.collate_batches(assigned, ex, ["review_id"])
-    return _write_batches(spark, "reviews", batches, ex.select("review_id", "split"))
+    return _write_batches(spark, base_dir, "reviews", batches, ex.select("review_id", "split"))
 
 
 def csv_training_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,10 +157,10 @@ def csv_training_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     split = seeded_split(keyed, key="_key", test_size=TEST_SIZE, seed=SEED).drop("_key")
     enc = tokens.tokenize(split, "product_review", keep=[*keys, "split", "ratings"])
     ex = batching.build_examples(enc.withColumnRenamed("ratings", "label"), keys)
-    ex = write_parquet(ex, job_path(spark, "examples", "csv"), mode="overwrite")
+    ex = write_parquet(ex, input_path(spark, base_dir, "examples", "csv"), mode="overwrite")
     assigned = batching.assign_batches(ex, keys, BATCH_SIZE, EPOCHS, SEED)
     batches = batching.collate_batches(assigned, ex, keys)
-    return _write_batches(spark, "csv", batches, ex.select(*keys, "split"))
+    return _write_batches(spark, base_dir, "csv", batches, ex.select(*keys, "split"))
 
 
 # -------------------------------------------------------------- inference
@@ -185,5 +185,4 @@ def score_sequence_pairs(spark: SparkSession, base_dir: str, top_k: int = 5) ->
     enc = _encoded_reviews(spark, base_dir, extra=["rating"]).where(F.col("rating").isNotNull())
     pairs = enc.select("review_id", F.col("input_ids").alias("src"),
                        F.array(F.col("rating").cast("int")).alias("tgt"))
-    pairs = pairs.where((F.col("tgt")[0] >= 0) & (F.col("tgt")[0] < tokens.END_OF_TEXT + 1))
     return inference.score_sequence_pairs(pairs, _weights(spark, base_dir), top_k=top_k)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -38,13 +39,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def storage_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs write: the session's checkpoint folder.
+def application_root(spark: SparkSession) -> str:
+    """Folder for tables that only this application reads: its own checkpoint folder.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
-    Spark makes a fresh sub-folder for each application. Only when nothing is
-    configured and the master is local (tests, laptops) do we pick a fresh
-    temporary folder ourselves.
+    Spark makes it under the shared folder named by ``spark.checkpoint.dir``.
+    Only when nothing is configured and the master is local (tests, laptops)
+    do we pick a fresh temporary folder ourselves.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,14 +62,24 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A path under this application's storage root."""
-    return "/".join([storage_root(spark), "revlens", *parts])
+    """A path for results that later applications find again.
+
+    It lies directly in the folder that ``spark.checkpoint.dir`` names, so a
+    stream or a fit resumes after a restart. Where that is not set, results
+    last as long as the application.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or application_root(spark)
+    return "/".join([root.rstrip("/"), "revlens", *parts])
+
+
+def input_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A path for the results of one input folder: other inputs never overwrite them."""
+    return job_path(spark, *parts, hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path under the storage root (unique per call)."""
-    return job_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}") if parts \
-        else job_path(spark, uuid.uuid4().hex[:12])
+    """A new, unused path for a table that only this application reads."""
+    return "/".join([application_root(spark), "revlens", *parts, uuid.uuid4().hex[:12]])
 
 
 def local_path(path: str) -> str | None:

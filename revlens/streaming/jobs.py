@@ -116,18 +116,15 @@ def merge_review_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 COUNT_SCHEMA = "hour timestamp, rating int, n bigint"
 
 
-def run_rating_counts(stream: DataFrame, out_dir: str, checkpoint: str,
-                      duplicate_window: str = "1 day") -> None:
+def run_rating_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Count distinct deliveries per (hour written, rating), incrementally.
 
-    Re-deliveries are identical rows, loaded at the same time, so they are
-    dropped by (review_id, version) within a watermark on loaded_at; the
-    dedup state is bounded by that window, not by the table. Counts are
-    keyed by the hour of ``reviewed_at``, so rows weeks late still land in
-    their hour.
+    Re-deliveries are dropped by (review_id, version), however late they or
+    the first delivery come: the state keeps every key seen, in RocksDB on
+    local disk. Counts are keyed by the hour of ``reviewed_at``, so late rows
+    still land in their hour.
     """
-    deduped = (stream.withWatermark("loaded_at", duplicate_window)
-                     .dropDuplicatesWithinWatermark(["review_id", "version"]))
+    deduped = stream.dropDuplicates(["review_id", "version"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (batch.groupBy(utc_hour("reviewed_at").alias("hour"), "rating")

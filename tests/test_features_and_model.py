@@ -130,3 +130,20 @@ def test_join_route_for_wide_models_matches_broadcast_route(spark, features):
     assert by_join.keys() == by_bc.keys()
     for k, v in by_bc.items():
         assert by_join[k] == pytest.approx(v, abs=1e-12)
+
+
+def test_short_series_equals_a_thousand_steps(spark):
+    rng = np.random.default_rng(3)
+    x = np.abs(rng.normal(size=(60, 25))) * (rng.random((60, 25)) < 0.3)
+    x[:, 0] = 1.0
+    x[:, 1:] /= np.maximum(np.linalg.norm(x[:, 1:], axis=1, keepdims=True), 1e-9)
+    y = rng.integers(1, 6, 60).astype(float)
+    rows = [(i, np.flatnonzero(r).tolist(), r[r != 0].tolist(), float(v)) for i, (r, v) in enumerate(zip(x, y))]
+    feats = spark.createDataFrame(rows, "review_id long, idx array<int>, val array<double>, label double")
+    tracks = [Track("slow", 0.01), Track("fast", 0.4), Track("half", 0.05, F.col("review_id") < 30)]
+    got = gradient_descent(feats, 25, tracks, epochs=1000)
+    for j, (rate, n) in enumerate(((0.01, 60), (0.4, 60), (0.05, 30))):
+        w = np.zeros(25)
+        for _ in range(1000):
+            w += 2 * rate / n * x[:n].T @ (y[:n] - x[:n] @ w)
+        np.testing.assert_allclose(got[:, j], w, rtol=1e-8, atol=1e-9)
