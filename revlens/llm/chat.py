@@ -66,32 +66,35 @@ def reply_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         F.lit(1).cast("long").alias("depth"), "total"), "reply-steps")
     largest = step.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
 
-    # steps[i] leads from a message to its ancestor 2**i messages above
-    steps = [step]
+    # jumps[i] leads from a message to its ancestor 2**i messages above; messages that have
+    # none are done, and know the depth and score of their whole path
+    climbing, done, jumps = step.where("ancestor is not null"), step.where("ancestor is null"), []
     for _ in range(int(largest).bit_length()):
-        upper = steps[-1].select("tree_id", F.col("message_id").alias("ancestor"),
-                                 F.col("ancestor").alias("_next"), F.col("depth").alias("_depth"),
-                                 F.col("total").alias("_total"))
-        steps.append(staged(steps[-1].join(upper, ["tree_id", "ancestor"], "left").select(
-            "tree_id", "message_id", F.col("_next").alias("ancestor"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")), "reply-steps"))
+        jumps.append(climbing.select("tree_id", "message_id", "ancestor"))
+        upper = climbing.unionByName(done).select(
+            "tree_id", F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"),
+            F.col("depth").alias("more_depth"), F.col("total").alias("more_total"))
+        climbed = staged(climbing.join(upper, ["tree_id", "ancestor"]).select(
+            "tree_id", "message_id", F.col("next").alias("ancestor"),
+            (F.col("depth") + F.col("more_depth")).alias("depth"),
+            (F.col("total") + F.col("more_total")).alias("total")), "reply-steps")
+        climbing = climbed.where("ancestor is not null")
+        done = done.unionByName(climbed.where("ancestor is null"))
 
     answered = step.select("tree_id", F.col("ancestor").alias("message_id")).distinct()
     best = Window.partitionBy("tree_id").orderBy((F.col("total") / F.col("depth")).desc(), "message_id")
-    leaves = (steps[-1].where("ancestor is null").join(answered, ["tree_id", "message_id"], "left_anti")
+    leaves = (done.join(answered, ["tree_id", "message_id"], "left_anti")
               .withColumn("branch", F.row_number().over(best)))
     if branches is not None:
         leaves = leaves.where(F.col("branch") <= branches)
 
-    path = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "branch", "message_id", "depth")
-    for i, jump in enumerate(steps[:-1]):
-        above = path.join(jump.select("tree_id", "message_id", "ancestor"), ["tree_id", "message_id"])
-        path = above.select("tree_id", "leaf_id", "branch", F.explode(F.array(
-            F.struct("message_id", "depth"),
-            F.struct(F.col("ancestor").alias("message_id"),
-                     (F.col("depth") - 2 ** i).alias("depth")))).alias("m")).select(
-            "tree_id", "leaf_id", "branch", "m.*").where("message_id is not null")
+    # each jump finds as many messages of a path again as are known, so each is found once
+    path = staged(leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "branch",
+                                "message_id", "depth"), "reply-paths")
+    for i, jump in enumerate(jumps):
+        path = path.unionByName(staged(path.join(jump, ["tree_id", "message_id"]).select(
+            "tree_id", "leaf_id", "branch", F.col("ancestor").alias("message_id"),
+            (F.col("depth") - 2 ** i).alias("depth")), "reply-paths"))
     return path
 
 
