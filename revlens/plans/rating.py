@@ -30,7 +30,7 @@ from revlens.operators.metrics import evaluate_by
 from revlens.operators.regression import (Track, gradient_descent, model_frame, predict_stars,
                                           score_features)
 from revlens.operators.sampling import assign_folds, split_train_test as seeded_split
-from revlens.session import input_path, job_path
+from revlens.session import fresh_path, input_path, job_path
 from revlens.sources.tables import path_exists, read_table, write_parquet
 
 LEARNING_RATE = 0.01
@@ -371,20 +371,89 @@ def cross_validated_regression(spark: SparkSession, base_dir: str, folds: int =
             .select(F.col("fold").cast("int").alias("fold"), "n", "rss", "accuracy"))
 
 
-def score_unrated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted stars for current reviews that have text but no rating.
+def score_texts(corpus: Corpus, docs: DataFrame) -> DataFrame:
+    """``(review_id, score)`` of any reviews with text under the full-data model.
 
     Terms outside the fitted vocabulary are dropped before normalizing; a
     review with no known term scores the intercept.
     """
-    corpus = review_corpus(spark, base_dir)
-    weights = full_model(corpus)
+    features = assemble(docs, weigh(count_terms(docs), corpus.vocab), corpus.dim)
+    return score_features(features, full_model(corpus))
+
+
+def score_unrated_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted stars for current reviews that have text but no rating."""
     unrated = reviews(spark, base_dir, ["review_id", "review_text", "rating"]) \
         .where(F.col("review_text").isNotNull() & F.col("rating").isNull())
-    counts = count_terms(unrated)
-    features = assemble(unrated, weigh(counts, corpus.vocab), corpus.dim)
-    scores = score_features(features, weights)
-    return scores.select("review_id", "score", predict_stars("score").alias("prediction"))
+    return score_texts(review_corpus(spark, base_dir), unrated).select(
+        "review_id", "score", predict_stars("score").alias("prediction"))
+
+
+def product_ratings_with_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean stars per product over all its reviews, predicted where no valid rating was given.
+
+    Ratings outside 1..5 count as not given. Reviews with neither a valid
+    rating nor a text have no stars and are only counted.
+    """
+    given = F.coalesce(F.col("rating").between(1, 5), F.lit(False))
+    cur = reviews(spark, base_dir, ["review_id", "product_id", "review_text", "rating"])
+    predicted = score_texts(review_corpus(spark, base_dir), cur.where(~given & F.col("review_text").isNotNull())) \
+        .select("review_id", predict_stars("score").alias("predicted"))
+    stars = F.when(given, F.col("rating").cast("double"))
+    return (cur.join(predicted, "review_id", "left").groupBy("product_id")
+               .agg(F.count(stars).alias("n_given"), F.count("predicted").alias("n_predicted"),
+                    F.count_if(stars.isNull() & F.col("predicted").isNull()).alias("n_no_stars"),
+                    F.avg(stars).alias("avg_given"), F.avg(F.coalesce(stars, "predicted")).alias("avg_all")))
+
+
+def rating_term_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stars that each term adds to the raw scores of the reviews it occurs in, on average."""
+    corpus = review_corpus(spark, base_dir)
+    means = corpus.weights.groupBy("term_index").agg(F.avg("weight").alias("mean_weight"))
+    # feature 0 is the intercept
+    coefs = model_frame(spark, full_model(corpus)[:, None]).select(
+        (F.col("feature_index") - 1).alias("term_index"), "coef")
+    return (corpus.vocab.join(means, "term_index").join(coefs, "term_index")
+            .select("term", "df", "coef", (F.col("mean_weight") * F.col("coef")).alias("avg_effect")))
+
+
+def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the model on each quarter's reviews when fitted on all reviews before it.
+
+    Vocabulary and weights come from the earlier reviews only. There is one
+    fit a quarter, so the number of fits grows with the calendar, not with
+    the reviews.
+    """
+    corpus = review_corpus(spark, base_dir)
+    month = utc_month("reviewed_at")
+    quarter = F.add_months(month, -((F.month(month) - 1) % 3))
+    docs = write_parquet(labelled(spark, base_dir, ["reviewed_at"]).select(
+        "review_id", "rating", quarter.alias("quarter")), fresh_path(spark, "backtest", "reviews"))
+    sizes = [tuple(row) for row in docs.groupBy("quarter").count().orderBy("quarter").collect()]
+    report, n_train = None, 0
+    for i, (start, size) in enumerate(sizes):
+        if i:
+            past = docs.where(F.col("quarter") < F.lit(start)).select("review_id")
+            seen = corpus.counts.join(past, "review_id", "left_semi")
+            vocab = write_parquet(fit_vocab(seen, n_train), fresh_path(spark, "backtest", "vocabulary"))
+            known = docs.where(F.col("quarter") <= F.lit(start))
+            counts = corpus.counts.join(known.select("review_id"), "review_id", "left_semi")
+            dim = vocab.count() + 1
+            features = write_parquet(assemble(known, weigh(counts, vocab), dim, extra=["quarter"]),
+                                     fresh_path(spark, "backtest", "features"))
+            weights = gradient_descent(features.where(F.col("quarter") < F.lit(start)), dim,
+                                       [Track("past", LEARNING_RATE)], epochs=EPOCHS,
+                                       work_dir=fresh_path(spark, "backtest", "work"))[:, 0]
+            test = features.where(F.col("quarter") == F.lit(start))
+            scores = test.select("review_id", "label", "quarter").join(score_features(test, weights), "review_id")
+            row = evaluate_by(scores, "quarter").select(
+                "quarter", F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"), "rss", "accuracy")
+            row = write_parquet(row, fresh_path(spark, "backtest", "report"))
+            report = row if report is None else report.unionByName(row)
+        n_train += size
+    if report is None:
+        return spark.createDataFrame([], "quarter date, n_train long, n_test long, rss double, accuracy double")
+    return report
 
 
 def export_features(spark: SparkSession, base_dir: str) -> DataFrame:

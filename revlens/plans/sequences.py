@@ -16,7 +16,7 @@ from revlens.operators import batching, inference, tokens
 from revlens.operators.sampling import split_train_test as seeded_split
 from revlens.plans.files import drop_missing_reviews
 from revlens.plans.rating import SEED, TEST_SIZE, input_fingerprint, labelled, reviews
-from revlens.session import input_path, job_path
+from revlens.session import fresh_path, input_path, job_path
 from revlens.sources.tables import path_exists, read_table, write_parquet
 
 BATCH_SIZE = 32
@@ -60,6 +60,27 @@ def sequences_over_limit(spark: SparkSession, base_dir: str) -> DataFrame:
                        code_points("review_text").alias("n_chars")))
 
 
+def review_length_outliers(spark: SparkSession, base_dir: str, factor: float = 5.0) -> DataFrame:
+    """Current reviews more than ``factor`` times as long as their product's median review.
+
+    Length is measured in code points and in tokens; either is enough.
+    Medians are exact and include the review itself: tasks count equal
+    lengths before the shuffle, so a product with very many reviews sends
+    only its distinct lengths.
+    """
+    cur = reviews(spark, base_dir, ["review_id", "product_id", "review_text"]) \
+        .withColumn("n_chars", code_points("review_text").cast("long"))
+    sized = tokens.tokenize(cur, "review_text", keep=["review_id", "product_id", "n_chars"])
+    # written once: both the medians and the comparison read the lengths
+    sized = write_parquet(sized.drop("input_ids", "attention_mask"), fresh_path(spark, "review-lengths"))
+    medians = sized.groupBy("product_id").agg(F.median("n_chars").alias("median_chars"),
+                                              F.median("n_tokens").alias("median_tokens"))
+    return (sized.join(medians, "product_id")
+                 .where((F.col("n_chars") > factor * F.col("median_chars"))
+                        | (F.col("n_tokens") > factor * F.col("median_tokens")))
+                 .select("review_id", "product_id", "n_chars", "n_tokens", "median_chars", "median_tokens"))
+
+
 def token_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences and containing reviews of every token id."""
     enc = _encoded_reviews(spark, base_dir)
