@@ -33,10 +33,10 @@ from revlens.session import fresh_path, ship_package
 HEAD = struct.Struct("<QI")
 DOCUMENT = struct.Struct("<qB")
 CHECKSUM = struct.Struct("<I")
-#: Characters that always end a token, so the pieces between them can be encoded alone.
-GAPS = str.maketrans("\n\t\r", "   ")
-#: Words whose ids a Python worker remembers between tasks.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers between tasks, at about 200 bytes each.
+REMEMBERED_WORDS = 1_500_000
+#: Characters whose words are looked up at once.
+SLICE_CHARACTERS = 8_000_000
 
 INDEX_SCHEMA = "doc_id long, file string, file_no int, record_no long, offset long, bytes long"
 
@@ -82,18 +82,33 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end_id: int) -> Iterator[np.ndarray]:
-        split = [text.translate(GAPS).split(" ") for text in texts]
-        new = list({word for words in split for word in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list({word for words in split for word in words})
+        """The ids of each text, with ``end_id`` after them."""
+        end = np.array([end_id], self.dtype).tobytes()
+        first = characters = 0
+        for i, text in enumerate(texts, 1):
+            characters += len(text)
+            if characters < SLICE_CHARACTERS and i < len(texts):
+                continue
+            # these characters always end a token, so the pieces between them can be encoded alone
+            split = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+                     for text in texts[first:i]]
+            new = self.learn(set().union(*split) - self.known.keys())
+            for words in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, self.dtype)
+            if len(self.known) > REMEMBERED_WORDS:
+                # the words met first are mostly the frequent ones: keep those
+                for word in new:
+                    del self.known[word]
+            first, characters = i, 0
+
+    def learn(self, words: set[str]) -> list[str]:
+        """Encode ``words`` and remember their ids."""
+        new = list(words)
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(got.ids, self.dtype).tobytes()
-        end = np.array([end_id], self.dtype).tobytes()
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, self.dtype)
+        return new
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
