@@ -4,10 +4,11 @@ A text is a set of 5-word shingles, weighted by how often they occur.
 ProbMinHash gives each text a signature: two signatures agree at a place
 with the probability Jaccard similarity of the texts. Places are joined to
 bands, and texts that share a band are candidates. Within a band all are
-compared with one member only, so a group of n texts costs n comparisons,
-not their square. Texts that remain apart are then compared with the
-best-linked text of their band, until nothing more joins. Every link is
-verified on the shingles themselves.
+compared with one member first and then with the best-linked text, which
+joins most of a group of n texts in n comparisons instead of their square.
+The few that remain apart are compared with all texts of their band, so no
+candidate of another group goes untested. Every link is verified on the
+shingles themselves.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ BANDS, BAND_PLACES = 24, 7
 SKETCH = 512
 #: Ways to choose the member that a band's texts are compared with.
 ORDERS = 3
-#: Searches for links with the best-linked texts end here at the latest.
-MAX_ROUNDS = 4
 
 SIGNATURE_SCHEMA = "doc_id long, content long, bands array<long>, sketch array<int>"
 
@@ -167,6 +166,34 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``content``, ``component``) after joining the components that ``links`` connect.
+
+    Only the connected components are searched, so late links cost little.
+    """
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(labels.select(F.col("content").alias(end), F.col("component").alias(f"{end}_of")), end)
+    between = ends.where("a_of != b_of").select(F.col("a_of").alias("a"), F.col("b_of").alias("b")).distinct()
+    moved = components(between).select(F.col("content").alias("component"), F.col("component").alias("lowest"))
+    return staged(labels.join(moved, "component", "left").select(
+        "content", F.coalesce("lowest", "component").alias("component")), "labels")
+
+
+def apart(members: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of one band but two components, with the band's ``hub`` and the ``other`` text.
+
+    One text of each such pair is outside the hub's component, so only those
+    texts are joined to their band, not the many that are linked already.
+    """
+    placed = members.join(labels, "content")
+    of_hub = hubs.join(labels.select(F.col("content").alias("hub"), F.col("component").alias("main")), "hub")
+    outside = placed.join(of_hub, "band").where("component != main")
+    others = placed.select("band", F.col("content").alias("other"), F.col("component").alias("other_component"))
+    return outside.join(others, "band").where("component != other_component").select(
+        F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"), "hub", "other")
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group.
 
@@ -191,29 +218,26 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = staged(known.join(members.select("content").distinct(), "content", "left_semi")
                       .select("content", "sketch").dropDuplicates(["content"]), "sketches")
 
-    links = tested = None
-    pairs = staged(members.join(anchors, "band").where("content != anchor").select(
+    labels = sketches.select("content", F.col("content").alias("component"))
+    first = staged(members.join(anchors, "band").where("content != anchor").select(
         F.least("content", "anchor").alias("a"), F.greatest("content", "anchor").alias("b")).distinct(),
         "pairs")
-    for round_no in range(MAX_ROUNDS):
-        new = staged(verified(pairs, sketches), "new-links")
-        if round_no and new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = components(links)
-        # the best-linked text of each band meets the band's texts of other groups
-        degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").count()
-        placed = (members.join(found, "content", "left").join(degrees, "content", "left").select(
-            "band", "content", F.coalesce("component", "content").alias("component"),
-            F.coalesce("count", F.lit(0)).alias("links")))
-        hubs = placed.groupBy("band").agg(F.max(F.struct("links", "content", "component")).alias("hub"))
-        pairs = (placed.join(hubs, "band").where("component != hub.component").select(
-            F.least("content", "hub.content").alias("a"), F.greatest("content", "hub.content").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti"))
-        pairs = staged(pairs, "pairs")
-
-    grouped = signed.select("doc_id", "content").join(found, "content", "left").select(
+    links = staged(verified(first, sketches), "links")
+    labels = merged(labels, links)
+
+    # texts outside the component of their band's best-linked text meet that text, then all others
+    degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").count()
+    hubs = members.join(degrees, "content").groupBy("band").agg(F.max(F.struct("count", "content")).alias("hub"))
+    hubs = staged(shared.select("band", "anchor0").join(hubs, "band", "left").select(
+        "band", F.coalesce("hub.content", "anchor0").alias("hub")), "hubs")
+    second = staged(apart(members, hubs, labels).where("other = hub").select("a", "b").distinct()
+                    .join(first, ["a", "b"], "left_anti"), "pairs")
+    labels = merged(labels, staged(verified(second, sketches), "links"))
+    rest = staged(apart(members, hubs, labels).select("a", "b").distinct()
+                  .join(first.unionByName(second), ["a", "b"], "left_anti"), "pairs")
+    labels = merged(labels, staged(verified(rest, sketches), "links"))
+
+    grouped = signed.select("doc_id", "content").join(labels, "content", "left").select(
         "doc_id", F.coalesce("component", "content").alias("component"))
     first = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("group_id"))
     return grouped.join(first, "component", "left").select(

@@ -26,23 +26,46 @@ def corpus():
     return [*texts, texts[3], texts[3].upper(), None, "", "hi", "hi", "two words"]
 
 
-def test_groups_hold_every_link(spark, corpus):
-    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(corpus)], DOCS)
-    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
+def brute_force_groups(texts):
+    """The smallest index of each text's group, from comparing all pairs."""
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))}
-            for i, t in enumerate(corpus) if (w := (t or "").lower().split())}
-    root = {i: i for i in range(len(corpus))}
+            for i, t in enumerate(texts) if (w := (t or "").lower().split())}
+    root = {i: i for i in range(len(texts))}
     for a in sets:
         for b in sets:
-            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            if a < b and root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
+def test_groups_hold_every_link(spark, corpus):
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(corpus)], DOCS)
+    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    root = brute_force_groups(corpus)
     assert group == root
     kept = near_duplicates.drop_duplicates(docs.unionByName(docs)).collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(root.values()))
     assert near_duplicates.drop_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_at_the_edge_of_a_large_group_join_it(spark):
+    """Many copies of one made-up text, each with other words: some match few others only."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(200)]
+    texts = []
+    for i in range(300):
+        copy = list(base)
+        for place in rng.sample(range(200), rng.randint(2, 8)):
+            copy[place] = f"x{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    root = brute_force_groups(texts)
+    assert 1 < len(set(root.values())) < len(texts)
+    assert group == root
+
+
 def test_leaks_with_other_values_are_found(spark, corpus):
     question = ("If Peter has 12 apples and Anna buys 30 more apples for 4 dollars each "
                 "then how many apples has Peter now?")
