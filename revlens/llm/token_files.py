@@ -34,7 +34,7 @@ HEAD = struct.Struct("<QI")
 DOCUMENT = struct.Struct("<qB")
 CHECKSUM = struct.Struct("<I")
 #: Words whose ids a Python worker remembers between tasks, at about 200 bytes each.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 #: Characters whose words are looked up at once.
 SLICE_CHARACTERS = 8_000_000
 
@@ -126,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
 
     ``docs`` needs ``doc_id`` (not null) and ``text`` (null: empty); every
     document ends with ``end_id``. Files and records follow ascending
-    ``doc_id``, rows of one id ascending text. ``folder`` must be reachable
+    ``doc_id``, rows of one id in an order that only their texts decide. ``folder`` must be reachable
     from all executors. An empty table gives an empty index.
     """
     ship_package(docs.sparkSession)
@@ -162,8 +162,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             if out is not None:
                 out.close()
 
-    ordered = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text"))
+    # Spark samples the sort keys on its driver, so they hold a hash instead of whole texts
+    text = F.coalesce("text", F.lit(""))
+    ordered = (docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+               .repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
+               .drop("text_hash"))
     return staged(ordered.mapInArrow(write, INDEX_SCHEMA), "token-index")
 
 
