@@ -40,7 +40,8 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def calibrate_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its probability in a mixture that lifts small sources, languages and topics."""
-    return mixing.mixing_probabilities(mixing.with_topic(read_table(spark, base_dir, "documents")))
+    return mixing.mixing_probabilities(mixing.with_topic(read_table(spark, base_dir, "documents")),
+                                       keep=mixing.KEPT_TOKENS)
 
 
 def assign_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Tokens are counted per combination of source, language and topic.
 Iterative proportional fitting (raking) then scales the combinations, one
 kind after the other, until the tokens of every source, of every language
-and of every topic add up to their targets. The scale of a combination,
-relative to the largest, is the probability that its documents are kept.
+and of every topic add up to their targets. These scales become the
+probabilities that documents are kept: all are raised or lowered together
+until the wanted share of tokens is kept, and none exceeds 1.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ HASH_STEPS = 2 ** 32
 #: Raking stops when no share is further than this from its target, relative to the target.
 TOLERANCE = 0.005
 MAX_SWEEPS = 50
+#: Values with a smaller share of the tokens are weighted as one group.
+RARE_SHARE = 0.001
+RARE = "(rare)"
+#: Share of the tokens that a mixed corpus keeps.
+KEPT_TOKENS = 0.6
 
 #: Topics by the lower-case phrases that show them; the first that fits is taken.
 TOPICS = {
@@ -52,6 +58,25 @@ def flattened_targets(cells: DataFrame, kind: str, power: float) -> DataFrame:
     return own.select(kind, (F.col("weight") / total).alias("target"))
 
 
+def fold_rare(cells: DataFrame, kind: str) -> DataFrame:
+    """``cells`` with the rare values of ``kind`` replaced by the one value ``RARE``.
+
+    If these together are still rare, the smallest other value joins them, so
+    that a few stray documents are weighted like a source that exists.
+    """
+    values = cells.groupBy(kind).agg(F.sum("tokens").alias("of_value"))
+    least = RARE_SHARE * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    folded = F.col("of_value") < least
+    found = values.agg(F.sum(F.when(folded, F.col("of_value"))).alias("tokens"),
+                       F.min(F.when(~folded, F.struct("of_value", kind)))[kind].alias("next")).first()
+    if found.tokens is None:
+        return cells
+    if found.tokens < least and found.next is not None:
+        folded = folded | (F.col(kind) == found.next)
+    names = values.select(kind, F.when(folded, RARE).otherwise(F.col(kind)).alias("folded"))
+    return cells.join(names, kind).withColumn(kind, F.col("folded")).drop("folded")
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """``cells`` (one row a combination, with ``tokens``) with a fitted ``weight``.
 
@@ -83,15 +108,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted
 
 
+def scale_to_keep(cells: DataFrame, keep: float) -> float:
+    """The factor of all weights that keeps the share ``keep`` of the tokens.
+
+    Combinations whose probability would exceed 1 are kept whole, and the
+    others make up for what those cannot give.
+    """
+    wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    scale = 0.0
+    while True:  # the scale only grows, and each step but the last keeps more combinations whole
+        whole = F.col("weight") * scale >= 1
+        sums = cells.agg(F.sum(F.when(whole, F.col("tokens"))).alias("whole"),
+                         F.sum(F.when(~whole, F.col("tokens") * F.col("weight"))).alias("free")).first()
+        if not sums.free:
+            return scale or 1.0
+        larger = (wanted - (sums.whole or 0)) / sums.free
+        if larger <= scale * (1 + 1e-9):
+            return scale
+        scale = larger
+
+
 def mixing_probabilities(docs: DataFrame, power: float = 0.9, seed: int = 0,
-                         targets: dict[str, DataFrame] | None = None) -> DataFrame:
+                         targets: dict[str, DataFrame] | None = None,
+                         keep: float | None = None) -> DataFrame:
     """One row per document: its ``tokens``, the calibrated ``probability``, and ``sampled``.
 
     ``docs`` needs ``doc_id``, ``text``, ``source``, ``lang`` and ``topic``;
     null values count as ``unknown``. Targets default to present shares
-    raised to ``power``. A document's probability is the weight of its
-    combination over the largest weight, so none exceeds 1 and the expected
-    tokens of the sample have the target shares. The decision hashes
+    raised to ``power``, with rare values as one group. The expected tokens of
+    the sample are the share ``keep`` of all. Combinations that would need a
+    probability above 1 are kept whole and stay below their target. Without
+    ``keep`` the sample is as large as it can be with no such combination,
+    and the expected tokens have the target shares. The decision hashes
     ``doc_id`` and ``seed``: it is the same in every run, and for all rows of
     one id. Texts without words count one token.
     """
@@ -99,14 +147,21 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.9, seed: int = 0,
     sized = docs.select("doc_id", *kinds.values(),
                         F.greatest(F.size(words(F.col("text"))), F.lit(1)).cast("long").alias("tokens"))
     sized = staged(sized, "document-tokens")
-    cells = sized.groupBy(*KINDS).agg(F.sum("tokens").alias("tokens"))
-    targets = targets or {k: flattened_targets(cells, k, power) for k in KINDS}
-    weights = rake(cells, targets).drop("tokens")
-    largest = weights.agg(F.max("weight")).first()[0] or 1.0
+    cells = staged(sized.groupBy(*KINDS).agg(F.sum("tokens").alias("tokens"))
+                   .withColumn("own", F.struct(*KINDS)), "cells")
+    if not targets:
+        for kind in KINDS:
+            cells = fold_rare(cells, kind)
+        targets = {k: flattened_targets(cells, k, power) for k in KINDS}
+    fitted = rake(cells, targets)
+    if keep is None:
+        scale = 1 / (fitted.agg(F.max("weight")).first()[0] or 1.0)
+    else:
+        scale = scale_to_keep(fitted, keep)
+    weights = fitted.select("own.*", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(HASH_STEPS)) / F.lit(HASH_STEPS)
     return sized.join(weights, list(KINDS)).select(
-        "doc_id", *KINDS, "tokens", (F.col("weight") / largest).alias("probability"),
-        (chance < F.col("weight") / largest).alias("sampled"))
+        "doc_id", *KINDS, "tokens", "probability", (chance < F.col("probability")).alias("sampled"))
 
 
 def with_topic(docs: DataFrame) -> DataFrame:
@@ -115,8 +170,9 @@ def with_topic(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "source", "lang", topic.alias("topic"))
 
 
-def mix_documents(docs: DataFrame, power: float = 0.9, seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, power: float = 0.9, seed: int = 0,
+                  keep: float = KEPT_TOKENS) -> DataFrame:
     """The sampled rows of ``docs``, all columns kept; rows without an id stay."""
-    others = (mixing_probabilities(with_topic(docs), power, seed).where("not sampled")
+    others = (mixing_probabilities(with_topic(docs), power, seed, keep=keep).where("not sampled")
               .select("doc_id").distinct())
     return docs.join(others, "doc_id", "left_anti")

@@ -123,6 +123,19 @@ def test_mixture_meets_all_targets(spark):
     assert mixing.mixing_probabilities(empty).count() == 0
 
 
+def test_stray_document_does_not_thin_the_mixture(spark):
+    rng = random.Random(6)
+    rows = [(i, "w " * rng.randint(20, 60), rng.choice("aaab"), rng.choice("xxy"), rng.choice("pqq"))
+            for i in range(2000)]
+    stray = (2000, "w", "new", None, "p")
+    for keep in (None, 0.7):
+        before, after = (mixing.mixing_probabilities(spark.createDataFrame(r, DOCS), keep=keep).toPandas()
+                         .set_index("doc_id").sort_index() for r in (rows, [*rows, stray]))
+        assert len(after) == 2001
+        assert np.allclose(before.probability, after.probability[:2000], rtol=0.01)
+    assert np.isclose((after.tokens * after.probability).sum(), 0.7 * after.tokens.sum())
+
+
 def test_url_list_has_no_false_positives(spark):
     rows = [(i, f"https://www.Site{i}.example.com/a/{i}/?b=2&utm_x=1&a=1#top") for i in range(3000)]
     odd = [(-1, None), (-2, "no host"), (-3, "http://x.net"), (-4, "http://x.net/a"), (-5, "http://net/b")]
