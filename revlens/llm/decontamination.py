@@ -5,7 +5,8 @@ placeholders, on both sides, and every window of eight words is hashed. The
 windows of the benchmark are sent to the documents in blocks of bounded
 size; windows of documents that are among them are joined to the benchmark's
 by their hash. The words behind the placeholders must then correspond: one
-value of the question always stands for one value in the document.
+value of the question always stands for one value in the document. Windows
+with a value that does not are left out, unless all their words are equal.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import hash_words, window_hashes, word_slices
-from revlens.llm.common import staged
+from revlens.llm.common import bind, staged
 from revlens.session import ship_package
 
 WINDOW = 8
@@ -106,6 +107,38 @@ def template_windows(table: DataFrame, id_col: str, wanted: np.ndarray | None =
     return table.select(F.col(id_col).cast("long"), "text").mapInArrow(find, WINDOW_SCHEMA)
 
 
+def sound_places(windows: Column) -> tuple[Column, Column]:
+    """Where windows of one alignment count, in order: for its share, and for words in a row.
+
+    ``windows`` holds ``at`` and ``slots``, pairs of ``item`` and ``doc``
+    words. Two numbers of a question may be equal by chance, so a value that
+    stands for several discounts only the windows that hold it. Such an
+    alignment is no full copy, so its words in a row must be the same words.
+    """
+    def places(kept: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(kept, lambda w: w["at"])))
+
+    pairs = F.array_distinct(F.flatten(F.transform(windows, lambda w: w["slots"])))
+    clashing = bind(pairs, lambda all_pairs: F.when(
+        (F.size(F.array_distinct(all_pairs["item"])) == F.size(all_pairs))
+        & (F.size(F.array_distinct(all_pairs["doc"])) == F.size(all_pairs)), F.slice(all_pairs, 1, 0))
+        .otherwise(F.filter(all_pairs, lambda p: F.exists(
+            all_pairs, lambda q: (p["item"] == q["item"]) != (p["doc"] == q["doc"])))))
+    same = F.filter(windows, lambda w: F.forall(w["slots"], lambda p: p["item"] == p["doc"]))
+    sound = bind(clashing, lambda bad: F.filter(windows, lambda w: ~F.arrays_overlap(w["slots"], bad)))
+    return places(F.concat(sound, same)), places(F.when(F.size(clashing) == 0, windows).otherwise(same))
+
+
+def longest_run(places: Column) -> Column:
+    """The most neighbours in a row among sorted places."""
+    def step(s: Column, at: Column) -> Column:
+        run = F.when(at == s["last"] + 1, s["run"] + 1).otherwise(1)
+        return F.struct(at.alias("last"), run.alias("run"), F.greatest(s["longest"], run).alias("longest"))
+
+    start = F.struct(F.lit(-2).cast("long").alias("last"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+    return F.aggregate(places, start, step, lambda s: s["longest"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: ``doc_id``, ``item_id``,
     ``matched_windows``, ``item_windows``, ``longest_words``.
@@ -135,19 +168,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.arrays_zip(F.col("b.slots").alias("item"), F.col("d.slots").alias("doc")).alias("slots"))
     # one row for each way an item lies in a document; it has at most the item's windows
     aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.array_sort(F.collect_set("at")).alias("places"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    values = F.size("slots")
-    agree = ((F.size(F.array_distinct("slots.item")) == values)
-             & (F.size(F.array_distinct("slots.doc")) == values))
-    run = F.aggregate("places", F.struct(F.lit(-2).cast("long").alias("last"), F.lit(0).alias("run"),
-                                         F.lit(0).alias("longest")), lambda s, at: F.struct(
-        at.alias("last"), F.when(at == s["last"] + 1, s["run"] + 1).otherwise(1).alias("run"),
-        F.greatest(s["longest"], F.when(at == s["last"] + 1, s["run"] + 1).otherwise(1)).alias("longest")),
-        lambda s: s["longest"])
-    return (aligned.where(agree).withColumn("run", run).groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.struct("at", "slots")).alias("windows"))
+    places, in_a_row = sound_places(F.col("windows"))
+    return (aligned.select("doc_id", "item_id", places.alias("places"), longest_run(in_a_row).alias("run"))
+        .where("size(places) > 0").groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_windows"),
-        (F.max("run") + WINDOW - 1).alias("longest_words"))
+        F.when(F.max("run") > 0, F.max("run") + WINDOW - 1).otherwise(0).alias("longest_words"))
         .join(item_rows.withColumnRenamed("id", "item_id"), "item_id")
         .where((F.col("matched_windows") >= MIN_SHARE * F.col("item_windows"))
                | (F.col("longest_words") >= MIN_WORDS_IN_A_ROW))

@@ -82,6 +82,22 @@ def test_leaks_with_other_values_are_found(spark, corpus):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaking(spark, question, texts):
+    """The places of the texts that hold the question."""
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontamination.find_leaks(docs, items).collect()}
+
+
+def test_numbers_equal_by_chance_do_not_hide_a_leak(spark):
+    question = ("James runs 3 sprints 3 times a week. He runs 60 meters each sprint. "
+                "How many total meters does he run in a week?")
+    other = question.replace("3 sprints 3 times", "4 sprints 5 times")
+    equal = question.replace("3 sprints 3 times", "60 sprints 60 times")
+    assert leaking(spark, question, [other, equal, "He runs 3 sprints 3 times a week and rests."]) == {0, 1}
+    assert leaking(spark, other, [question]) == {0}
+
+
 def test_token_files_read_back_what_the_tokenizer_gives(spark, corpus):
     from tokenizers import Tokenizer
 
