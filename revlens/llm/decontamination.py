@@ -1,7 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names or units.
 
 Words that a question can be re-asked with are replaced by typed
-placeholders, on both sides, and every window of eight words is hashed. The
+placeholders, on both sides, and every window of eight words is hashed. A
+capitalized word that begins a sentence may be a name or not, so each text is
+read both ways, and windows are compared with those of the same reading. The
 windows of the benchmark are sent to the documents in blocks of bounded
 size; windows of documents that are among them are joined to the benchmark's
 by their hash. The words behind the placeholders must then correspond: one
@@ -38,15 +40,16 @@ UNITS = frozenset(
 MARKS = ".,;:!?\"'()[]{}…»«“”’"
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = np.uint64(1), np.uint64(2), np.uint64(3)
 
-WINDOW_SCHEMA = "id long, at long, window long, slots array<string>"
+WINDOW_SCHEMA = "id long, names_open boolean, at long, window long, slots array<string>"
 
 
-def canonical_hashes(codes: np.ndarray, distinct: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A hash per word of its template: lower case without marks, or a placeholder.
+def canonical_hashes(codes: np.ndarray, distinct: np.ndarray, starts: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """A hash per word of its template, for both readings: lower case without marks, or a placeholder.
 
     A number is any word of digits; a unit is a word of ``UNITS`` after a
-    number; a name is a capitalized word that does not begin a sentence.
-    ``starts`` says which words begin a text.
+    number; a name is a capitalized word, in the second reading also one that begins a
+    sentence. ``starts`` says which words begin a text.
     """
     bare = [word.strip(MARKS) for word in distinct]
     plain = hash_words(np.array([b.lower() for b in bare], object)) | np.uint64(4)
@@ -55,11 +58,12 @@ def canonical_hashes(codes: np.ndarray, distinct: np.ndarray, starts: np.ndarray
     capital = np.array([b[:1].isupper() and b[1:].islower() for b in bare], bool)[codes]
     ends = np.array([word[-1] in ".!?:\n" for word in distinct], bool)[codes]
     after_number, opens = np.roll(number, 1), np.roll(ends, 1) | starts
-    hashes = plain[codes]
-    hashes[capital & ~opens] = NAME_SLOT
-    hashes[unit & after_number & ~starts] = UNIT_SLOT
-    hashes[number] = NUMBER_SLOT
-    return hashes
+    readings = plain[codes], plain[codes]
+    for hashes, names in zip(readings, (capital & ~opens, capital), strict=True):
+        hashes[names] = NAME_SLOT
+        hashes[unit & after_number & ~starts] = UNIT_SLOT
+        hashes[number] = NUMBER_SLOT
+    return readings
 
 
 def _words(text: str) -> list[str]:
@@ -69,8 +73,9 @@ def _words(text: str) -> list[str]:
 
 
 def template_windows(table: DataFrame, id_col: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """The template windows of each text: ``id``, ``at``, ``window`` and ``slots``.
+    """The template windows of each text: ``id``, ``names_open``, ``at``, ``window`` and ``slots``.
 
+    Each text is read twice, with and without names that begin a sentence.
     ``slots`` holds the words behind the placeholders, in order. With
     ``wanted`` (sorted hashes) only windows among them are returned. Texts of
     fewer than eight words have no window.
@@ -88,21 +93,23 @@ def template_windows(table: DataFrame, id_col: str, wanted: np.ndarray | None =
                 first = np.zeros(len(text), bool)
                 first[np.cumsum(part.sizes[:-1])[part.sizes[1:] > 0]] = True
                 first[0] = True
-                hashes = canonical_hashes(part.codes, part.distinct, first)
-                windows = window_hashes(hashes, WINDOW)
-                n = len(windows)
-                keep = text[:n] == text[WINDOW - 1:][:n]  # not over the end of a text
-                if sent is not None and n:
-                    place = np.searchsorted(sent.value, windows)
-                    keep &= sent.value[np.minimum(place, len(sent.value) - 1)] == windows
-                found = np.flatnonzero(keep)
                 begin = np.cumsum(part.sizes) - part.sizes
-                slots = [[part.distinct[part.codes[i]].strip(MARKS + "\n").lower()
-                          for i in range(at, at + WINDOW) if hashes[i] <= NAME_SLOT] for at in found]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[part.first + text[found]], pa.int64()), pa.array(found - begin[text[found]]),
-                    pa.array(windows[found].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                    names=["id", "at", "window", "slots"])
+                readings = canonical_hashes(part.codes, part.distinct, first)
+                for names_open, hashes in zip((False, True), readings, strict=True):
+                    windows = window_hashes(hashes, WINDOW)
+                    n = len(windows)
+                    keep = text[:n] == text[WINDOW - 1:][:n]  # not over the end of a text
+                    if sent is not None and n:
+                        place = np.searchsorted(sent.value, windows)
+                        keep &= sent.value[np.minimum(place, len(sent.value) - 1)] == windows
+                    found = np.flatnonzero(keep)
+                    slots = [[part.distinct[part.codes[i]].strip(MARKS + "\n").lower()
+                              for i in range(at, at + WINDOW) if hashes[i] <= NAME_SLOT] for at in found]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(ids[part.first + text[found]], pa.int64()),
+                        pa.array(np.full(len(found), names_open)), pa.array(found - begin[text[found]]),
+                        pa.array(windows[found].view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
+                        names=["id", "names_open", "at", "window", "slots"])
 
     return table.select(F.col(id_col).cast("long"), "text").mapInArrow(find, WINDOW_SCHEMA)
 
@@ -162,12 +169,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = items.limit(0)
 
     item_rows = items.groupBy("id").agg(F.count_distinct("at").alias("item_windows"))
-    pairs = found.alias("d").join(items.alias("b"), "window").select(
+    pairs = found.alias("d").join(items.alias("b"), ["window", "names_open"]).select(
+        "names_open",
         F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), F.col("b.at").alias("at"),
         (F.col("d.at") - F.col("b.at")).alias("shift"),
         F.arrays_zip(F.col("b.slots").alias("item"), F.col("d.slots").alias("doc")).alias("slots"))
     # one row for each way an item lies in a document; it has at most the item's windows
-    aligned = pairs.groupBy("doc_id", "item_id", "shift").agg(
+    aligned = pairs.groupBy("doc_id", "item_id", "shift", "names_open").agg(
         F.collect_set(F.struct("at", "slots")).alias("windows"))
     places, in_a_row = sound_places(F.col("windows"))
     return (aligned.select("doc_id", "item_id", places.alias("places"), longest_run(in_a_row).alias("run"))

@@ -98,6 +98,12 @@ def test_numbers_equal_by_chance_do_not_hide_a_leak(spark):
     assert leaking(spark, other, [question]) == {0}
 
 
+def test_names_that_begin_sentences_may_change(spark):
+    question = "Tom has 5 apples. Tom gives 2 to Mary. Tom eats 1. How many are left?"
+    other = question.replace("Tom", "Anna").replace("5", "9")
+    assert leaking(spark, question, [other, question.lower().replace("mary", "Mary")]) == {0, 1}
+
+
 def test_token_files_read_back_what_the_tokenizer_gives(spark, corpus):
     from tokenizers import Tokenizer
 
