@@ -24,9 +24,11 @@ COMMON_LETTERS = 5
 #: Common words kept for each language.
 COMMON_WORDS = 16
 #: Shorter documents are not judged by their characters, or by their words.
-MIN_CHARACTERS, MIN_PLAIN_WORDS = 200, 60
+MIN_CHARACTERS, MIN_PLAIN_WORDS = 200, 20
 #: The largest distance by characters, and by characters and words added up.
-MAX_CLASS_DISTANCE, MAX_SUMMED_DISTANCE = 0.3, 0.44
+MAX_CLASS_DISTANCE, MAX_SUMMED_DISTANCE = 0.3, 0.40
+#: Texts of fewer plain words stray further by chance, so their limit is wider.
+FULL_PLAIN_WORDS, MAX_SHORT_SUMMED_DISTANCE = 60, 0.48
 
 
 def count_matches(text: Column, pattern: str) -> Column:
@@ -167,7 +169,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
                     (~F.col("base_failed")
                      & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
                      & (F.coalesce(F.col("class_distance") + F.col("word_distance"), F.lit(0.0))
-                        <= MAX_SUMMED_DISTANCE)).alias("kept"),
+                        <= F.when(F.col("n_plain") < FULL_PLAIN_WORDS, MAX_SHORT_SUMMED_DISTANCE)
+                        .otherwise(MAX_SUMMED_DISTANCE))).alias("kept"),
                     "class_distance", "word_distance"))
 
 

@@ -47,6 +47,15 @@ def test_symbol_litter_is_dropped_and_prose_kept(spark):
     assert len(prose) not in kept and len(kept) >= 0.9 * len(prose)
 
 
+def test_short_keyword_lists_are_dropped_and_short_prose_kept(spark):
+    prose = [t for t in texts()[:40] if len(t.split()) >= 60]
+    short = " ".join(prose[0].split()[:50])
+    keywords = " ".join(f"{a}{b}widget" for a in "bcdfg" for b in "aeiouy")  # thirty words, made up
+    rows = [(i, t, "en", None, None) for i, t in enumerate([*prose, short, keywords])]
+    kept = {r.doc_id for r in quality.drop_low_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(prose) in kept and len(prose) + 1 not in kept
+
+
 def test_shards_are_contiguous_gapless_and_even(spark):
     rows = [(i * 7 % 1000, t, "en", "s", "x") for i, t in enumerate(texts() * 4) if len(t or "") < 5000]
     docs = spark.createDataFrame([*rows, rows[0], (None, "x", None, None, None)], DOCS)
