@@ -28,13 +28,15 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share one of 24 bands of 7 places with probability 0.996.
 BANDS, BAND_PLACES = 24, 7
-#: Shingle hashes kept for verification, the smallest ones: exact up to this many shingles;
+#: Shingle hashes compared first, the smallest ones: exact up to this many shingles;
 #: beyond, an estimate over the whole text with a standard error under 0.02.
 SKETCH = 512
+#: Where the estimate is this close to the limit, all shingles are compared.
+UNSURE = 0.08
 #: Ways to choose the member that a band's texts are compared with.
 ORDERS = 3
 
-SIGNATURE_SCHEMA = "doc_id long, content long, bands array<long>, sketch array<int>"
+SIGNATURE_SCHEMA = "doc_id long, content long, bands array<long>, sketch array<int>, rest array<int>"
 
 
 def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
@@ -68,8 +70,9 @@ def _find_words(text: str) -> list[str]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``content`` (equal for equal shingle sets), ``bands`` and ``sketch`` of every document.
+    """``content`` (equal for equal shingle sets), ``bands``, ``sketch`` and ``rest`` of every document.
 
+    ``sketch`` holds the smallest shingle hashes and ``rest`` all others.
     Texts of fewer than five words are one shingle. Those without a word have
     null ``content`` and no bands.
     """
@@ -111,14 +114,16 @@ def signatures(docs: DataFrame) -> DataFrame:
 
                 # shingles are sorted within their text: the first ones are the smallest
                 rank = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
-                sketch = (shingles[rank < SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                ends = np.append(0, np.cumsum(np.minimum(count, SKETCH))).astype(np.int32)
+                short = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                in_sketch = np.minimum(count, SKETCH)
+                sketch, rest = (pa.ListArray.from_arrays(
+                    np.append(0, np.cumsum(sizes)).astype(np.int32), pa.array(short[chosen]))
+                    for sizes, chosen in ((in_sketch, rank < SKETCH), (count - in_sketch, rank >= SKETCH)))
                 some = np.append(0, np.cumsum((count > 0) * BANDS)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.array(content.view(np.int64), mask=count == 0),
                     pa.ListArray.from_arrays(some, pa.array(bands[count > 0].ravel().view(np.int64))),
-                    pa.ListArray.from_arrays(ends, pa.array(sketch))],
-                    names=["doc_id", "content", "bands", "sketch"])
+                    sketch, rest], names=["doc_id", "content", "bands", "sketch", "rest"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURE_SCHEMA)
 
@@ -136,11 +141,26 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def verified(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of contents whose similarity is high enough."""
-    left = sketches.select(F.col("content").alias("a"), F.col("sketch").alias("sketch_a"))
-    right = sketches.select(F.col("content").alias("b"), F.col("sketch").alias("sketch_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(similarity(F.col("sketch_a"), F.col("sketch_b")) >= MIN_SIMILARITY).select("a", "b"))
+    """The pairs ``a``, ``b`` of contents whose similarity is high enough.
+
+    Sketches decide where they hold all shingles or leave no doubt; the other
+    pairs are compared on all shingles.
+    """
+    def with_both(pairs: DataFrame, value: Column) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(sketches.select(F.col("content").alias(end), value.alias(f"of_{end}")), end)
+        return pairs
+
+    estimated = F.greatest(F.size("of_a"), F.size("of_b")) >= SKETCH
+    close = staged(with_both(pairs, F.col("sketch")).select(
+        "a", "b", similarity(F.col("of_a"), F.col("of_b")).alias("similarity"), estimated.alias("estimated"))
+        .where(F.col("similarity") >= MIN_SIMILARITY - F.when(F.col("estimated"), UNSURE).otherwise(0.0)),
+        "close-pairs")
+    unsure = F.col("estimated") & (F.col("similarity") < MIN_SIMILARITY + UNSURE)
+    whole = with_both(close.where(unsure).select("a", "b"), F.concat("sketch", "rest"))
+    shared, union = F.size(F.array_intersect("of_a", "of_b")), F.size(F.array_union("of_a", "of_b"))
+    return close.where(~unsure).select("a", "b").unionByName(
+        whole.where(shared / union >= MIN_SIMILARITY).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -216,7 +236,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         (F.pmod("band", F.lit(ORDERS)) + 1).cast("int")).alias("anchor"))
     members = staged(members.join(shared.select("band"), "band", "left_semi"), "band-members")
     sketches = staged(known.join(members.select("content").distinct(), "content", "left_semi")
-                      .select("content", "sketch").dropDuplicates(["content"]), "sketches")
+                      .select("content", "sketch", "rest").dropDuplicates(["content"]), "sketches")
 
     labels = sketches.select("content", F.col("content").alias("component"))
     first = staged(members.join(anchors, "band").where("content != anchor").select(

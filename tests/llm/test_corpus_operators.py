@@ -66,6 +66,22 @@ def test_texts_at_the_edge_of_a_large_group_join_it(spark):
     assert group == root
 
 
+def test_long_texts_at_the_limit_are_compared_whole(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(40):  # similarities of 0.77 to 0.83
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(1000)]
+        copy = list(words)
+        for k in range(19 + i % 8):
+            copy[10 + 37 * k] = f"x{k}"
+        texts += [" ".join(words), " ".join(copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    root = brute_force_groups(texts)
+    assert 40 < len(set(root.values())) < 80
+    assert group == root
+
+
 def test_leaks_with_other_values_are_found(spark, corpus):
     question = ("If Peter has 12 apples and Anna buys 30 more apples for 4 dollars each "
                 "then how many apples has Peter now?")
