@@ -32,7 +32,7 @@ MAX_ENTRIES = 300
 #: An entry is this much likelier in toxic documents (natural logarithm), and so many
 #: standard deviations more frequent there than by chance.
 MIN_LOG_RATIO, MIN_DEVIATIONS = 1.6, 6.0
-#: Letters an entry needs for one edit and for two; the first letter is never edited.
+#: Letters an entry needs for one edit and for two; another first letter counts as two.
 ONE_EDIT, TWO_EDITS = 5, 8
 #: A misspelled match counts for at most this share of a plain one.
 MISSPELLED = 0.8
@@ -42,7 +42,9 @@ REPORTING = frozenset("said says quote quoted quotes wrote called term word word
                       "sagte schrieb wort dit écrit mot dijo escribió palabra".split())
 OPENING, CLOSING = "\"“„«‘'", "\"”“»’'"
 
-TOKEN = re.compile(r"[^\W_]+|[\"“”„«»‘’']")
+#: Symbols that mask letters; they stay inside a word.
+MASKS = re.compile(r"[@*$#!%&+]+")
+TOKEN = re.compile(rf"[^\W_]+(?:{MASKS.pattern}[^\W_]+)*|[\"“”„«»‘’']")
 
 
 def find_tokens(text: str) -> list[str]:
@@ -114,6 +116,8 @@ class Lexicon:
             for own, child in self.children[node].items():
                 if own == letter:
                     after.add((child, edits, ""))
+                elif not node and self.edits[child] == 2:
+                    after.add((child, 2, ""))  # another first letter
                 elif node and edits < self.edits[child]:
                     after.add((child, edits + 1, ""))  # another letter
                     if letter in self.children[child]:  # two letters swapped
@@ -123,7 +127,15 @@ class Lexicon:
         return self._state(after)
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """Edits and number of the nearest entry that ``word`` begins with, if any."""
+        """Edits and number of the nearest entry that ``word`` begins with, if any.
+
+        Symbols inside a word may stand for letters or part two words.
+        """
+        if word.isalnum():
+            return self._match(word)
+        return min(filter(None, map(self._match, [word, *MASKS.split(word)])), default=None)
+
+    def _match(self, word: str) -> tuple[int, int] | None:
         state, best = self.start, None
         for letter in word:
             steps = self._steps[state]

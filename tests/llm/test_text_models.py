@@ -54,6 +54,13 @@ def test_automaton_matches_edit_distance():
             assert found == (0, 0)
 
 
+def test_masked_words_match():
+    """Made-up insults with symbols for letters, or with another first letter."""
+    lexicon = toxicity.Lexicon(["zorgling", "quibed"], [1.0, 1.0], [0.5, 0.5])
+    found = [lexicon.match(w) for w in toxicity.find_tokens("z*rgling qu!bed go!quibed borgling buibed")]
+    assert found == [(1, 0), (1, 1), (0, 1), (2, 0), None]
+
+
 def test_forward_sums_all_segmentations():
     names = ["a", "b", "ab", "ba", "aba"]
     pieces = language_id.Pieces.of(names)
