@@ -247,6 +247,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     ship_package(labelled.sparkSession)
     rows = labelled.where("toxic in (0, 1)").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    everything = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
     sample = staged(bounded_sample(rows, "toxic", SAMPLE_DOCUMENTS), "labelled-sample")
     numbers = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = numbers.get(1, 0), numbers.get(0, 0)
@@ -286,7 +287,10 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     # at most SAMPLE_DOCUMENTS rows of four numbers for each label
     rows = sample.select("text", "toxic").mapInArrow(
         describe, "a double, b double, c double, toxic int").toPandas().to_numpy()
-    return ToxicityModel(lexicon, fit_weights(rows[:, :3], rows[:, 3]))
+    weights = fit_weights(rows[:, :3], rows[:, 3])
+    # the sample may hold another share of toxic documents than there are
+    weights[0] += np.log(everything[1] / n_toxic) - np.log(everything[0] / n_clean)
+    return ToxicityModel(lexicon, weights)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -54,6 +54,13 @@ def test_automaton_matches_edit_distance():
             assert found == (0, 0)
 
 
+def test_scores_keep_the_share_of_toxic_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCUMENTS", 30)
+    rows = [(i, "same words", int(i % 10 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert abs(toxicity.score(docs.limit(1), toxicity.fit(docs)).first().score - 0.1) < 0.01
+
+
 def test_masked_words_match():
     """Made-up insults with symbols for letters, or with another first letter."""
     lexicon = toxicity.Lexicon(["zorgling", "quibed"], [1.0, 1.0], [0.5, 0.5])
