@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import normalize_text, terms
-from revlens.operators.ranking import global_rank, prefix_bucket
+from revlens.operators.ranking import sampled_rank
 
 
 def term_counts(docs: DataFrame, key: str = "review_id", text: str = "review_text",
@@ -40,7 +40,7 @@ def fit_vocabulary(counts: DataFrame, n_docs: int) -> DataFrame:
     """
     doc_freq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    ranked = global_rank(doc_freq, ["term"], prefix_bucket("term"), rank_col="term_index")
+    ranked = sampled_rank(doc_freq, ["term"], rank_col="term_index")
     return ranked.select("term", F.col("term_index").cast("int").alias("term_index"),
                          F.col("df").cast("long").alias("df"), idf.alias("idf"))
 

@@ -6,7 +6,7 @@ import math
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from revlens.operators.ranking import global_rank, hex_bucket, prefix_bucket, seeded_key
+from revlens.operators.ranking import global_rank, hex_bucket, sampled_rank, seeded_key
 from revlens.operators.sampling import assign_folds, split_train_test
 
 
@@ -25,8 +25,22 @@ def test_rank_equals_single_partition_rank_under_any_partitioning(spark):
     expected = {r.k: r.rn for r in base.select(
         "k", (F.row_number().over(Window.orderBy("term", "k")) - 1).alias("rn")).collect()}
     for parts in (1, 7):
-        got = global_rank(base.repartition(parts), ["term", "k"], prefix_bucket("term", 3))
+        got = global_rank(base.repartition(parts), ["term", "k"], F.substring("term", 1, 3))
         assert {r.k: r.rank for r in got.collect()} == expected
+        assert {r.k: r.rank for r in sampled_rank(base.repartition(parts), ["term", "k"]).collect()} == expected
+
+
+def test_sampled_ranks_are_exact_and_spread_despite_one_huge_id_and_one_common_prefix(spark):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") == 7, F.lit(2 ** 62)).otherwise(F.col("id")).alias("k"),
+        F.concat(F.lit("same-beginning-"), F.lpad((F.col("id") * 7919 % 20_000).cast("string"), 5, "0")).alias("term"),
+        F.when(F.col("id") % 3 > 0, F.lit("a")).alias("kind"))
+    for order in (["k"], ["term"]):
+        got = sampled_rank(rows, order, within=["kind"]).toPandas()
+        for _, own in got.groupby("kind", dropna=False):
+            assert (own.sort_values(order)["rank"] == range(len(own))).all()
+        ranges = rows.repartitionByRange(8, *order).groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in ranges) < 5_000
 
 
 def test_split_is_exact_disjoint_and_seed_dependent(spark):
