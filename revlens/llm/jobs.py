@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import (
     decontamination,
+    embedding_duplicates,
     language_id,
     mixing,
     near_duplicates,
@@ -82,3 +83,8 @@ def identify_language(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out(F.col("doc_id"), 3, 1)), _tokenizer("piece_bpe_32k.model"))
     return language_id.predict(docs, model).select(
         "doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def link_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with its number of near copies and the group they form."""
+    return embedding_duplicates.link_vectors(read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"]))
