@@ -72,7 +72,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its toxicity; a fifth of the documents teaches nothing."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, base_dir, "labels", ["doc_id", "toxic"])
-    model = toxicity.fit(docs.join(labels.where(~held_out(F.col("doc_id"), 5, 0)), "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out(F.col("doc_id"), 5, 0)))
     return toxicity.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score", "predicted")
 

@@ -11,17 +11,21 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds == fold
 
 
-def bounded_sample(docs: DataFrame, label: str, per_label: int) -> DataFrame:
-    """At most ``per_label`` documents of each label: those with the smallest hash of their id.
+def sampled_ids(ids: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``doc_id`` and ``label`` of at most ``per_label`` documents of each label: those with the smallest hash of their id.
 
-    ``docs`` has ``doc_id``, ``text`` and ``label``. Hashes are uniform, so the
-    label's count tells below which value more than enough of them lie, and
-    only those rows are ranked, however many documents the label has. The
-    texts are read only for the chosen ids.
+    Hashes are uniform, so the label's count tells below which value more
+    than enough of them lie, and only those rows are ranked, however many
+    documents the label has.
     """
-    ids = docs.select("doc_id", label, (F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 32)) / 2 ** 32).alias("_place"))
-    enough = ids.groupBy(label).agg((F.lit(2.0 * per_label + 50) / F.count("*")).alias("_enough"))
+    placed = ids.select("doc_id", label, (F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 32)) / 2 ** 32).alias("_place"))
+    enough = placed.groupBy(label).agg((F.lit(2.0 * per_label + 50) / F.count("*")).alias("_enough"))
     order = Window.partitionBy(label).orderBy("_place", "doc_id")
-    chosen = (ids.join(enough, label).where("_place <= _enough").withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_label).select("doc_id").distinct())
+    return (placed.join(enough, label).where("_place <= _enough").withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") <= per_label).select("doc_id", label).distinct())
+
+
+def bounded_sample(docs: DataFrame, label: str, per_label: int) -> DataFrame:
+    """The documents that ``sampled_ids`` chooses; texts are read only for those."""
+    chosen = sampled_ids(docs, label, per_label).select("doc_id").distinct()
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")  # per_label ids a label at most

@@ -33,7 +33,9 @@ LONGEST_WORD = 24
 WORD_BLOCK = 50_000
 #: Probability of a letter that is no piece, and count added to each piece.
 UNKNOWN, SMOOTHING = 1e-7, 0.05
-WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+#: Fractions, superscripts and the like: a regular expression takes them for word characters.
+NUMERALS = re.escape("".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha()))
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,{LONGEST_WORD}}}")
 FILTER_BITS = 22
 UNDETERMINED = "und"
 

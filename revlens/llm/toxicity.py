@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.arrays import word_slices
 from revlens.llm.common import staged
-from revlens.llm.labelled import bounded_sample
+from revlens.llm.labelled import sampled_ids
 from revlens.session import ship_package
 
 #: Documents of each label that the lexicon and the weights are fitted on, at most.
@@ -237,18 +237,21 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Fit lexicon and weights to ``doc_id``, ``text`` and ``toxic`` (1 or 0).
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit lexicon and weights to ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 1 or 0).
 
-    Uses at most ``SAMPLE_DOCUMENTS`` documents of each label; rows without a
+    Uses at most ``SAMPLE_DOCUMENTS`` documents of each label, chosen by their
+    ids before any text is read; rows without a
     label are skipped and null texts have no words. Without documents of
     both labels the lexicon is empty and every text scores the share of toxic ones.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("toxic in (0, 1)").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    ship_package(docs.sparkSession)
+    rows = staged(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+                  .join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled-ids")
     everything = {row.toxic: row["count"] for row in rows.groupBy("toxic").count().collect()}
-    sample = staged(bounded_sample(rows, "toxic", SAMPLE_DOCUMENTS), "labelled-sample")
+    chosen = F.broadcast(sampled_ids(rows, "toxic", SAMPLE_DOCUMENTS))  # SAMPLE_DOCUMENTS ids a label at most
+    sample = staged(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id"),
+                    "labelled-sample")
     numbers = {row.toxic: row["count"] for row in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = numbers.get(1, 0), numbers.get(0, 0)
     if not n_toxic or not n_clean:

@@ -8,7 +8,7 @@ import numpy as np
 
 from revlens.llm import language_id, toxicity
 
-ODD = [(900, None), (901, ""), (902, "12 !? 34")]
+ODD = [(900, None), (901, ""), (902, "12 !? 34"), (903, "12 ½ 5²")]
 
 
 def test_misspelled_abuse_is_found_and_quotation_counts_less(spark):
@@ -21,7 +21,8 @@ def test_misspelled_abuse_is_found_and_quotation_counts_less(spark):
             for word in ("zorgling", "quibhead"):
                 words[rng.randrange(40)] = word
         rows.append((i, " ".join(words), int(i % 4 == 0)))
-    model = toxicity.fit(spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.drop("text").unionByName(docs.drop("text").limit(5)))
     base = " ".join(plain[:30])
     texts = [(1, f"{base} zorglign {base} quibhed"), (2, f"{base} zorgling quibhead"), (3, base),
              (4, f'{base} he said "zorgling" there'), *ODD]
@@ -52,13 +53,15 @@ def test_automaton_matches_edit_distance():
             assert nearest <= found[0] <= 1
         if nearest == 0:
             assert found == (0, 0)
+        elif nearest == 1 and word[:2] == entry[:2]:
+            assert found is not None, word
 
 
 def test_scores_keep_the_share_of_toxic_documents(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE_DOCUMENTS", 30)
     rows = [(i, "same words", int(i % 10 == 0)) for i in range(1000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    assert abs(toxicity.score(docs.limit(1), toxicity.fit(docs)).first().score - 0.1) < 0.01
+    assert abs(toxicity.score(docs.limit(1), toxicity.fit(docs, docs)).first().score - 0.1) < 0.01
 
 
 def test_masked_words_match():
