@@ -6,7 +6,8 @@ capitalized word that begins a sentence may be a name or not, so each text is
 read both ways, and windows are compared with those of the same reading. The
 windows of the benchmark are sent to the documents in blocks of bounded
 size; windows of documents that are among them are joined to the benchmark's
-by their hash. The words behind the placeholders must then correspond: one
+by their hash. A window of mostly placeholders, as in a list of numbers, fits
+any other list, so such windows are hashed by their actual words. The words behind the placeholders must then correspond: one
 value of the question always stands for one value in the document. Windows
 with a value that does not are left out, unless all their words are equal.
 """
@@ -26,6 +27,8 @@ from revlens.llm.common import bind, staged
 from revlens.session import ship_package
 
 WINDOW = 8
+#: Windows with more placeholders are compared by their words.
+MAX_SLOTS = 4
 #: A document holds a question if it has this share of its windows, or this many words in a row.
 MIN_SHARE, MIN_WORDS_IN_A_ROW = 0.5, 13
 #: Benchmark windows sent to the tasks at once (8 bytes each).
@@ -44,8 +47,8 @@ WINDOW_SCHEMA = "id long, names_open boolean, at long, window long, slots array<
 
 
 def canonical_hashes(codes: np.ndarray, distinct: np.ndarray, starts: np.ndarray
-                     ) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word of its template, for both readings: lower case without marks, or a placeholder.
+                     ) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """A hash per word, lower case without marks, and for both readings the same or a placeholder.
 
     A number is any word of digits; a unit is a word of ``UNITS`` after a
     number; a name is a capitalized word, in the second reading also one that begins a
@@ -63,7 +66,13 @@ def canonical_hashes(codes: np.ndarray, distinct: np.ndarray, starts: np.ndarray
         hashes[names] = NAME_SLOT
         hashes[unit & after_number & ~starts] = UNIT_SLOT
         hashes[number] = NUMBER_SLOT
-    return readings
+    return plain[codes], readings
+
+
+def mostly_slots(hashes: np.ndarray) -> np.ndarray:
+    """Whether each window holds more than ``MAX_SLOTS`` placeholders."""
+    before = np.append(0, np.cumsum(hashes <= NAME_SLOT))
+    return before[WINDOW:] - before[:-WINDOW] > MAX_SLOTS
 
 
 def _words(text: str) -> list[str]:
@@ -94,10 +103,13 @@ def template_windows(table: DataFrame, id_col: str, wanted: np.ndarray | None =
                 first[np.cumsum(part.sizes[:-1])[part.sizes[1:] > 0]] = True
                 first[0] = True
                 begin = np.cumsum(part.sizes) - part.sizes
-                readings = canonical_hashes(part.codes, part.distinct, first)
+                plain, readings = canonical_hashes(part.codes, part.distinct, first)
+                exact = window_hashes(plain, WINDOW)
                 for names_open, hashes in zip((False, True), readings, strict=True):
                     windows = window_hashes(hashes, WINDOW)
                     n = len(windows)
+                    if n:
+                        windows = np.where(mostly_slots(hashes), exact, windows)
                     keep = text[:n] == text[WINDOW - 1:][:n]  # not over the end of a text
                     if sent is not None and n:
                         place = np.searchsorted(sent.value, windows)

@@ -6,9 +6,11 @@ with the probability Jaccard similarity of the texts. Places are joined to
 bands, and texts that share a band are candidates. Within a band all are
 compared with one member first and then with the best-linked text, which
 joins most of a group of n texts in n comparisons instead of their square.
-The few that remain apart are compared with all texts of their band, so no
-candidate of another group goes untested. Every link is verified on the
-shingles themselves.
+For those that remain apart the band is narrowed step by step to texts that
+also agree at further places, ever closer ones, and each step compares them
+with one or a few texts of other groups. Comparing them with all texts of
+their band instead is an option; it grows with the square of a group. Every
+link is verified on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -35,8 +37,11 @@ SKETCH = 512
 UNSURE = 0.08
 #: Ways to choose the member that a band's texts are compared with.
 ORDERS = 3
+#: How often a band is narrowed for texts that stay apart, by how many places, and from how many starts.
+NARROWINGS, NARROWED_PLACES, STARTS = 9, 2, 2
 
-SIGNATURE_SCHEMA = "doc_id long, content long, bands array<long>, sketch array<int>, rest array<int>"
+SIGNATURE_SCHEMA = ("doc_id long, content long, bands array<long>, places binary, sketch array<int>, "
+                    "rest array<int>")
 
 
 def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
@@ -70,9 +75,9 @@ def _find_words(text: str) -> list[str]:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``content`` (equal for equal shingle sets), ``bands``, ``sketch`` and ``rest`` of every document.
+    """``content`` (equal for equal shingle sets) and what texts are compared by, for every document.
 
-    ``sketch`` holds the smallest shingle hashes and ``rest`` all others.
+    ``places`` is the signature with one byte for each place. ``sketch`` holds the smallest shingle hashes and ``rest`` all others.
     Texts of fewer than five words are one shingle. Those without a word have
     null ``content`` and no bands.
     """
@@ -123,7 +128,8 @@ def signatures(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.array(content.view(np.int64), mask=count == 0),
                     pa.ListArray.from_arrays(some, pa.array(bands[count > 0].ravel().view(np.int64))),
-                    sketch, rest], names=["doc_id", "content", "bands", "sketch", "rest"])
+                    pa.array([row.tobytes() for row in places.astype(np.uint8)], pa.binary()),
+                    sketch, rest], names=["doc_id", "content", "bands", "places", "sketch", "rest"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURE_SCHEMA)
 
@@ -201,20 +207,50 @@ def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def apart(members: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of one band but two components, with the band's ``hub`` and the ``other`` text.
-
-    One text of each such pair is outside the hub's component, so only those
-    texts are joined to their band, not the many that are linked already.
-    """
-    placed = members.join(labels, "content")
+    """``content``, ``band``, ``component``, ``hub`` and ``main`` (the hub's component) of each text outside that."""
     of_hub = hubs.join(labels.select(F.col("content").alias("hub"), F.col("component").alias("main")), "hub")
-    outside = placed.join(of_hub, "band").where("component != main")
-    others = placed.select("band", F.col("content").alias("other"), F.col("component").alias("other_component"))
-    return outside.join(others, "band").where("component != other_component").select(
-        F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"), "hub", "other")
+    return members.join(labels, "content").join(of_hub, "band").where("component != main")
+
+
+def pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
 
+def all_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of texts outside their hub's component with every text of their band in another component."""
+    others = members.join(labels, "content").select(
+        "band", F.col("content").alias("other"), F.col("component").alias("other_component"))
+    return outside.join(others, "band").where("component != other_component").select(*pair("content", "other"))
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
+
+def narrowed_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, places: DataFrame,
+                   start: int) -> DataFrame:
+    """Pairs of texts outside their hub's component with a few texts of each narrower part of their band.
+
+    A part holds the texts of a band that agree at 0, 2, 4, ... further
+    places. Each gives up to ``ORDERS`` texts of the hub's component and two of
+    others, so the pairs grow with the texts and not with their square.
+    """
+    mixed = outside.groupBy("band").agg(F.first("main").alias("main"))  # one component for each band
+    twice = F.concat("places", "places")
+    begin = (F.pmod(F.col("band") + start, F.lit(BANDS * BAND_PLACES)) + 1).cast("int")
+    parts = F.array(*[F.xxhash64("band", F.substring(twice, begin, F.lit(i * NARROWED_PLACES)))
+                      for i in range(NARROWINGS)])
+    placed = staged(members.join(mixed, "band").join(labels, "content").join(places, "content").select(
+        "content", "component", "main", F.explode(parts).alias("part")), "narrowed-bands")
+    is_main = F.col("component") == F.col("main")
+    text = F.struct("component", "content")
+    samples = placed.groupBy("part").agg(
+        *[F.min(F.when(is_main, F.struct(F.xxhash64("content", F.lit(start + i)).alias("order"), "content")))
+          .alias(f"hub{i}") for i in range(ORDERS)],
+        F.min(F.when(~is_main, text)).alias("low"), F.max(F.when(~is_main, text)).alias("high"))
+    met = placed.where(~is_main).join(samples, "part").select("content", F.explode(F.array_compact(F.array(
+        *[F.col(f"hub{i}.content") for i in range(ORDERS)], *[F.when(F.col(f"{x}.component") != F.col("component"), F.col(f"{x}.content"))
+                                for x in ("low", "high")]))).alias("other"))
+    return met.select(*pair("content", "other"))
+
+
+def duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFrame:
     """One row per document: ``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group.
 
     Documents are grouped when a chain of links joins them; a link is a
@@ -222,6 +258,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     being equal. Exact copies always share a group. Texts that are null or
     have no word form groups of their own, as does any text without a match.
     Repeated rows are each returned; other columns are ignored.
+
+    A text at the edge of a large group may be missed when few of the
+    group's texts are close to it. ``exhaustive`` compares such texts with
+    all others of their bands, which takes the square of a group's size.
     """
     signed = staged(signatures(docs), "signatures")
     known = signed.where("content is not null")
@@ -239,23 +279,29 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
                       .select("content", "sketch", "rest").dropDuplicates(["content"]), "sketches")
 
     labels = sketches.select("content", F.col("content").alias("component"))
-    first = staged(members.join(anchors, "band").where("content != anchor").select(
-        F.least("content", "anchor").alias("a"), F.greatest("content", "anchor").alias("b")).distinct(),
-        "pairs")
+    first = staged(members.join(anchors, "band").where("content != anchor")
+                   .select(*pair("content", "anchor")).distinct(), "pairs")
     links = staged(verified(first, sketches), "links")
     labels = merged(labels, links)
 
-    # texts outside the component of their band's best-linked text meet that text, then all others
+    # texts outside the component of their band's best-linked text meet that text, then some or all others
     degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").count()
     hubs = members.join(degrees, "content").groupBy("band").agg(F.max(F.struct("count", "content")).alias("hub"))
     hubs = staged(shared.select("band", "anchor0").join(hubs, "band", "left").select(
         "band", F.coalesce("hub.content", "anchor0").alias("hub")), "hubs")
-    second = staged(apart(members, hubs, labels).where("other = hub").select("a", "b").distinct()
-                    .join(first, ["a", "b"], "left_anti"), "pairs")
-    labels = merged(labels, staged(verified(second, sketches), "links"))
-    rest = staged(apart(members, hubs, labels).select("a", "b").distinct()
-                  .join(first.unionByName(second), ["a", "b"], "left_anti"), "pairs")
-    labels = merged(labels, staged(verified(rest, sketches), "links"))
+    places = known.select("content", "places").dropDuplicates(["content"])
+    tested = first
+    for start in range(-1, 1 if exhaustive else STARTS):
+        outside = staged(apart(members, hubs, labels), "apart")
+        if start < 0:
+            pairs = outside.select(*pair("content", "hub"))
+        elif exhaustive:
+            pairs = all_pairs(outside, members, labels)
+        else:
+            pairs = narrowed_pairs(outside, members, labels, places, start * BAND_PLACES * BANDS // STARTS)
+        pairs = staged(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+        labels = merged(labels, staged(verified(pairs, sketches), "links"))
+        tested = tested.unionByName(pairs)
 
     grouped = signed.select("doc_id", "content").join(labels, "content", "left").select(
         "doc_id", F.coalesce("component", "content").alias("component"))

@@ -78,6 +78,9 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        both, *each = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Hello world", "Hello", "world"))
+        if both != sum(each, []):
+            raise ValueError(f"{tokenizer_file}: the ids of a word depend on the space before it")
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 2 ** 16 else "<u4"
         self.known: dict[str, bytes] = {}
 

@@ -49,7 +49,7 @@ def test_groups_hold_every_link(spark, corpus):
     assert near_duplicates.drop_duplicates(docs.limit(0)).count() == 0
 
 
-def test_texts_at_the_edge_of_a_large_group_join_it(spark):
+def test_texts_at_the_edge_of_a_large_group_join_it(spark, monkeypatch):
     """Many copies of one made-up text, each with other words: some match few others only."""
     rng = random.Random(5)
     base = [f"w{rng.randrange(5000)}" for _ in range(200)]
@@ -60,10 +60,19 @@ def test_texts_at_the_edge_of_a_large_group_join_it(spark):
             copy[place] = f"x{rng.randrange(10 ** 6)}"
         texts.append(" ".join(copy))
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
-    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    compared = []
+    verified = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified",
+                        lambda pairs, sketches: compared.append(pairs.count()) or verified(pairs, sketches))
     root = brute_force_groups(texts)
     assert 1 < len(set(root.values())) < len(texts)
-    assert group == root
+    exact = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs, exhaustive=True).collect()}
+    assert exact == root
+    exhaustive, compared[:] = sum(compared), []
+    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
+    missed = sum(group[i] != root[i] for i in root)
+    print(exhaustive, sum(compared), missed)
+    assert missed <= 0.01 * len(texts) and sum(compared) < exhaustive
 
 
 def test_long_texts_at_the_limit_are_compared_whole(spark):
@@ -120,6 +129,25 @@ def test_names_that_begin_sentences_may_change(spark):
     assert leaking(spark, question, [other, question.lower().replace("mary", "Mary")]) == {0, 1}
 
 
+def test_lists_of_other_values_are_no_leaks_but_copied_lists_are(spark):
+    """Made-up lists: placeholders alone say nothing."""
+    numbers = "Which of these numbers is the largest: " + " ".join(str(n * 37 % 101) for n in range(30))
+    names = "Which of these people came first: " + " ".join(f"{a}{b}na" for a in "BDFGKL" for b in "aeiou")
+    counting = "We count: " + " ".join(map(str, range(1000, 1100)))
+    staff = "Our staff: " + " ".join(f"{a}{b}rt" for a in "MNPRST" for b in "aeiou")
+    assert leaking(spark, numbers, [counting, staff, f"So: {numbers} Well", numbers[60:]]) == {2, 3}
+    assert leaking(spark, names, [counting, staff, f"So: {names} Well"]) == {2}
+
+
+def test_longer_lists_make_no_more_matches_than_words(spark):
+    """Made-up lists of different numbers share no window, however long they are."""
+    for length in (50, 200):
+        rows = [(i, " ".join(str(i * 1000 + k) for k in range(length))) for i in range(5)]
+        items = decontamination.template_windows(spark.createDataFrame(rows, "item_id long, text string"), "item_id")
+        windows = items.where("names_open").groupBy("window").count()
+        assert windows.agg(F.max("count")).first()[0] == 1
+
+
 def test_token_files_read_back_what_the_tokenizer_gives(spark, corpus):
     from tokenizers import Tokenizer
 
@@ -135,6 +163,11 @@ def test_token_files_read_back_what_the_tokenizer_gives(spark, corpus):
     assert token_files.encode_corpus(docs.limit(0), path, 2).count() == 0
 
 
+def test_tokenizers_that_join_spaces_to_words_are_refused():
+    with pytest.raises(ValueError, match="space"):
+        token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_damaged_record_is_refused(tmp_path):
     record = bytearray(token_files.pack_record(7, np.arange(9, dtype="<u2")))
     (tmp_path / "good").write_bytes(record)
