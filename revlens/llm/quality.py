@@ -4,7 +4,9 @@ Two histograms describe a document: its characters by class, and its words
 by which common word of the language they are (or none). Each is compared
 with the language's reference by the Jensen-Shannon distance (0: equal,
 1: nothing in common). Tables, symbol litter and keyword lists lie far from
-any prose. The references are computed from all documents.
+any prose. The references are computed from all documents. A language of a few
+documents can't tell what is usual in it: those are compared with the
+characters of the whole corpus, and not by their words.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 20, 30
 COMMON_LETTERS = 5
 #: Common words kept for each language.
 COMMON_WORDS = 16
+#: A language has references of its own from this many documents on.
+MIN_LANGUAGE_DOCUMENTS = 20
 #: Shorter documents are not judged by their characters, or by their words.
 MIN_CHARACTERS, MIN_PLAIN_WORDS = 200, 20
 #: The largest distance by characters, and by characters and words added up.
@@ -133,15 +137,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     its words are in repeated 8-word windows. Of the others, those far from
     their language's reference in characters or in common words are not
     kept. A language's reference is the mean histogram of its documents that
-    pass the base rules. A distance is null, and rejects nothing, for texts
+    pass the base rules; under 20 of them, the characters are compared with those of all
+    documents that pass, and the words with nothing. A distance is null, and rejects nothing, for texts
     under its minimum length. Null and empty texts have no words and fail.
     Documents without a language are compared with each other. Repeated rows
     are judged each; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")).alias("language"))
-    # both broadcast tables hold one short row a language
-    measured = texts.join(F.broadcast(common_words(texts)), "language", "left").select(
+    # one short row a language: written first, so that Spark knows whether it may broadcast them
+    measured = texts.join(staged(common_words(texts), "common-words"), "language", "left").select(
         "doc_id", "language", measure(
             F.col("text"), F.coalesce("common", F.array().cast("array<string>"))).alias("m"))
     counted = staged(measured.select("doc_id", "language", "m.*"), "quality-counts").withColumn(
@@ -155,14 +160,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "common": shares(F.col("common_counts"))})
     by_class = [F.avg(F.col("classes")[i]) for i in range(len(CLASSES))]
     by_word = [F.avg(F.get("common", F.lit(i))) for i in range(COMMON_WORDS + 1)]
-    references = (histograms.where("not base_failed").groupBy("language").agg(
-        F.array(*by_class).alias("class_reference"),
-        F.array_compact(F.array(*by_word)).alias("word_reference")))
+    passed = histograms.where("not base_failed")
+    references = staged(passed.groupBy("language").agg(
+        F.count("*").alias("n"), F.array(*by_class).alias("class_reference"),
+        F.array_compact(F.array(*by_word)).alias("word_reference"))
+        .where(F.col("n") >= MIN_LANGUAGE_DOCUMENTS).drop("n"), "language-references")
+    overall = passed.agg(F.array(*by_class).alias("classes")).first()["classes"]
     class_distance = F.when(F.col("n_chars") >= MIN_CHARACTERS,
-                            jensen_shannon(F.col("classes"), F.col("class_reference")))
-    word_distance = F.when(F.col("n_plain") >= MIN_PLAIN_WORDS,
+                            jensen_shannon(F.col("classes"), F.coalesce(
+                                "class_reference", F.array(*map(F.lit, overall)).cast("array<double>"))))
+    word_distance = F.when((F.col("n_plain") >= MIN_PLAIN_WORDS) & F.col("word_reference").isNotNull(),
                            jensen_shannon(F.col("common"), F.col("word_reference")))
-    return (histograms.join(F.broadcast(references), "language", "left")
+    return (histograms.join(references, "language", "left")
             .withColumns({"class_distance": class_distance, "word_distance": word_distance})
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed",

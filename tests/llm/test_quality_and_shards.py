@@ -47,6 +47,18 @@ def test_symbol_litter_is_dropped_and_prose_kept(spark):
     assert len(prose) not in kept and len(kept) >= 0.9 * len(prose)
 
 
+def test_a_rare_language_is_not_its_own_reference(spark):
+    """Made-up litter in a language of one document is dropped, and prose in another one kept."""
+    prose = [t for t in texts()[:40] if len(t.split()) >= 60]
+    litter = " ".join(w + "%%%###$$$" for w in prose[0].split())
+    rows = [(i, t, "en", None, None) for i, t in enumerate(prose)] + [
+        (100, litter, "xx", None, None),
+        (101, " ".join(f"{a}{b}lo metsä" for a in "hjklmnprst" for b in "aeiouyäö"), "fi", None, None)]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not got[100].kept and not got[100].base_failed
+    assert got[101].kept and got[101].word_distance is None
+
+
 def test_short_keyword_lists_are_dropped_and_short_prose_kept(spark):
     prose = [t for t in texts()[:40] if len(t.split()) >= 60]
     short = " ".join(prose[0].split()[:50])
