@@ -16,8 +16,6 @@ Scale notes:
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from revlens.functions.text import words
-from revlens.session import job_path, ship_package
+from revlens.session import fresh_path, ship_package
 from revlens.sources.tables import write_parquet
 
 
@@ -89,7 +87,7 @@ def near_duplicate_pairs(docs: DataFrame, key: str = "review_id", text: str = "r
     spark = docs.sparkSession
     ship_package(spark)
     if work_dir is None:
-        work_dir = job_path(spark, "near_duplicates", uuid.uuid4().hex[:12])
+        work_dir = fresh_path(spark, "near_duplicates")
     # Filter on the word count, not on the shingle array: a predicate on the
     # array would be pushed below its projection and re-run the word regex
     # inside the per-position lambda.

@@ -27,8 +27,9 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from revlens.session import job_path, ship_package
+from revlens.session import fresh_path, ship_package
 from revlens.sources.tables import path_exists
 
 
@@ -105,7 +106,7 @@ def _gradient_pass(weights_bc, dim: int, k: int):
     return run
 
 
-def _score_pass(weights_bc, key: str, names: list[str]):
+def _score_pass(weights_bc, names: list[str]):
     """mapInArrow function: raw scores of each row under every track's weights."""
 
     def run(batches):
@@ -115,8 +116,8 @@ def _score_pass(weights_bc, key: str, names: list[str]):
                 continue
             rows, idx, val = _flatten(batch)
             scores = _scores(rows, idx, val, weights, batch.num_rows)
-            cols = [batch.column(2)] + [pa.array(scores[:, j]) for j in range(len(names))]
-            yield pa.RecordBatch.from_arrays(cols, names=[key] + names)
+            cols = batch.columns[2:] + [pa.array(scores[:, j]) for j in range(len(names))]
+            yield pa.RecordBatch.from_arrays(cols, names=batch.schema.names[2:] + names)
 
     return run
 
@@ -300,8 +301,7 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     sc = spark.sparkContext
     ship_package(spark)
     if work_dir is None:
-        import uuid
-        work_dir = job_path(spark, "gd", uuid.uuid4().hex[:12])
+        work_dir = fresh_path(spark, "gd")
     names = [t.name for t in tracks]
     data, counts, parts, largest = _prepare(features, tracks, work_dir, key)
     k = len(tracks)
@@ -383,8 +383,9 @@ def model_weights(model: DataFrame, dim: int | None = None) -> np.ndarray:
 
 
 def score_features(features: DataFrame, weights: np.ndarray, key: str = "review_id",
-                   names: list[str] | None = None, broadcast_limit: int | None = None) -> DataFrame:
-    """``(key, score...)``: raw dot products of each feature row with the weights.
+                   names: list[str] | None = None, broadcast_limit: int | None = None,
+                   keep: list[str] | None = None) -> DataFrame:
+    """``(key, *keep, score...)``: raw dot products of each feature row with the weights.
 
     ``weights`` is ``[dim]`` or ``[dim, k]`` (one score column per track).
     Weights within ``broadcast_limit`` are broadcast and the scan stays
@@ -399,12 +400,12 @@ def score_features(features: DataFrame, weights: np.ndarray, key: str = "review_
     if not fits_broadcast(weights.shape[0], weights.shape[1], broadcast_limit):
         entries = _explode(features.select(key, F.col("idx").cast("array<int>").alias("idx"),
                                            F.col("val").cast("array<double>").alias("val")), key)
-        return _join_scores(entries, weights, key, names)
-    key_type = dict(features.dtypes)[key]
+        scores = _join_scores(entries, weights, key, names)
+        return features.select(key, *keep).join(scores, key) if keep else scores
     bc = spark.sparkContext.broadcast(weights)
-    rows = features.select(F.col("idx").cast("array<int>"), F.col("val").cast("array<double>"), key)
-    schema = f"{key} {key_type}, " + ", ".join(f"{n} double" for n in names)
-    return rows.mapInArrow(_score_pass(bc, key, names), schema)
+    rows = features.select(F.col("idx").cast("array<int>"), F.col("val").cast("array<double>"), key, *(keep or []))
+    schema = StructType([*rows.schema.fields[2:], *[StructField(n, DoubleType()) for n in names]])
+    return rows.mapInArrow(_score_pass(bc, names), schema)
 
 
 def predict_stars(score: Column | str, low: float = 1.0, high: float = 5.0) -> Column:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import strip_symbols
 from revlens.operators.current import current_reviews
-from revlens.session import input_path
+from revlens.session import fresh_path, input_path
 from revlens.sources import rated_lines as lines_src
 from revlens.sources import review_csv as csv_src
-from revlens.sources.tables import read_table, replace_folder, write_parquet
+from revlens.sources.tables import publish, read_table, write_parquet
 
 CLEAN_SCHEMA = "Product_Review string, Ratings int"
 
@@ -34,7 +34,7 @@ def read_rated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_rated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed rated lines with their reason, written to their own table."""
     bad = lines_src.quarantine_rated_lines(read_table(spark, base_dir, "rated_lines"))
-    return write_parquet(bad, input_path(spark, base_dir, "quarantine", "rated_lines"), mode="overwrite")
+    return spark.read.parquet(publish(bad, input_path(spark, base_dir, "quarantine", "rated_lines")))
 
 
 # ---------------------------------------------------------------- CSV files
@@ -69,11 +69,11 @@ def cleaned_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
                        (F.col("ratings") - 1).cast("int").alias("ratings"))
 
 
-def export_clean_csv(cleaned: DataFrame, path: str) -> None:
-    """Write ``Product_Review,Ratings`` as a CSV folder, replacing an earlier export."""
+def export_clean_csv(cleaned: DataFrame, path: str) -> str:
+    """Publish ``Product_Review,Ratings`` as a CSV folder; returns the folder of this version."""
     body = cleaned.select(F.col("product_review").alias("Product_Review"),
                           F.col("ratings").alias("Ratings"))
-    replace_folder(body, path, lambda df, p: csv_src.write_review_csv(df, p))
+    return publish(body, path, csv_src.write_review_csv)
 
 
 def preprocess_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,8 +91,7 @@ def review_csv_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cleaned = cleaned_reviews(spark, base_dir)
     path = input_path(spark, base_dir, "exports", "roundtrip_check")
-    export_clean_csv(cleaned, path)
-    back = csv_src.read_written_csv(spark, path, CLEAN_SCHEMA)
+    back = csv_src.read_written_csv(spark, export_clean_csv(cleaned, path), CLEAN_SCHEMA)
     written = cleaned.groupBy(F.col("product_review").alias("t"), F.col("ratings").alias("r")) \
         .agg(F.count(F.lit(1)).alias("nw"))
     read = back.groupBy(F.col("Product_Review").alias("t"), F.col("Ratings").alias("r")) \
@@ -109,46 +108,41 @@ def review_csv_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.coalesce("n_mismatch", F.lit(0)).alias("n_mismatch"))
 
 
-def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(column_name, raw)``: every header cell of every record, unquoted."""
-    recs = csv_src.split_records(_files(spark, base_dir))
-    cells = recs.select(F.posexplode("header").alias("_i", "column_name"), "fields")
-    return cells.select("column_name", csv_src.unquote(F.get("fields", F.col("_i"))).alias("raw"))
-
-
 def csv_missing_marker_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each column holds the empty field or each missing marker."""
-    cells = _cells(spark, base_dir)
+    cells = csv_src.read_cells(_files(spark, base_dir))
     return (cells.where(csv_src.is_missing(F.col("raw")))
                  .groupBy("column_name", F.col("raw").alias("marker"))
                  .agg(F.count(F.lit(1)).alias("n")))
 
 
-#: Value shapes that decide a column's inferred type.
-INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
-DECIMAL_SHAPE = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
-
 def csv_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
     """One inferred type per column over all files, after markers become null."""
-    cells = _cells(spark, base_dir)
-    value = F.when(~csv_src.is_missing(F.col("raw")), F.col("raw"))
-    present = value.isNotNull()
-    is_ts = value.rlike(TIMESTAMP_SHAPE) & csv_src.parse_utc_timestamp(value).isNotNull()
-    stats = cells.groupBy("column_name").agg(
-        F.count_if(present).alias("n_values"),
-        F.count_if(~present).alias("n_missing"),
-        F.count_if(present & ~value.rlike(INTEGER_SHAPE)).alias("_not_int"),
-        F.count_if(present & ~value.rlike(DECIMAL_SHAPE)).alias("_not_dec"),
-        F.count_if(present & ~is_ts).alias("_not_ts"))
-    kind = (F.when(F.col("n_values") == 0, "string")
-             .when(F.col("_not_int") == 0, "bigint")
-             .when(F.col("_not_dec") == 0, "double")
-             .when(F.col("_not_ts") == 0, "timestamp")
-             .otherwise("string"))
-    return stats.select("column_name", kind.alias("inferred_type"),
-                        F.col("n_values").cast("long"), F.col("n_missing").cast("long"))
+    return csv_src.infer_types(_files(spark, base_dir))
+
+
+def import_csv_with_inferred_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of all exported files with every column they have, published as a typed table."""
+    records = csv_src.read_inferred_csv(_files(spark, base_dir))
+    return spark.read.parquet(publish(records, input_path(spark, base_dir, "imports", "inferred_csv")))
+
+
+def import_rated_lines(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load one file of rated lines into tables under ``target``: ``line_no``, ``text``, ``rating``, ``reason``.
+
+    Well-formed lines go to ``lines`` and malformed ones, with the reason,
+    to ``quarantine``; both become current together. The result holds all.
+    """
+    parsed = lines_src.parse_lines(lines_src.number_lines(spark, path))
+
+    def write(df: DataFrame, folder: str) -> None:
+        staged = write_parquet(df, fresh_path(spark, "numbered-lines"))
+        staged.where("reason is null").drop("reason").write.parquet(f"{folder}/lines")
+        staged.where("reason is not null").select("line_no", "reason").write.parquet(f"{folder}/quarantine")
+
+    folder = publish(parsed.select("line_no", "text", "rating", "reason"), target, write)
+    return spark.read.parquet(f"{folder}/lines").unionByName(
+        spark.read.parquet(f"{folder}/quarantine"), allowMissingColumns=True)
 
 
 # -------------------------------------------------------------- exporting
@@ -165,8 +159,7 @@ def write_review_csv(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("review_text").alias("Product_Review"),
                       F.col("rating").alias("Ratings"))
     path = input_path(spark, base_dir, "exports", "current_reviews_csv")
-    replace_folder(body, path, lambda df, p: csv_src.write_review_csv(df, p))
-    back = csv_src.read_written_csv(spark, path, "Review_Id long, Product_Review string, Ratings int")
+    back = csv_src.read_written_csv(spark, publish(body, path, csv_src.write_review_csv), "Review_Id long, Product_Review string, Ratings int")
     return back.select(F.col("Review_Id").alias("review_id"),
                        F.col("Product_Review").alias("product_review"),
                        F.col("Ratings").alias("ratings"))

@@ -15,7 +15,7 @@ gradient steps at learning rate 0.01 from zero.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,14 +31,15 @@ from revlens.operators.regression import (Track, gradient_descent, model_frame,
                                           score_features)
 from revlens.operators.sampling import assign_folds, split_train_test as seeded_split
 from revlens.session import fresh_path, input_path, job_path
-from revlens.sources.tables import path_exists, read_table, write_parquet
+from revlens.sources.tables import (current_version, make_current, new_version, path_exists, publish, read_table,
+                                    write_parquet)
 
 LEARNING_RATE = 0.01
 EPOCHS = 1000
 TEST_SIZE = 0.2
 SEED = 42
 #: Changes with the layout of the tables kept for later jobs, so that old ones are not read.
-TABLE_FORMAT = "2"
+TABLE_FORMAT = "3"
 
 
 # ------------------------------------------------------------------ corpus
@@ -90,30 +91,32 @@ def build_corpus(spark: SparkSession, docs: DataFrame, root: str, key: str = "re
     Each stage is written under ``root`` and read back, so the reports and
     the training loop start from files, not from a long lineage.
     """
-    if path_exists(spark, f"{root}/_COMPLETE"):
-        return _read_corpus(spark, root, key)
+    done = current_version(spark, root)
+    if done:
+        return _read_corpus(spark, done, key)
+    root = new_version(root)  # two applications may build the same corpus at once
     docs = docs.select(key, text, label)
     n = docs.count()
     if split:
         docs = seeded_split(docs, key=key, test_size=TEST_SIZE, seed=SEED, n=n)
-    docs = write_parquet(docs, f"{root}/docs", mode="overwrite")
-    counts = write_parquet(count_terms(docs, key=key, text=text), f"{root}/counts", mode="overwrite")
+    docs = write_parquet(docs, f"{root}/docs")
+    counts = write_parquet(count_terms(docs, key=key, text=text), f"{root}/counts")
     if vocab_rows == "train":
         train = docs.where(F.col("split") == "train")
         n_fit = train.count()
         fit_counts = counts.join(train.select(key), key, "left_semi")
     else:
         n_fit, fit_counts = n, counts
-    vocab = write_parquet(fit_vocab(fit_counts, n_fit), f"{root}/vocab", mode="overwrite")
+    vocab = write_parquet(fit_vocab(fit_counts, n_fit), f"{root}/vocab")
     size = vocab.count()
     if size == 0:
         raise ValueError("empty vocabulary: no document has a term of two or more characters")
-    weights = write_parquet(weigh(counts, vocab, key), f"{root}/weights", mode="overwrite")
+    weights = write_parquet(weigh(counts, vocab, key), f"{root}/weights")
     extra = ["split"] if split else []
     features = assemble(docs, weights, size + 1, key=key, label=label, extra=extra)
-    write_parquet(features, f"{root}/features", mode="overwrite")
-    spark.createDataFrame([(n, size + 1)], "n long, dim int").write.mode("overwrite").parquet(f"{root}/meta")
-    spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{root}/_COMPLETE")
+    write_parquet(features, f"{root}/features")
+    spark.createDataFrame([(n, size + 1)], "n long, dim int").write.parquet(f"{root}/meta")
+    make_current(spark, root)
     return _read_corpus(spark, root, key)
 
 
@@ -140,17 +143,17 @@ def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str, epochs: int = EPOC
     spark = corpus.features.sparkSession
     root = f"{corpus.root}/models/{tag}"
     names = [t.name for t in tracks]
-    if path_exists(spark, f"{root}/_SUCCESS"):
-        table = spark.read.parquet(root).toArrow()
+    done = current_version(spark, root)
+    if done:
+        table = spark.read.parquet(done).toArrow()
         order = np.argsort(table.column("feature_index").to_numpy())
         return np.column_stack([table.column(n).to_numpy()[order] for n in names])
-    weights = gradient_descent(corpus.features, corpus.dim, tracks, epochs=epochs,
-                               work_dir=f"{root}.work")
+    weights = gradient_descent(corpus.features, corpus.dim, tracks, epochs=epochs)
     import pandas as pd
     frame = pd.DataFrame({"feature_index": np.arange(corpus.dim, dtype=np.int32)})
     for j, name in enumerate(names):
         frame[name] = weights[:, j]
-    spark.createDataFrame(frame).coalesce(1).write.mode("overwrite").parquet(root)
+    publish(spark.createDataFrame(frame).coalesce(1), root)
     return weights
 
 
@@ -191,10 +194,9 @@ def train_model(corpus: Corpus, rates: tuple[float, ...] = (LEARNING_RATE,)) ->
 
 
 def scored(corpus: Corpus, weights: np.ndarray, extra: list[str] | None = None) -> DataFrame:
-    """Features joined with their raw scores (one score column per model)."""
+    """Raw scores of every document (one score column per model), with its label."""
     names = ["score"] if weights.ndim == 1 else [f"score{j}" for j in range(weights.shape[1])]
-    scores = score_features(corpus.features, weights, names=names)
-    return corpus.features.select("review_id", "label", *(extra or [])).join(scores, "review_id")
+    return score_features(corpus.features, weights, names=names, keep=["label", *(extra or [])])
 
 
 # ----------------------------------------------------------------- queries
@@ -325,9 +327,9 @@ def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = review_corpus(spark, base_dir)
     weights = train_model(corpus)[:, 0]
     report = evaluate_by(scored(corpus, weights, ["split"]), "split")
-    out = f"{corpus.root}/reports/rating_regression"
-    model_frame(spark, weights[:, None]).write.mode("overwrite").parquet(f"{corpus.root}/reports/model")
-    return write_parquet(report.select("split", "n", "rss", "accuracy"), out, mode="overwrite")
+    publish(model_frame(spark, weights[:, None]), f"{corpus.root}/reports/model")
+    return spark.read.parquet(publish(report.select("split", "n", "rss", "accuracy"),
+                                      f"{corpus.root}/reports/rating_regression"))
 
 
 def learning_rate_sweep(spark: SparkSession, base_dir: str,
@@ -355,10 +357,8 @@ def cross_validated_regression(spark: SparkSession, base_dir: str, folds: int =
     corpus = review_corpus(spark, base_dir)
     tag = f"cv{folds}-{SEED}"
     fold_root = f"{corpus.root}/folds-{tag}"
-    if not path_exists(spark, f"{fold_root}/_SUCCESS"):
-        assign_folds(corpus.docs.select("review_id"), folds=folds, seed=SEED) \
-            .write.mode("overwrite").parquet(fold_root)
-    fold_of = spark.read.parquet(fold_root)
+    fold_of = spark.read.parquet(current_version(spark, fold_root) or publish(
+        assign_folds(corpus.docs.select("review_id"), folds=folds, seed=SEED), fold_root))
     with_fold = Corpus(**{**corpus.__dict__,
                           "features": corpus.features.join(fold_of, "review_id")})
     tracks = [Track(f"fold{f}", LEARNING_RATE, F.col("fold") != f) for f in range(folds)]
@@ -445,8 +445,7 @@ def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
                                        [Track("past", LEARNING_RATE)], epochs=EPOCHS,
                                        work_dir=fresh_path(spark, "backtest", "work"))[:, 0]
             test = features.where(F.col("quarter") == F.lit(start))
-            scores = test.select("review_id", "label", "quarter").join(score_features(test, weights), "review_id")
-            row = evaluate_by(scores, "quarter").select(
+            row = evaluate_by(score_features(test, weights, keep=["label", "quarter"]), "quarter").select(
                 "quarter", F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"), "rss", "accuracy")
             row = write_parquet(row, fresh_path(spark, "backtest", "report"))
             report = row if report is None else report.unionByName(row)
@@ -459,16 +458,17 @@ def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write feature rows partitioned by split, with the vocabulary beside them.
 
-    The folder is replaced atomically; the rows are returned as read back.
+    Rows and vocabulary become current together; the rows are returned as read back.
     """
-    from revlens.sources.tables import replace_folder
     corpus = review_corpus(spark, base_dir)
     path = input_path(spark, base_dir, "exports", "features")
     rows = corpus.features.select("review_id", "split", "idx", "val", "label")
-    replace_folder(rows, f"{path}/rows",
-                   lambda df, p: df.write.partitionBy("split").parquet(p))
-    replace_folder(corpus.vocab, f"{path}/vocabulary", lambda df, p: df.write.parquet(p))
-    back = spark.read.parquet(f"{path}/rows")
+
+    def write(df: DataFrame, folder: str) -> None:
+        df.write.partitionBy("split").parquet(f"{folder}/rows")
+        corpus.vocab.write.parquet(f"{folder}/vocabulary")
+
+    back = spark.read.parquet(f"{publish(rows, path, write)}/rows")
     return back.select("review_id", "split", "idx", "val", "label")
 
 
@@ -502,14 +502,14 @@ def rated_lines_corpus(spark: SparkSession, base_dir: str) -> Corpus:
     from revlens.sources.rated_lines import parse_lines
     tag = input_fingerprint(spark, base_dir, ["rated_lines"], "lines", TEST_SIZE, SEED)
     root = job_path(spark, "corpus", tag)
-    if not path_exists(spark, f"{root}/_COMPLETE"):
-        parsed = write_parquet(parse_lines(read_table(spark, base_dir, "rated_lines")),
-                               f"{root}/parsed", mode="overwrite")
-        parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason") \
-            .write.mode("overwrite").parquet(f"{root}/quarantine")
-        good = parsed.where(F.col("reason").isNull()).select("line_id", "text", "rating")
-        return build_corpus(spark, good, root, key="line_id", text="text", label="rating")
-    return _read_corpus(spark, root, "line_id")
+    done = current_version(spark, root)
+    if done:
+        return _read_corpus(spark, done, "line_id")
+    parsed = write_parquet(parse_lines(read_table(spark, base_dir, "rated_lines")), fresh_path(spark, "parsed-lines"))
+    publish(parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason"),
+            f"{root}/quarantine")
+    good = parsed.where(F.col("reason").isNull()).select("line_id", "text", "rating")
+    return build_corpus(spark, good, root, key="line_id", text="text", label="rating")
 
 
 def rated_lines_regression(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -520,5 +520,44 @@ def rated_lines_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = fit_tracks(lines, [Track("train", LEARNING_RATE, F.col("split") == "train")],
                          f"train-{LEARNING_RATE}-{EPOCHS}")[:, 0]
     report = evaluate_by(scored(lines, weights, ["split"]), "split").select("split", "n", "rss", "accuracy")
-    model_frame(spark, weights[:, None]).write.mode("overwrite").parquet(f"{corpus.root}/reports/model")
-    return write_parquet(report, f"{corpus.root}/reports/rated_lines_regression", mode="overwrite")
+    publish(model_frame(spark, weights[:, None]), f"{corpus.root}/reports/model")
+    return spark.read.parquet(publish(report, f"{corpus.root}/reports/rated_lines_regression"))
+
+
+# ------------------------------------------------------------- all feeds
+
+def feed_corpora(spark: SparkSession, base_dir: str) -> dict[str, Corpus]:
+    """A corpus for each feed of rated text, all keyed by ``review_id``."""
+    from revlens.plans.files import drop_missing_reviews
+
+    def rekeyed(df: DataFrame) -> DataFrame:
+        return df.withColumnRenamed("line_id", "review_id")
+
+    lines = rated_lines_corpus(spark, base_dir)
+    lines = replace(lines, docs=rekeyed(lines.docs), counts=rekeyed(lines.counts), features=rekeyed(lines.features))
+    tag = input_fingerprint(spark, base_dir, ["review_csv_files"], "csv")
+    records = drop_missing_reviews(spark, base_dir).select(
+        F.concat_ws(":", "file_id", "record_no").alias("review_id"), "product_review", "ratings")
+    csv = build_corpus(spark, records, job_path(spark, "corpus", tag), text="product_review", label="ratings",
+                       split=False)
+    return {"reviews": review_corpus(spark, base_dir), "lines": lines, "csv": csv}
+
+
+def cross_source_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error on every feed of the model fitted on each feed, to tell whether one model can serve all.
+
+    Vocabulary and weights come from all rows of the training feed; terms
+    that it lacks are dropped before the other feeds' rows are normalized.
+    """
+    corpora = feed_corpora(spark, base_dir)
+    report = None
+    for trained, model in corpora.items():
+        weights = fit_tracks(model, [Track("all", LEARNING_RATE)], f"all-{LEARNING_RATE}-{EPOCHS}")[:, 0]
+        for tested, corpus in corpora.items():
+            features = corpus.features if tested == trained else assemble(
+                corpus.features, weigh(corpus.counts, model.vocab), model.dim, label="label")
+            rows = score_features(features, weights, keep=["label"]).withColumn("test_source", F.lit(tested))
+            part = evaluate_by(rows, "test_source").select(
+                F.lit(trained).alias("train_source"), "test_source", "n", "rss", "accuracy")
+            report = part if report is None else report.unionByName(part)
+    return spark.read.parquet(publish(report, input_path(spark, base_dir, "reports", "cross_source_evaluation")))

@@ -22,7 +22,7 @@ from revlens.operators.current import current_reviews as latest, labelled_review
 from revlens.operators.duplicates import near_duplicate_pairs
 from revlens.operators.features import term_counts
 from revlens.session import fresh_path, input_path
-from revlens.sources.tables import read_table, write_parquet
+from revlens.sources.tables import publish, read_table, write_parquet
 
 
 def _feed(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -81,11 +81,10 @@ def validate_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     flagged = checked.select("review_id", "product_id", "review_text", "rating",
                              problems.alias("problems"))
     root = input_path(spark, base_dir, "validation")
-    flagged = write_parquet(flagged, f"{root}/flagged", mode="overwrite")
-    write_parquet(flagged.where(F.size("problems") == 0).drop("problems"), f"{root}/passed",
-                  mode="overwrite")
+    flagged = write_parquet(flagged, fresh_path(spark, "flagged-reviews"))
+    publish(flagged.where(F.size("problems") == 0).drop("problems"), f"{root}/passed")
     quarantine = flagged.select("review_id", "product_id", F.explode("problems").alias("problem"))
-    return write_parquet(quarantine, f"{root}/quarantine", mode="overwrite")
+    return spark.read.parquet(publish(quarantine, f"{root}/quarantine"))
 
 
 def strip_symbols(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ from revlens.functions.text import code_points
 from revlens.operators import batching, inference, tokens
 from revlens.operators.sampling import split_train_test as seeded_split
 from revlens.plans.files import drop_missing_reviews
-from revlens.plans.rating import SEED, TEST_SIZE, input_fingerprint, labelled, reviews
+from revlens.plans.rating import SEED, TEST_SIZE, input_fingerprint, review_corpus, reviews
 from revlens.session import fresh_path, input_path, job_path
-from revlens.sources.tables import path_exists, read_table, write_parquet
+from revlens.sources.tables import current_version, publish, read_table, write_parquet
 
 BATCH_SIZE = 32
 EPOCHS = 10
@@ -83,12 +83,10 @@ def review_length_outliers(spark: SparkSession, base_dir: str, factor: float = 5
 
 def token_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Occurrences and containing reviews of every token id."""
-    enc = _encoded_reviews(spark, base_dir)
-    occ = enc.select(F.explode("input_ids").alias("token_id")).groupBy("token_id") \
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    docs = enc.select(F.explode(F.array_distinct("input_ids")).alias("token_id")).groupBy("token_id") \
-        .agg(F.count(F.lit(1)).alias("reviews"))
-    return occ.join(docs, "token_id").select(F.col("token_id").cast("int"), "occurrences", "reviews")
+    per_review = (_encoded_reviews(spark, base_dir).select("review_id", F.explode("input_ids").alias("token_id"))
+                  .groupBy("review_id", "token_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_review.groupBy("token_id").agg(F.sum("n").cast("long").alias("occurrences"),
+                                              F.count(F.lit(1)).alias("reviews"))
 
 
 def token_vocabulary_usage(spark: SparkSession, base_dir: str,
@@ -118,14 +116,14 @@ def _examples(spark: SparkSession, base_dir: str, tokenizer_path: str | None = N
     tag = input_fingerprint(spark, base_dir, ["product_reviews"], "examples", TEST_SIZE, SEED,
                        tokenizer_path or tokens.default_tokenizer_path())
     path = job_path(spark, "examples", tag)
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    docs = labelled(spark, base_dir)
-    split = seeded_split(docs, key="review_id", test_size=TEST_SIZE, seed=SEED)
+    done = current_version(spark, path)
+    if done:
+        return spark.read.parquet(done)
+    split = review_corpus(spark, base_dir).docs
     enc = tokens.tokenize(split, "review_text", tokenizer_path, keep=["review_id", "split", "rating"])
     ex = batching.build_examples(enc.withColumnRenamed("rating", "label"), ["review_id"])
-    return write_parquet(ex.select("review_id", "split", "pos", "input_ids", "attention_mask", "label"),
-                         path, mode="overwrite")
+    return spark.read.parquet(publish(
+        ex.select("review_id", "split", "pos", "input_ids", "attention_mask", "label"), path))
 
 
 def build_examples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,9 +154,12 @@ def collate_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_batches(spark: SparkSession, base_dir: str, name: str, batches: DataFrame, split: DataFrame) -> DataFrame:
-    root = input_path(spark, base_dir, "batches", name)
-    split.write.mode("overwrite").parquet(f"{root}/split")
-    return write_parquet(batches, f"{root}/batches", partition_by=["split", "epoch"], mode="overwrite") \
+    def write(df: DataFrame, folder: str) -> None:
+        split.write.parquet(f"{folder}/split")
+        df.write.partitionBy("split", "epoch").parquet(f"{folder}/batches")
+
+    folder = publish(batches, input_path(spark, base_dir, "batches", name), write)
+    return spark.read.parquet(f"{folder}/batches") \
         .select("split", F.col("epoch").cast("int"), "batch_id", "input_ids", "attention_mask", "labels")
 
 
@@ -178,7 +179,7 @@ def csv_training_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     split = seeded_split(keyed, key="_key", test_size=TEST_SIZE, seed=SEED).drop("_key")
     enc = tokens.tokenize(split, "product_review", keep=[*keys, "split", "ratings"])
     ex = batching.build_examples(enc.withColumnRenamed("ratings", "label"), keys)
-    ex = write_parquet(ex, input_path(spark, base_dir, "examples", "csv"), mode="overwrite")
+    ex = write_parquet(ex, fresh_path(spark, "csv-examples"))
     assigned = batching.assign_batches(ex, keys, BATCH_SIZE, EPOCHS, SEED)
     batches = batching.collate_batches(assigned, ex, keys)
     return _write_batches(spark, base_dir, "csv", batches, ex.select(*keys, "split"))
@@ -207,3 +208,21 @@ def score_sequence_pairs(spark: SparkSession, base_dir: str, top_k: int = 5) ->
     pairs = enc.select("review_id", F.col("input_ids").alias("src"),
                        F.array(F.col("rating").cast("int")).alias("tgt"))
     return inference.score_sequence_pairs(pairs, _weights(spark, base_dir), top_k=top_k)
+
+
+def score_candidate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each current review, how the sequence model divides its favour among one to five stars.
+
+    Each review is encoded once; the encoder output is published as a table,
+    and all five ratings are decoded from there. Reviews without tokens, or
+    with more than the model has positions, keep their rows with a null share.
+    """
+    enc = write_parquet(_encoded_reviews(spark, base_dir).select("review_id", "input_ids", "n_tokens"),
+                        fresh_path(spark, "review-tokens"))
+    weights = _weights(spark, base_dir)
+    readable = enc.where(F.col("n_tokens").between(1, tokens.MAX_POSITIONS))
+    stored = publish(inference.encode_sequences(readable, weights), input_path(spark, base_dir, "encoded_reviews"))
+    shares = inference.score_candidates(spark.read.parquet(stored), weights, [1, 2, 3, 4, 5]) \
+        .withColumnRenamed("candidate", "rating")
+    rows = enc.select("review_id", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("rating"))
+    return rows.join(shares, ["review_id", "rating"], "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -44,37 +45,58 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-#: Output folders this process wrote with ``replace_folder``.
-_WRITTEN: set[str] = set()
+#: The small file that names the current version of a published result.
+POINTER = "CURRENT"
 
 
-def replace_folder(df: DataFrame, path: str, write) -> None:
-    """Write through ``write(df, staging_path)`` and then swap it into ``path``.
+def new_version(path: str) -> str:
+    """An unused folder for the next version of the result at ``path``."""
+    return f"{path.rstrip('/')}/version-{uuid.uuid4().hex}"
 
-    Readers see either the old folder or the new one, never a half-written
-    one. Only a folder written by ``replace_folder`` (it holds the marker) is
-    replaced. The replaced folder is deleted only when this process wrote
-    it; older output is kept, renamed aside, for its owner to remove.
+
+def make_current(spark: SparkSession, folder: str) -> None:
+    """Let the result that ``folder`` is a version of be read from there.
+
+    The pointer file is written aside and renamed over the old one in one
+    step, so readers find the old version or the new one.
     """
-    spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_REVLENS_OUTPUT")
-    if fs.exists(target) and not fs.exists(marker):
-        raise FileExistsError(f"{path} exists and was not written by revlens; not replacing it")
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:10]}"
-    write(df, staging)
-    _, staged = _fs(spark, staging)
-    fs.create(jvm.org.apache.hadoop.fs.Path(staging + "/_REVLENS_OUTPUT")).close()
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.__retired-{uuid.uuid4().hex[:10]}")
-        fs.rename(target, retired)
-        fs.rename(staged, target)
-        if path in _WRITTEN:
-            fs.delete(retired, True)
+    path, version = folder.rsplit("/", 1)
+    fs, aside = file_system(spark, f"{path}/.{POINTER}-{uuid.uuid4().hex}")
+    out = fs.create(aside)
+    out.write(version.encode())
+    out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(aside, jvm.org.apache.hadoop.fs.Path(f"{path}/{POINTER}"), options)
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the result published at ``path``, or None."""
+    fs, pointer = file_system(spark, f"{path.rstrip('/')}/{POINTER}")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        return f"{path.rstrip('/')}/{spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, 'UTF-8')}"
+    finally:
+        stream.close()
+
+
+def publish(df: DataFrame, path: str, write: Callable[[DataFrame, str], None] | None = None) -> str:
+    """Write ``df`` as a new version of the result at ``path``; returns the version's folder.
+
+    Earlier versions stay where they are, so results that were read from
+    them remain readable; their owner removes them when nobody needs them.
+    Without ``write`` the version is a Parquet table.
+    """
+    folder = new_version(path)
+    if write is None:
+        df.write.parquet(folder)
     else:
-        parent = target.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        fs.rename(staged, target)
-    _WRITTEN.add(path)
+        write(df, folder)
+    make_current(df.sparkSession, folder)
+    return folder

@@ -31,7 +31,9 @@ from revlens.operators.current import REVIEW_COLUMNS, latest_version
 from revlens.operators.features import assemble_features, term_counts, tfidf_weights
 from revlens.operators.regression import predict_stars, score_features
 from revlens.session import job_path, ship_package
-from revlens.sources.tables import path_exists, table_path
+from revlens.sources.review_csv import REVIEW_COLUMNS as CSV_COLUMNS
+from revlens.sources.review_csv import read_review_csv
+from revlens.sources.tables import file_system, path_exists, table_path
 
 REVIEW_SCHEMA = ("review_id bigint, product_id bigint, reviewer_id bigint, review_text string, "
                  "rating int, reviewed_at timestamp, loaded_at timestamp, version int, lang string, "
@@ -42,16 +44,20 @@ def _stream_root(spark: SparkSession, name: str, source: str) -> str:
     """Folder of one streaming job's table and checkpoint for one source.
 
     A stream resumes only from its own source's progress: each source path
-    gets its own folder, so two sources never share a checkpoint or table.
+    gets its own folder, so two sources never share a checkpoint or table. A
+    source of one file that was replaced is another source: its size and
+    time count too.
     """
+    fs, path = file_system(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        source = f"{source}:{status.getLen()}:{status.getModificationTime()}"
     return job_path(spark, "streams", name, hashlib.sha1(source.encode()).hexdigest()[:16])
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file source watches folders or globs; a single file becomes a one-file glob."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = file_system(spark, path)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -156,7 +162,8 @@ STATE_SCHEMA = "version int, product_id long, rating int"
 def _review_deltas(key, frames, state):
     """Per review: retract the stored version's contribution and add the newer one."""
     frame = pd.concat(list(frames), ignore_index=True)
-    best = frame.loc[frame["version"].idxmax()]
+    latest = frame["version"].idxmax()
+    best = {name: frame.at[latest, name] for name in frame}  # a row would turn large ids into floats
     old = state.get if state.exists else None
     if old is not None and int(best["version"]) <= int(old[0]):
         return
@@ -254,3 +261,29 @@ def streaming_score_new_reviews(spark: SparkSession, base_dir: str) -> DataFrame
     run_score_new_reviews(review_stream(spark, table_path(base_dir, "product_reviews")),
                           f"{root}/table", f"{root}/checkpoint", corpus.vocab, weights)
     return read_scores(spark, f"{root}/table")
+
+
+# ------------------------------------------------------- folders of CSV files
+
+CSV_SCHEMA = "file_id bigint, record_no int, " + ", ".join(f"{name} {kind}" for name, _, kind in CSV_COLUMNS)
+
+
+def import_review_csv_folder(spark: SparkSession, folder: str, target: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load the review CSV files of ``folder`` that are new since the last call; returns the whole table.
+
+    Files are named ``<file_id>.csv`` and never change. The stream's
+    checkpoint under ``target`` is the ledger of loaded files, and every batch of
+    files writes a folder of its own: after a stop the same batch is written
+    again in its place, so no file is lost or loaded twice. Files count as
+    new however old their time stamps are.
+    """
+    reader = spark.readStream.option("pathGlobFilter", "*.csv").option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(folder, wholetext=True).select(
+        F.regexp_extract("_metadata.file_name", r"^([0-9]+)\.csv$", 1).cast("long").alias("file_id"),
+        F.col("value").alias("content"))
+    _run(files, target, f"{target}/checkpoint",
+         lambda batch, batch_id: _write_batch(read_review_csv(batch), target, batch_id))
+    return _changes(spark, target, CSV_SCHEMA)

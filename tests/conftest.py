@@ -21,7 +21,7 @@ def spark():
     from pyspark.sql import SparkSession
     builder = (SparkSession.builder.master("local[*]").appName("revlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -5,6 +5,7 @@ elsewhere; weights, 1000 plain gradient steps and all reports are computed
 here from their definitions.
 """
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators.features import term_counts
-from revlens.plans import rating, sequences
+from revlens.plans import files, rating, sequences
 
 
 def design(counts: pd.DataFrame, ids: list[int], fitted_on: list[int]) -> tuple[np.ndarray, pd.Series]:
@@ -146,3 +147,91 @@ def test_length_outliers(spark, smoke_dir, expected):
     assert len(want) and got.index.tolist() == want.index.sort_values().tolist()
     np.testing.assert_allclose(got.median_chars, medians.n_chars[got.index])
     np.testing.assert_allclose(got.median_tokens, medians.n_tokens[got.index])
+
+
+def report(y: np.ndarray, scores: np.ndarray) -> tuple:
+    return len(y), pytest.approx(((y - scores) ** 2).sum()), pytest.approx((stars(scores) == y).mean())
+
+
+def test_vocabulary_of_training_reviews_only(spark, smoke_dir, expected):
+    split = rating.split_train_test(spark, smoke_dir).toPandas().set_index("review_id").split
+    ids = expected.labelled.review_id.tolist()
+    x, df = design(expected.counts, ids, [i for i in ids if split[i] == "train"])
+    got = rating.tfidf_fit_on_train(spark, smoke_dir).toPandas()
+    assert len(got) == (x[:, 1:] > 0).sum() and set(got.term) == set(df.index)
+    place = {r: k for k, r in enumerate(ids)}
+    np.testing.assert_allclose(got.weight, x[got.review_id.map(place), got.term_index + 1])
+
+
+def test_exported_features_and_vocabulary(spark, smoke_dir, expected):
+    place = {r: k for k, r in enumerate(expected.labelled.review_id)}
+    rows = rating.export_features(spark, smoke_dir).collect()
+    split = {r.review_id: r.split for r in rating.split_train_test(spark, smoke_dir).collect()}
+    assert {r.review_id: r.split for r in rows} == split
+    for r in rows:
+        want = expected.x[place[r.review_id]]
+        assert r.idx == np.flatnonzero(want).tolist() and r.label == expected.labelled.rating[place[r.review_id]]
+        np.testing.assert_allclose(r.val, want[r.idx])
+
+
+def test_learning_rates_and_folds(spark, smoke_dir, expected):
+    y, ids = expected.labelled.rating.to_numpy(float), expected.labelled.review_id
+    split = rating.split_train_test(spark, smoke_dir).toPandas().set_index("review_id").split
+    train = (split[ids] == "train").to_numpy()
+    got = {(r.learning_rate, r.split): r for r in rating.learning_rate_sweep(spark, smoke_dir).collect()}
+    assert len(got) == 10
+    for rate in (0.05, 0.4):
+        w = np.zeros(expected.x.shape[1])
+        for _ in range(1000):
+            w += 2 * rate / train.sum() * expected.x[train].T @ (y - expected.x @ w)[train]
+        for name, rows in (("train", train), ("test", ~train)):
+            r = got[rate, name]
+            assert (r.n, r.rss, r.accuracy) == report(y[rows], expected.x[rows] @ w)
+
+    order = sorted(ids, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    fold = ids.map({r: k % 5 for k, r in enumerate(order)}).to_numpy()
+    folds = {r.fold: r for r in rating.cross_validated_regression(spark, smoke_dir).collect()}
+    for k in range(5):
+        w = fit(expected.x[fold != k], y[fold != k])
+        assert (folds[k].n, folds[k].rss, folds[k].accuracy) == report(y[fold == k], expected.x[fold == k] @ w)
+
+
+def test_drift_by_month(spark, smoke_dir, expected):
+    y, scores = expected.labelled.rating.to_numpy(float), expected.x @ expected.w
+    rows = pd.DataFrame({"month": expected.labelled.reviewed_at.dt.strftime("%Y-%m"), "y": y, "p": stars(scores),
+                         "e": (y - scores) ** 2, "hit": stars(scores) == y})
+    want = rows.groupby("month").agg(n=("y", "size"), avg_rating=("y", "mean"), avg_prediction=("p", "mean"),
+                                     mse=("e", "mean"), accuracy=("hit", "mean"))
+    got = rating.rating_drift_by_month(spark, smoke_dir).toPandas()
+    got = got.set_index(pd.to_datetime(got.month).dt.strftime("%Y-%m")).loc[want.index]
+    for name in want:
+        np.testing.assert_allclose(got[name].astype(float), want[name])
+
+
+def test_every_feed_is_tested_with_the_model_of_every_feed(spark, smoke_dir, expected):
+    lines = files.read_rated_lines(spark, smoke_dir).toPandas()
+    csv = files.drop_missing_reviews(spark, smoke_dir).toPandas()
+    feeds = {"reviews": (expected.labelled.review_text, expected.labelled.rating), "lines": (lines.text, lines.rating),
+             "csv": (csv.product_review, csv.ratings)}
+    rows, ids, labels, first = [], {}, {}, 0
+    for name, (texts, ratings) in feeds.items():
+        ids[name], labels[name] = list(range(first, first + len(texts))), ratings.to_numpy(float)
+        rows += zip(ids[name], texts)
+        first += len(texts)
+    counts = term_counts(spark.createDataFrame(rows, "review_id long, review_text string")).toPandas()
+    got = {(r.train_source, r.test_source): r for r in rating.cross_source_evaluation(spark, smoke_dir).collect()}
+    assert len(got) == 9
+    for trained in feeds:
+        w = fit(design(counts, ids[trained], ids[trained])[0], labels[trained])
+        for tested in feeds:
+            r = got[trained, tested]
+            scores = design(counts, ids[tested], ids[trained])[0] @ w
+            assert (r.n, r.rss, r.accuracy) == report(labels[tested], scores)
+    lined = {r.split: r for r in rating.rated_lines_regression(spark, smoke_dir).collect()}
+    order = sorted(zip(lines.line_id, range(len(lines))), key=lambda x: (hashlib.md5(f"42:{x[0]}".encode()).hexdigest(), x[0]))
+    test = np.zeros(len(lines), bool)
+    test[[k for _, k in order[:int(np.ceil(0.2 * len(lines)))]]] = True
+    x = design(counts, ids["lines"], ids["lines"])[0]
+    w = fit(x[~test], labels["lines"][~test])
+    for name, own in (("train", ~test), ("test", test)):
+        assert (lined[name].n, lined[name].rss, lined[name].accuracy) == report(labels["lines"][own], x[own] @ w)

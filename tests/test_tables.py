@@ -1,41 +1,40 @@
-"""Atomic folder replacement keeps output it did not write in this process."""
+"""Published results: a new version never disturbs readers of an earlier one."""
 
 from __future__ import annotations
 
 import os
 
-import pytest
-
+from revlens.plans import files
 from revlens.sources import tables
 
 
-def _write(df, path):
-    df.write.parquet(path)
+def test_earlier_versions_stay_readable(spark, scratch):
+    path = os.path.join(scratch, "out")
+    assert tables.current_version(spark, path) is None
+    first = spark.read.parquet(tables.publish(spark.range(3), path))
+    second = tables.publish(spark.range(5), path)
+    assert tables.current_version(spark, path) == second
+    assert first.count() == 3 and spark.read.parquet(second).count() == 5
 
 
-def test_replace_folder_swaps_and_cleans_only_its_own_output(spark, scratch):
-    target = os.path.join(scratch, "out")
-    tables.replace_folder(spark.range(3), target, _write)
-    tables.replace_folder(spark.range(5), target, _write)
-    assert spark.read.parquet(target).count() == 5
-    assert [n for n in os.listdir(scratch) if "__retired" in n] == []
+def test_failed_write_leaves_the_current_version(spark, scratch):
+    path = os.path.join(scratch, "out")
+    first = tables.publish(spark.range(3), path)
 
+    def fail(df, folder):
+        df.write.parquet(folder)
+        raise OSError("disk full")  # made up for the test
 
-def test_replace_folder_keeps_older_output_aside(spark, scratch, monkeypatch):
-    target = os.path.join(scratch, "out")
-    tables.replace_folder(spark.range(3), target, _write)
-    monkeypatch.setattr(tables, "_WRITTEN", set())  # as if written by an earlier run
-    tables.replace_folder(spark.range(4), target, _write)
-    assert spark.read.parquet(target).count() == 4
-    kept = [n for n in os.listdir(scratch) if "__retired" in n]
-    assert len(kept) == 1
-    assert spark.read.parquet(os.path.join(scratch, kept[0])).count() == 3
+    try:
+        tables.publish(spark.range(9), path, fail)
+    except OSError:
+        pass
+    assert tables.current_version(spark, path) == first
 
 
-def test_replace_folder_refuses_foreign_folders(spark, scratch):
-    target = os.path.join(scratch, "theirs")
-    os.makedirs(target)
-    with pytest.raises(FileExistsError):
-        tables.replace_folder(spark.range(1), target, _write)
-    assert os.path.isdir(target)
-    assert os.listdir(scratch) == ["theirs"]
+def test_a_second_run_leaves_the_result_of_the_first(spark, smoke_dir):
+    for job in (files.quarantine_rated_lines, files.write_review_csv):
+        first = job(spark, smoke_dir)
+        files.read_rated_lines(spark, smoke_dir)
+        again = job(spark, smoke_dir)
+        assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
