@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from revlens.operators.blocked import (BLOCK, BlockedWeights, blocked_gradient, blocked_scores, row_blocks,
+                                       settled)
 from revlens.session import fresh_path, ship_package
 from revlens.sources.tables import path_exists
 
@@ -46,8 +48,8 @@ class Track:
 
 
 #: Largest weight matrix (dim x models x 8 bytes) shipped to every task as a
-#: broadcast. Larger models (very wide vocabularies) are applied with joins
-#: between the exploded feature rows and the weight table instead.
+#: broadcast. Larger models (very wide vocabularies) stay tables, cut into
+#: blocks of features (see ``blocked``), and give the same weights.
 MAX_BROADCAST_BYTES = 256 << 20
 
 
@@ -159,55 +161,6 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
     return data, counts, parts, float(stats["largest"] or 1.0)
 
 
-def _weights_frame(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """``(feature_index, w0, w1, ...)`` as a DataFrame (model-sized)."""
-    import pandas as pd
-    frame = pd.DataFrame({"feature_index": np.arange(weights.shape[0], dtype=np.int32)})
-    for j in range(weights.shape[1]):
-        frame[f"w{j}"] = weights[:, j].astype(np.float64)
-    schema = "feature_index int, " + ", ".join(f"w{j} double" for j in range(weights.shape[1]))
-    return spark.createDataFrame(frame, schema)
-
-
-def _explode(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, feature_index, v)``: one row per non-zero of each sparse row."""
-    pair = F.explode(F.arrays_zip(F.col("idx").alias("i"), F.col("val").alias("v"))).alias("e")
-    return rows.select(key, pair).select(key, F.col("e.i").alias("feature_index"),
-                                         F.col("e.v").alias("v"))
-
-
-def _join_scores(entries: DataFrame, weights: np.ndarray, key: str, names: list[str]) -> DataFrame:
-    """``(key, name...)``: sparse dot products by a join to the weight table.
-
-    The intercept (feature 0, present in every row) is not joined: it would
-    be one key holding every row. Its weight is added as a constant. Hot
-    terms are left to AQE's skew-join splitting.
-    """
-    k = weights.shape[1]
-    weights_df = _weights_frame(entries.sparkSession, weights).where(F.col("feature_index") != 0)
-    terms = (entries.where(F.col("feature_index") != 0)
-                    .join(weights_df, "feature_index")
-                    .groupBy(key).agg(*[F.sum(F.col("v") * F.col(f"w{j}")).alias(f"_s{j}")
-                                        for j in range(k)]))
-    base = entries.where(F.col("feature_index") == 0).select(key, "v")
-    return (base.join(terms, key, "left")
-                .select(key, *[(F.col("v") * F.lit(float(weights[0, j]))
-                                + F.coalesce(F.col(f"_s{j}"), F.lit(0.0))).alias(names[j])
-                               for j in range(k)]))
-
-
-def _join_gradient(entries: DataFrame, rows: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``(feature_index, g0...)``: X^T (y - Xw) per track by joins, for models too wide to broadcast."""
-    k = weights.shape[1]
-    scores = _join_scores(entries, weights, "_key", [f"_score{j}" for j in range(k)])
-    resid = rows.select("_key", "label", *[f"m{j}" for j in range(k)]).join(scores, "_key").select(
-        "_key", *[((F.col("label") - F.col(f"_score{j}")) * F.col(f"m{j}")).alias(f"_r{j}")
-                  for j in range(k)])
-    return (entries.join(resid, "_key")
-                   .groupBy("feature_index")
-                   .agg(*[F.sum(F.col("v") * F.col(f"_r{j}")).alias(f"g{j}") for j in range(k)]))
-
-
 def _save_state(spark: SparkSession, state_dir: str, epoch: int, weights: np.ndarray,
                 names: list[str]) -> None:
     import pandas as pd
@@ -269,23 +222,23 @@ def apply_series(gradient, series: list[np.ndarray], counts: np.ndarray, largest
     terms = np.zeros((max(map(len, series)), len(series)))
     for j, own in enumerate(series):
         terms[:len(own), j] = own
-    first = gradient(None) / rows
+    first = settled(gradient(None) / rows)
 
     def shifted(v):  # (2 A / largest - 1) v
         return (first - gradient(v) / rows) * (2 / largest) - v
 
-    before, now = first, shifted(first)
+    before, now = first, settled(shifted(first))
     weights = terms[0] * before + terms[1] * now
     for term in terms[2:]:
-        before, now = now, 2 * shifted(now) - before
-        weights = weights + term * now
+        before, now = now, settled(2 * shifted(now) - before)
+        weights = settled(weights + term * now)
     return weights
 
 
 def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs: int = 1000,
                      work_dir: str | None = None, state_dir: str | None = None,
                      save_every: int = 50, stop_after: int | None = None,
-                     key: str = "review_id", broadcast_limit: int | None = None) -> np.ndarray:
+                     key: str = "review_id", broadcast_limit: int | None = None) -> np.ndarray | BlockedWeights:
     """Run full-batch gradient descent for every track; returns weights ``[dim, len(tracks)]``.
 
     ``features`` holds ``idx``, ``val`` and ``label`` (see ``assemble_features``).
@@ -293,8 +246,8 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     epochs and a rerun resumes from the last saved epoch; ``stop_after`` ends
     this run early after that many epochs in total (to split a long fit
     over several runs). Weights up to ``broadcast_limit`` bytes are
-    broadcast to the tasks; wider models take the join route, which gives
-    the same iterates. A fit that is neither saved nor stopped early goes
+    broadcast to the tasks; wider models come back as ``BlockedWeights``,
+    tables with the same values, and can't be saved on the way. A fit that is neither saved nor stopped early goes
     straight to the last epoch with ``descent_series``, in far fewer passes.
     """
     spark = features.sparkSession
@@ -308,12 +261,14 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     direct = parts * dim * k <= MAX_DIRECT_GRADIENT_VALUES
     entries = None
     if not fits_broadcast(dim, len(tracks), broadcast_limit):
-        entries = _explode(data, "_key").persist(StorageLevel.MEMORY_AND_DISK)
+        if state_dir is not None:
+            raise ValueError(f"a fit of {dim} features is too wide to be saved on the way")
+        entries = row_blocks(data, "_key").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start, weights = (0, None)
         if state_dir is not None:
             start, weights = _load_state(spark, state_dir, names, dim)
-        if weights is None:
+        if weights is None and entries is None:
             weights = np.zeros((dim, len(tracks)))
         steps = np.array([2.0 * t.learning_rate / c if c else 0.0 for t, c in zip(tracks, counts)])
         schema = "feature_index int, " + ", ".join(f"g{j} double" for j in range(len(tracks)))
@@ -324,21 +279,19 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         # sum gets as many reduce tasks as the gradient's size calls for.
         previous_aqe = spark.conf.get("spark.sql.adaptive.enabled")
         previous_parts = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
         if entries is None:
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
             spark.conf.set("spark.sql.shuffle.partitions",
                            str(max(1, math.ceil(dim * k / GRADIENT_VALUES_PER_TASK))))
 
-        def gradient(at_weights: np.ndarray | None) -> np.ndarray:
-            current = np.zeros((dim, k)) if at_weights is None else at_weights
+        def gradient(at_weights):
             if entries is not None:
-                grads = _join_gradient(entries, data, current).toArrow()
-            else:
-                bc = sc.broadcast(current)
-                partial = data.mapInArrow(_gradient_pass(bc, dim, k), schema)
-                # Small gradients go straight to the driver, one block per task.
-                grads = (partial if direct else partial.groupBy("feature_index").agg(*sums)).toArrow()
-                bc.destroy()
+                return blocked_gradient(entries, data, at_weights, k, math.ceil(dim / BLOCK))
+            bc = sc.broadcast(np.zeros((dim, k)) if at_weights is None else at_weights)
+            partial = data.mapInArrow(_gradient_pass(bc, dim, k), schema)
+            # Small gradients go straight to the driver, one block per task.
+            grads = (partial if direct else partial.groupBy("feature_index").agg(*sums)).toArrow()
+            bc.destroy()
             total = np.zeros((dim, k))
             at = grads.column("feature_index").to_numpy()
             for j in range(k):
@@ -349,8 +302,10 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
             series = [descent_series(t.learning_rate, epochs, largest) for t in tracks]
             if all(own is not None and len(own) < epochs for own in series):
                 return apply_series(gradient, series, np.array(counts), largest)
+        if entries is not None:
+            weights = gradient(None) * 0.0
         for epoch in range(start, last):
-            weights = weights + gradient(weights) * steps[None, :]
+            weights = settled(weights + gradient(weights) * steps[None, :])
             done = epoch + 1
             if state_dir is not None and (done % save_every == 0 or done == last):
                 _save_state(spark, state_dir, done, weights, names)
@@ -364,9 +319,11 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
             entries.unpersist()
 
 
-def model_frame(spark: SparkSession, weights: np.ndarray, column: int = 0) -> DataFrame:
+def model_frame(spark: SparkSession, weights: np.ndarray | BlockedWeights, dim: int, column: int = 0) -> DataFrame:
     """``(feature_index, coef)`` for one track's weights."""
     import pandas as pd
+    if isinstance(weights, BlockedWeights):
+        return weights[:, column].by_feature(dim, ["coef"])
     frame = pd.DataFrame({"feature_index": np.arange(weights.shape[0], dtype=np.int32),
                           "coef": weights[:, column].astype(np.float64)})
     return spark.createDataFrame(frame, "feature_index int, coef double")
@@ -382,25 +339,24 @@ def model_weights(model: DataFrame, dim: int | None = None) -> np.ndarray:
     return out
 
 
-def score_features(features: DataFrame, weights: np.ndarray, key: str = "review_id",
-                   names: list[str] | None = None, broadcast_limit: int | None = None,
+def score_features(features: DataFrame, weights: np.ndarray | BlockedWeights, key: str = "review_id",
+                   names: list[str] | None = None,
                    keep: list[str] | None = None) -> DataFrame:
     """``(key, *keep, score...)``: raw dot products of each feature row with the weights.
 
     ``weights`` is ``[dim]`` or ``[dim, k]`` (one score column per track).
-    Weights within ``broadcast_limit`` are broadcast and the scan stays
-    narrow (no shuffle, no skew); wider models are joined to the exploded
-    feature rows instead.
+    Arrays are broadcast and the scan stays narrow (no shuffle, no skew);
+    blocked weights are joined to the rows block by block.
     """
     spark = features.sparkSession
     ship_package(spark)
-    if weights.ndim == 1:
+    blocked = isinstance(weights, BlockedWeights)
+    if not blocked and weights.ndim == 1:
         weights = weights[:, None]
-    names = names or (["score"] if weights.shape[1] == 1 else [f"score{j}" for j in range(weights.shape[1])])
-    if not fits_broadcast(weights.shape[0], weights.shape[1], broadcast_limit):
-        entries = _explode(features.select(key, F.col("idx").cast("array<int>").alias("idx"),
-                                           F.col("val").cast("array<double>").alias("val")), key)
-        scores = _join_scores(entries, weights, key, names)
+    models = len(weights.columns) if blocked else weights.shape[1]
+    names = names or (["score"] if models == 1 else [f"score{j}" for j in range(models)])
+    if blocked:
+        scores = blocked_scores(row_blocks(features, key), weights, key, names)
         return features.select(key, *keep).join(scores, key) if keep else scores
     bc = spark.sparkContext.broadcast(weights)
     rows = features.select(F.col("idx").cast("array<int>"), F.col("val").cast("array<double>"), key, *(keep or []))

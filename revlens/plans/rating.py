@@ -27,7 +27,8 @@ from revlens.operators.current import current_reviews, labelled_reviews
 from revlens.operators.features import (assemble_features as assemble, fit_vocabulary as fit_vocab,
                                         term_counts as count_terms, tfidf_weights as weigh)
 from revlens.operators.metrics import evaluate_by
-from revlens.operators.regression import (Track, gradient_descent, model_frame, predict_stars,
+from revlens.operators.blocked import BlockedWeights
+from revlens.operators.regression import (Track, fits_broadcast, gradient_descent, model_frame, predict_stars,
                                           score_features)
 from revlens.operators.sampling import assign_folds, split_train_test as seeded_split
 from revlens.session import fresh_path, input_path, job_path
@@ -138,17 +139,25 @@ def review_corpus(spark: SparkSession, base_dir: str, vocab_rows: str | None = N
                         vocab_rows=vocab_rows)
 
 
-def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str, epochs: int = EPOCHS) -> np.ndarray:
-    """Fit (or reuse) the weights of ``tracks`` on ``corpus``; ``[dim, k]``."""
+def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str,
+               epochs: int = EPOCHS) -> np.ndarray | BlockedWeights:
+    """Fit (or reuse) the weights of ``tracks`` on ``corpus``; ``[dim, k]``.
+
+    Models too wide for the driver are tables of blocks, with the same values.
+    """
     spark = corpus.features.sparkSession
     root = f"{corpus.root}/models/{tag}"
     names = [t.name for t in tracks]
     done = current_version(spark, root)
+    if done and not fits_broadcast(corpus.dim, len(tracks)):
+        return BlockedWeights(spark.read.parquet(done), tuple(f"w{j}" for j in range(len(tracks))))
     if done:
         table = spark.read.parquet(done).toArrow()
         order = np.argsort(table.column("feature_index").to_numpy())
         return np.column_stack([table.column(n).to_numpy()[order] for n in names])
     weights = gradient_descent(corpus.features, corpus.dim, tracks, epochs=epochs)
+    if isinstance(weights, BlockedWeights):
+        return BlockedWeights(spark.read.parquet(publish(weights.table, root)), weights.columns)
     import pandas as pd
     frame = pd.DataFrame({"feature_index": np.arange(corpus.dim, dtype=np.int32)})
     for j, name in enumerate(names):
@@ -195,8 +204,7 @@ def train_model(corpus: Corpus, rates: tuple[float, ...] = (LEARNING_RATE,)) ->
 
 def scored(corpus: Corpus, weights: np.ndarray, extra: list[str] | None = None) -> DataFrame:
     """Raw scores of every document (one score column per model), with its label."""
-    names = ["score"] if weights.ndim == 1 else [f"score{j}" for j in range(weights.shape[1])]
-    return score_features(corpus.features, weights, names=names, keep=["label", *(extra or [])])
+    return score_features(corpus.features, weights, keep=["label", *(extra or [])])
 
 
 # ----------------------------------------------------------------- queries
@@ -242,7 +250,7 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_linear_gd(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients after 1000 gradient steps on all labelled reviews."""
     corpus = review_corpus(spark, base_dir)
-    return model_frame(spark, full_model(corpus)[:, None])
+    return model_frame(spark, full_model(corpus)[:, None], corpus.dim)
 
 
 def score_linear(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,7 +335,7 @@ def rating_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = review_corpus(spark, base_dir)
     weights = train_model(corpus)[:, 0]
     report = evaluate_by(scored(corpus, weights, ["split"]), "split")
-    publish(model_frame(spark, weights[:, None]), f"{corpus.root}/reports/model")
+    publish(model_frame(spark, weights[:, None], corpus.dim), f"{corpus.root}/reports/model")
     return spark.read.parquet(publish(report.select("split", "n", "rss", "accuracy"),
                                       f"{corpus.root}/reports/rating_regression"))
 
@@ -411,7 +419,7 @@ def rating_term_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     corpus = review_corpus(spark, base_dir)
     means = corpus.weights.groupBy("term_index").agg(F.avg("weight").alias("mean_weight"))
     # feature 0 is the intercept
-    coefs = model_frame(spark, full_model(corpus)[:, None]).select(
+    coefs = model_frame(spark, full_model(corpus)[:, None], corpus.dim).select(
         (F.col("feature_index") - 1).alias("term_index"), "coef")
     return (corpus.vocab.join(means, "term_index").join(coefs, "term_index")
             .select("term", "df", "coef", (F.col("mean_weight") * F.col("coef")).alias("avg_effect")))
@@ -490,7 +498,7 @@ def resume_linear_gd(spark: SparkSession, base_dir: str, state_dir: str | None =
                                save_every=50, stop_after=stop_after)
     if stop_after is not None and stop_after < EPOCHS:
         raise InterruptedError(f"stopped after epoch {stop_after}; rerun to resume")
-    model = model_frame(spark, weights).withColumn("epochs_done", F.lit(EPOCHS))
+    model = model_frame(spark, weights, corpus.dim).withColumn("epochs_done", F.lit(EPOCHS))
     model.write.mode("overwrite").parquet(done_path)
     return spark.read.parquet(done_path)
 
@@ -520,7 +528,7 @@ def rated_lines_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     weights = fit_tracks(lines, [Track("train", LEARNING_RATE, F.col("split") == "train")],
                          f"train-{LEARNING_RATE}-{EPOCHS}")[:, 0]
     report = evaluate_by(scored(lines, weights, ["split"]), "split").select("split", "n", "rss", "accuracy")
-    publish(model_frame(spark, weights[:, None]), f"{corpus.root}/reports/model")
+    publish(model_frame(spark, weights[:, None], corpus.dim), f"{corpus.root}/reports/model")
     return spark.read.parquet(publish(report, f"{corpus.root}/reports/rated_lines_regression"))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from revlens.functions.utc import utc_hour
+from revlens.operators.blocked import BlockedWeights
 from revlens.operators.current import REVIEW_COLUMNS, latest_version
 from revlens.operators.features import assemble_features, term_counts, tfidf_weights
 from revlens.operators.regression import predict_stars, score_features
@@ -227,10 +228,8 @@ SCORE_SCHEMA = "review_id bigint, version int, score double, prediction double,
 
 
 def run_score_new_reviews(stream: DataFrame, out_dir: str, checkpoint: str, vocab: DataFrame,
-                          weights: np.ndarray) -> None:
+                          weights: np.ndarray | BlockedWeights, dim: int) -> None:
     """Score each arriving review version with a fixed model; keep the latest per review."""
-    dim = len(weights)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_version(batch.select("review_id", "version", "review_text"),
                                 columns=["review_id", "version", "review_text"])
@@ -259,7 +258,7 @@ def streaming_score_new_reviews(spark: SparkSession, base_dir: str) -> DataFrame
     weights = full_model(corpus)
     root = _stream_root(spark, "score_new_reviews", table_path(base_dir, "product_reviews"))
     run_score_new_reviews(review_stream(spark, table_path(base_dir, "product_reviews")),
-                          f"{root}/table", f"{root}/checkpoint", corpus.vocab, weights)
+                          f"{root}/table", f"{root}/checkpoint", corpus.vocab, weights, corpus.dim)
     return read_scores(spark, f"{root}/table")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators.features import assemble_features, fit_vocabulary, term_counts, tfidf_weights
 from revlens.operators.metrics import accuracy, evaluate_by, rss
+from revlens.operators import blocked, regression
 from revlens.operators.regression import Track, gradient_descent, predict_stars, score_features
 
 
@@ -118,18 +119,20 @@ def test_metrics_on_no_rows(spark):
     assert accuracy(empty).first()["accuracy"] is None
 
 
-def test_join_route_for_wide_models_matches_broadcast_route(spark, features):
+@pytest.mark.parametrize("epochs", [3, 20])
+def test_blocked_weights_equal_those_of_arrays(spark, features, monkeypatch, epochs):
+    monkeypatch.setattr(blocked, "BLOCK", 3)
+    monkeypatch.setattr(regression, "BLOCK", 3)
     feats = features[2].withColumn("even", F.col("review_id") % 2 == 0)
-    tracks = [Track("a", 0.2), Track("b", 0.3, F.col("even"))]
-    broadcast = gradient_descent(feats, 4, tracks, epochs=5)
-    joined = gradient_descent(feats, 4, tracks, epochs=5, broadcast_limit=0)
-    assert joined == pytest.approx(broadcast, abs=1e-12)
-    by_bc = {r.review_id: r.score for r in score_features(feats, broadcast[:, 0]).collect()}
-    by_join = {r.review_id: r.score for r in
-               score_features(feats, broadcast[:, 0], broadcast_limit=0).collect()}
-    assert by_join.keys() == by_bc.keys()
-    for k, v in by_bc.items():
-        assert by_join[k] == pytest.approx(v, abs=1e-12)
+    tracks = [Track("a", 0.02), Track("b", 0.03, F.col("even"))]
+    arrays = gradient_descent(feats, 8, tracks, epochs=epochs)
+    tables = gradient_descent(feats, 8, tracks, epochs=epochs, broadcast_limit=0)
+    assert tables.table.count() == 3
+    frame = tables.by_feature(8, ["a", "b"]).toPandas().sort_values("feature_index")
+    assert frame[["a", "b"]].to_numpy() == pytest.approx(arrays, abs=1e-10)
+    by_array, by_table = ({r.review_id: r.score for r in score_features(feats, w[:, 1], keep=["label"]).collect()}
+                          for w in (arrays, tables))
+    assert by_table == pytest.approx(by_array, abs=1e-10)
 
 
 def test_short_series_equals_a_thousand_steps(spark):
