@@ -15,22 +15,24 @@ gradient steps at learning rate 0.01 from zero.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.text import normalize_text as normalize_expr
+from revlens.functions.text import collapse_whitespace, normalize_text as normalize_expr
 from revlens.functions.utc import utc_month
 from revlens.operators.current import current_reviews, labelled_reviews
 from revlens.operators.features import (assemble_features as assemble, fit_vocabulary as fit_vocab,
                                         term_counts as count_terms, tfidf_weights as weigh)
+from revlens.operators.history import rating_history
 from revlens.operators.metrics import evaluate_by
 from revlens.operators.blocked import BlockedWeights
 from revlens.operators.regression import (Track, fits_broadcast, gradient_descent, model_frame, predict_stars,
                                           score_features)
-from revlens.operators.sampling import assign_folds, split_train_test as seeded_split
+from revlens.operators.sampling import assign_folds, split_groups, split_train_test as seeded_split
 from revlens.session import fresh_path, input_path, job_path
 from revlens.sources.tables import (current_version, make_current, new_version, path_exists, publish, read_table,
                                     write_parquet)
@@ -425,12 +427,13 @@ def rating_term_effects(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("term", "df", "coef", (F.col("mean_weight") * F.col("coef")).alias("avg_effect")))
 
 
-def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Error of the model on each quarter's reviews when fitted on all reviews before it.
+def backtest_scores(spark: SparkSession, base_dir: str) -> Iterator[tuple[int, DataFrame]]:
+    """For each quarter but the first, its reviews scored by a model fitted on all reviews before it.
 
-    Vocabulary and weights come from the earlier reviews only. There is one
-    fit a quarter, so the number of fits grows with the calendar, not with
-    the reviews.
+    Gives the number of earlier reviews and ``(review_id, quarter, label,
+    score)``. Vocabulary and weights come from the earlier reviews only.
+    There is one fit a quarter, so the number of fits grows with the
+    calendar, not with the reviews.
     """
     corpus = review_corpus(spark, base_dir)
     month = utc_month("reviewed_at")
@@ -438,7 +441,7 @@ def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = write_parquet(labelled(spark, base_dir, ["reviewed_at"]).select(
         "review_id", "rating", quarter.alias("quarter")), fresh_path(spark, "backtest", "reviews"))
     sizes = [tuple(row) for row in docs.groupBy("quarter").count().orderBy("quarter").collect()]
-    report, n_train = None, 0
+    n_train = 0
     for i, (start, size) in enumerate(sizes):
         if i:
             past = docs.where(F.col("quarter") < F.lit(start)).select("review_id")
@@ -453,16 +456,28 @@ def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
                                        [Track("past", LEARNING_RATE)], epochs=EPOCHS,
                                        work_dir=fresh_path(spark, "backtest", "work"))[:, 0]
             test = features.where(F.col("quarter") == F.lit(start))
-            row = evaluate_by(score_features(test, weights, keep=["label", "quarter"]), "quarter").select(
-                "quarter", F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"), "rss", "accuracy")
-            row = write_parquet(row, fresh_path(spark, "backtest", "report"))
-            report = row if report is None else report.unionByName(row)
+            yield n_train, score_features(test, weights, keep=["label", "quarter"])
         n_train += size
-    if report is None:
-        return spark.createDataFrame([], "quarter date, n_train long, n_test long, rss double, accuracy double")
+
+
+def backtest_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the model on each quarter's reviews when fitted on all reviews before it."""
+    report = spark.createDataFrame([], "quarter date, n_train long, n_test long, rss double, accuracy double")
+    for n_train, rows in backtest_scores(spark, base_dir):
+        row = evaluate_by(rows, "quarter").select(
+            "quarter", F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"), "rss", "accuracy")
+        report = report.unionByName(write_parquet(row, fresh_path(spark, "backtest", "report")))
     return report
 
 
+def rating_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the ratings of its product and reviewer were when each labelled review was written.
+
+    Further features for the model that hold nothing from later reviews.
+    """
+    return rating_history(read_table(spark, base_dir, "product_reviews"))
+
+
 def export_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write feature rows partitioned by split, with the vocabulary beside them.
 
@@ -569,3 +584,28 @@ def cross_source_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.lit(trained).alias("train_source"), "test_source", "n", "rss", "accuracy")
             report = part if report is None else report.unionByName(part)
     return spark.read.parquet(publish(report, input_path(spark, base_dir, "reports", "cross_source_evaluation")))
+
+
+def merge_training_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One training set from all feeds of rated text, each text and rating once.
+
+    Texts that differ only in case and white space are one text. All its rows
+    are on the same side of the split, whatever their ratings, so that no
+    test text was seen in training. The set is written partitioned by split.
+    """
+    from revlens.plans.files import drop_missing_reviews, read_rated_lines
+
+    feeds = {"n_reviews": labelled(spark, base_dir).select(F.col("review_text").alias("text"), "rating"),
+             "n_lines": read_rated_lines(spark, base_dir).select("text", "rating"),
+             "n_csv": drop_missing_reviews(spark, base_dir).select(
+                 F.col("product_review").alias("text"), F.col("ratings").alias("rating"))}
+    records = None
+    for name, feed in feeds.items():
+        feed = feed.withColumn("feed", F.lit(name))
+        records = feed if records is None else records.unionByName(feed)
+    merged = (records.groupBy(collapse_whitespace(F.lower("text")).alias("norm_text"), "rating")
+                     .agg(F.min("text").alias("text"), *[F.count_if(F.col("feed") == name).alias(name) for name in feeds]))
+    rows = split_groups(merged, "norm_text", test_size=TEST_SIZE, seed=SEED)
+    folder = publish(rows, input_path(spark, base_dir, "training_feeds"),
+                     lambda df, path: df.write.partitionBy("split").parquet(path))
+    return spark.read.parquet(folder).select("norm_text", "rating", "text", *feeds, "split")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import code_points
 from revlens.operators import batching, inference, tokens
+from revlens.operators.metrics import correct_expr, rss_expr
 from revlens.operators.sampling import split_train_test as seeded_split
 from revlens.plans.files import drop_missing_reviews
-from revlens.plans.rating import SEED, TEST_SIZE, input_fingerprint, review_corpus, reviews
+from revlens.plans.rating import SEED, TEST_SIZE, backtest_scores, input_fingerprint, review_corpus, reviews
 from revlens.session import fresh_path, input_path, job_path
 from revlens.sources.tables import current_version, publish, read_table, write_parquet
 
@@ -226,3 +227,47 @@ def score_candidate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumnRenamed("candidate", "rating")
     rows = enc.select("review_id", F.explode(F.sequence(F.lit(1), F.lit(5))).alias("rating"))
     return rows.join(shares, ["review_id", "rating"], "left")
+
+
+def compare_rating_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the linear and of the sequence model on the same later reviews, per quarter.
+
+    The linear model is fitted on all reviews before the quarter. The
+    sequence model is used as supplied and predicts the mean of its shares
+    for one to five stars. Reviews that it can't read count for neither.
+    """
+    sequence = score_candidate_ratings(spark, base_dir).where(F.col("share").isNotNull()) \
+        .groupBy("review_id").agg(F.sum(F.col("rating") * F.col("share")).alias("sequence"))
+    sequence = write_parquet(sequence, fresh_path(spark, "sequence-scores"))
+    report = spark.createDataFrame([], "quarter date, model string, n long, rss double, accuracy double")
+    for _, rows in backtest_scores(spark, base_dir):
+        both = rows.withColumnRenamed("score", "linear").join(sequence, "review_id", "left")
+        linear = F.when(F.col("sequence").isNotNull(), F.col("linear"))
+        each = both.select("quarter", "label", F.explode(F.create_map(
+            F.lit("linear"), linear, F.lit("sequence"), F.col("sequence"))).alias("model", "score"))
+        n = F.count("score")
+        part = each.groupBy("quarter", "model").agg(
+            n.alias("n"), rss_expr().alias("rss"),
+            F.try_divide(correct_expr().cast("double"), n.cast("double")).alias("accuracy"))
+        report = report.unionByName(write_parquet(part, fresh_path(spark, "model-comparison")))
+    return report
+
+
+def prune_sequence_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sequence model without the token ids that no current review uses.
+
+    Ratings and the padding token stay too. The smaller model gives the same
+    scores once ids are renumbered; it is written with a table of old and
+    new ids beside it.
+    """
+    used = _encoded_reviews(spark, base_dir).select(F.explode("input_ids").alias("id")).distinct()
+    always = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 5, tokens.END_OF_TEXT)], "id int")
+    # no more ids than the tokenizer has
+    ids = used.unionByName(always).agg(F.array_sort(F.collect_set("id")).alias("kept")) \
+        .select(F.posexplode("kept").alias("new_id", "old_id"))
+
+    def write(df: DataFrame, folder: str) -> None:
+        kept = write_parquet(df, f"{folder}/token_ids").orderBy("new_id").toPandas().old_id.tolist()
+        inference.keep_tokens(read_table(spark, base_dir, "model_weights"), kept).write.parquet(f"{folder}/weights")
+
+    return spark.read.parquet(f"{publish(ids, input_path(spark, base_dir, 'pruned_model'), write)}/weights")
