@@ -32,6 +32,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, fresh_path(df.sparkSession, "llm", name))
 
 
+def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``; rows without an id stay.
+
+    The list of ids is written first. Spark then knows its size, and sends a
+    short list to all tasks instead of shuffling the texts.
+    """
+    return docs.join(staged(ids.select("doc_id").distinct(), name), "doc_id", "left_anti")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it (in any letter case)."""
     taken = {c.lower() for c in df.columns}

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import hash_words, window_hashes, word_slices
-from revlens.llm.common import bind, staged
+from revlens.llm.common import bind, staged, without
 from revlens.session import ship_package
 
 WINDOW = 8
@@ -202,4 +202,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; those without an id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, find_leaks(docs, benchmark), "leaks")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.common import bind, staged, words
+from revlens.llm.common import bind, free_name, staged, words
 
 KINDS = ("source", "lang", "topic")
 #: Share of documents with the unit ``xxhash64`` value below it.
@@ -128,6 +128,40 @@ def scale_to_keep(cells: DataFrame, keep: float) -> float:
         scale = larger
 
 
+def kind_values() -> list[Column]:
+    """The kinds of a document as text; null values count as ``unknown``."""
+    return [F.coalesce(F.col(k).cast("string"), F.lit("unknown")).alias(k) for k in KINDS]
+
+
+def chance(seed: int) -> Column:
+    """A number from 0 to 1 that only ``doc_id`` and ``seed`` decide."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(HASH_STEPS)) / F.lit(HASH_STEPS)
+
+
+def document_tokens(docs: DataFrame) -> DataFrame:
+    """``doc_id``, kinds and ``tokens`` of each document; texts without words count one token."""
+    return staged(docs.select("doc_id", *kind_values(), F.greatest(F.size(words(F.col("text"))), F.lit(1))
+                              .cast("long").alias("tokens")), "document-tokens")
+
+
+def fit_probabilities(sized: DataFrame, power: float, targets: dict[str, DataFrame] | None,
+                      keep: float | None) -> DataFrame:
+    """The ``probability`` to keep a document, for each combination of kinds in ``sized``."""
+    cells = staged(sized.groupBy(*KINDS).agg(F.sum("tokens").alias("tokens"))
+                   .withColumn("own", F.struct(*KINDS)), "cells")
+    if not targets:
+        for kind in KINDS:
+            cells = fold_rare(cells, kind)
+        targets = {k: flattened_targets(cells, k, power) for k in KINDS}
+    fitted = rake(cells, targets)
+    if keep is None:
+        scale = 1 / (fitted.agg(F.max("weight")).first()[0] or 1.0)
+    else:
+        scale = scale_to_keep(fitted, keep)
+    return staged(fitted.select("own.*", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability")),
+                  "probabilities")
+
+
 def mixing_probabilities(docs: DataFrame, power: float = 0.9, seed: int = 0,
                          targets: dict[str, DataFrame] | None = None,
                          keep: float | None = None) -> DataFrame:
@@ -141,27 +175,11 @@ def mixing_probabilities(docs: DataFrame, power: float = 0.9, seed: int = 0,
     ``keep`` the sample is as large as it can be with no such combination,
     and the expected tokens have the target shares. The decision hashes
     ``doc_id`` and ``seed``: it is the same in every run, and for all rows of
-    one id. Texts without words count one token.
+    one id and combination. Texts without words count one token.
     """
-    kinds = {k: F.coalesce(F.col(k).cast("string"), F.lit("unknown")).alias(k) for k in KINDS}
-    sized = docs.select("doc_id", *kinds.values(),
-                        F.greatest(F.size(words(F.col("text"))), F.lit(1)).cast("long").alias("tokens"))
-    sized = staged(sized, "document-tokens")
-    cells = staged(sized.groupBy(*KINDS).agg(F.sum("tokens").alias("tokens"))
-                   .withColumn("own", F.struct(*KINDS)), "cells")
-    if not targets:
-        for kind in KINDS:
-            cells = fold_rare(cells, kind)
-        targets = {k: flattened_targets(cells, k, power) for k in KINDS}
-    fitted = rake(cells, targets)
-    if keep is None:
-        scale = 1 / (fitted.agg(F.max("weight")).first()[0] or 1.0)
-    else:
-        scale = scale_to_keep(fitted, keep)
-    weights = fitted.select("own.*", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(HASH_STEPS)) / F.lit(HASH_STEPS)
-    return sized.join(weights, list(KINDS)).select(
-        "doc_id", *KINDS, "tokens", "probability", (chance < F.col("probability")).alias("sampled"))
+    sized = document_tokens(docs)
+    return sized.join(fit_probabilities(sized, power, targets, keep), list(KINDS)).select(
+        "doc_id", *KINDS, "tokens", "probability", (chance(seed) < F.col("probability")).alias("sampled"))
 
 
 def with_topic(docs: DataFrame) -> DataFrame:
@@ -172,7 +190,14 @@ def with_topic(docs: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame, power: float = 0.9, seed: int = 0,
                   keep: float = KEPT_TOKENS) -> DataFrame:
-    """The sampled rows of ``docs``, all columns kept; rows without an id stay."""
-    others = (mixing_probabilities(with_topic(docs), power, seed, keep=keep).where("not sampled")
-              .select("doc_id").distinct())
-    return docs.join(others, "doc_id", "left_anti")
+    """The sampled rows of ``docs``, all columns kept; rows without an id stay.
+
+    Each row is decided on where it lies: only the short table of
+    combinations and their probabilities is sent to the tasks.
+    """
+    probabilities = fit_probabilities(document_tokens(with_topic(docs)), power, None, keep)
+    own, probability = free_name(docs, "combination"), free_name(docs, "probability")
+    topic = text_topic(F.coalesce("text", F.lit("")))
+    return (docs.withColumn(own, F.struct(*kind_values()[:2], topic.alias("topic")))
+            .join(probabilities.select(F.struct(*KINDS).alias(own), F.col("probability").alias(probability)), own)
+            .where(F.col("doc_id").isNull() | (chance(seed) < F.col(probability))).select(docs.columns))

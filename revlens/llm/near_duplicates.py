@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.arrays import hash_words, mix, window_hashes, word_slices
-from revlens.llm.common import free_name, staged
+from revlens.llm.common import free_name, staged, without
 from revlens.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -316,7 +316,11 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat both id and text are reduced to one. Documents without
     an id are only ever reduced that way.
     """
-    others = duplicate_groups(docs).where("doc_id != group_id").select("doc_id").distinct()
-    text = free_name(docs, "text_hash")
-    return (docs.join(others, "doc_id", "left_anti").withColumn(text, F.xxhash64("text"))
-            .dropDuplicates(["doc_id", text]).select(docs.columns))
+    kept = without(docs, duplicate_groups(docs).where("doc_id != group_id"), "copies")
+    row, text = free_name(docs, "row_hash"), free_name(docs, "text_hash")
+    kept = kept.withColumn(row, F.xxhash64("doc_id", "text"))
+    # only rows that occur more than once are shuffled with their texts
+    repeated = staged(kept.groupBy(row).count().where("count > 1").select(row), "repeated-rows")
+    once = kept.join(repeated, row, "left_anti").select(docs.columns)
+    return once.unionByName(kept.join(repeated, row, "left_semi").withColumn(text, F.xxhash64("text"))
+                            .dropDuplicates(["doc_id", text]).select(docs.columns))

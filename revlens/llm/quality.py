@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.common import bind, staged, words
+from revlens.llm.common import bind, staged, without, words
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Character classes of the first histogram; marks are what is left in words.
@@ -185,5 +185,4 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that ``judge_quality`` rejects; those without an id stay."""
-    rejected = judge_quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without(docs, judge_quality(docs).where("not kept"), "rejected")

@@ -225,3 +225,25 @@ def test_url_list_has_no_false_positives(spark):
 def test_canonical_url_column(spark):
     url = url_filter.canonical_url(F.lit("HTTP://WWW.A.com:80/B/?ref=1&z=1&c=2"))
     assert spark.range(1).select(url).first()[0] == "a.com/B?c=2&z=1"
+
+
+def test_mixed_documents_are_the_sampled_ones_with_all_their_columns(spark):
+    rows = [(i if i % 50 else None, "one two " * (i % 7), "big" if i % 10 else None, "en" if i % 3 else "de", i, "x")
+            for i in range(1, 401)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, Combination int, "
+                                       "probability string")
+    sampled = mixing.mixing_probabilities(mixing.with_topic(docs), keep=0.5).where("sampled and doc_id is not null")
+    got = mixing.mix_documents(docs, keep=0.5)
+    assert got.columns == docs.columns and 0 < sampled.count() < 392
+    assert {tuple(r) for r in got.collect()} == {r for r in rows if r[0] is None} | {
+        rows[r.doc_id - 1] for r in sampled.collect()}
+
+
+def test_rows_that_repeat_id_and_text_are_reduced_to_one(spark):
+    text = "a text of enough words to be told from every other one here"
+    rows = [(1, text, "a"), (1, text, "b"), (2, text, "a"), (3, None, "a"), (3, None, "b"), (3, "", "a"),
+            (None, text, "a"), (None, text, "b"), (None, None, "a")]
+    got = near_duplicates.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row_hash string"))
+    assert got.columns == ["doc_id", "text", "row_hash"]
+    assert sorted([tuple(r)[:2] for r in got.collect()], key=repr) == sorted(
+        [(1, text), (3, None), (3, ""), (None, text), (None, None)], key=repr)
