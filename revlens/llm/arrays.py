@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 #: Characters worked on at once; this bounds a task's memory whatever the batch size.
-SLICE_CHARACTERS = 4_000_000
+SLICE_CHARACTERS = 1_000_000
 
 
 class WordSlice(NamedTuple):
