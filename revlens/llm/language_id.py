@@ -33,15 +33,17 @@ LONGEST_WORD = 24
 WORD_BLOCK = 50_000
 #: Probability of a letter that is no piece, and count added to each piece.
 UNKNOWN, SMOOTHING = 1e-7, 0.05
-#: Fractions, superscripts and the like: a regular expression takes them for word characters.
-NUMERALS = re.escape("".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha()))
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,{LONGEST_WORD}}}")
+#: Fractions, superscripts and the like become spaces: a regular expression takes them for word characters.
+NUMERALS = {i: " " for i in range(0x110000) if chr(i).isnumeric() and not chr(i).isalpha()}
+WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 FILTER_BITS = 22
 UNDETERMINED = "und"
 
 
 def _find_words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    text = text.lower()
+    words = WORD.findall(text)
+    return words if "".join(words).isalpha() else WORD.findall(text.translate(NUMERALS))
 
 
 def _step(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:

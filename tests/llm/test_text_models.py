@@ -3,6 +3,8 @@
 import itertools
 import os
 import random
+import re
+import time
 
 import numpy as np
 
@@ -99,3 +101,18 @@ def test_language_of_held_out_texts(spark):
         spark.createDataFrame([*rows[80:], *[(i, t, None) for i, t in ODD]], schema), model).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[80:])
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i, _ in ODD)
+
+
+def test_words_are_found_at_the_speed_of_a_plain_pattern():
+    def seconds(find) -> float:
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            find()
+            times.append(time.process_time() - start)
+        return min(times)
+
+    text = "café au lait und noch ein Wort " * 5_000
+    plain = re.compile(r"[^\W\d_]+")
+    assert seconds(lambda: language_id._find_words(text)) < 8 * seconds(lambda: plain.findall(text.lower()))
+    assert language_id._find_words("½a²b Ⅷx é_1") == ["a", "b", "x", "é"]
