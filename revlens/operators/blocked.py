@@ -37,7 +37,7 @@ class BlockedWeights:
         which = key[1]
         if which is None:
             return self
-        chosen = self.columns[which]
+        chosen = tuple(self.columns[i] for i in which) if isinstance(which, list) else self.columns[which]
         return BlockedWeights(self.table, (chosen,) if isinstance(chosen, str) else chosen)
 
     def _combined(self, other, join) -> BlockedWeights:
@@ -109,14 +109,15 @@ def blocked_scores(blocks: DataFrame, weights: BlockedWeights, key: str, names:
     return blocks.join(table, "block").select(key, *map(part, names)).groupBy(key).agg(*[F.sum(n).alias(n) for n in names])
 
 
-def blocked_gradient(blocks: DataFrame, rows: DataFrame, weights: BlockedWeights | None, models: int,
+def blocked_gradient(blocks: DataFrame, rows: DataFrame, weights: BlockedWeights | None, masks: list[int],
                      n_blocks: int) -> BlockedWeights:
-    """X'(y - Xw) for each model; ``rows`` holds ``_key``, ``label`` and a mask ``m0``, ``m1``, ... for each."""
+    """X'(y - Xw) for each model; ``rows`` holds ``_key``, ``label`` and the columns ``m0``, ``m1``, ... of ``masks``."""
+    models = len(masks)
     names = tuple(f"w{j}" for j in range(models))
     spark = blocks.sparkSession
     ship_package(spark)
     scored = rows if weights is None else rows.join(blocked_scores(blocks, weights, "_key", list(names)), "_key")
-    left = [((F.col("label") - (F.lit(0.0) if weights is None else F.col(n))) * F.col(f"m{j}")).alias(f"r{j}")
+    left = [((F.col("label") - (F.lit(0.0) if weights is None else F.col(n))) * F.col(f"m{masks[j]}")).alias(f"r{j}")
             for j, n in enumerate(names)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

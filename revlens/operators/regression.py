@@ -9,9 +9,9 @@ squares optimum); the intercept is feature 0 and is updated like any weight.
 Distributed design: the sparse feature rows are written once, read back and
 persisted, so every epoch is one pass over cached data. In each pass every
 task computes its rows' scores under the broadcast weights and emits its
-partial gradient ``X_p^T r_p`` as sparse ``(feature_index, g)`` rows; Spark
-sums them per feature (partial aggregation first) and the driver, which holds
-only model-sized state, applies the update. Several models ("tracks": other
+partial gradient ``X_p^T r_p`` in parts of neighbouring features; a shuffle
+brings equal parts together to be summed and the driver, which holds
+only model-sized state, gets each value once and applies the update. Several models ("tracks": other
 learning rates, other training rows such as cross-validation folds) share
 one pass over the data, so a five-rate sweep costs the same passes as one fit.
 """
@@ -19,6 +19,7 @@ one pass over the data, so a five-rate sweep costs the same passes as one fit.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +41,8 @@ class Track:
     """One model trained in a shared pass.
 
     ``train`` is a boolean column selecting the rows this model learns from
-    (None means all rows); ``learning_rate`` is its step size.
+    (None means all rows); ``learning_rate`` is its step size. Models that
+    share one ``train`` object share most of the work of a fit.
     """
     name: str
     learning_rate: float = 0.01
@@ -55,10 +57,13 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 #: Partial-gradient values (partitions x features x models) a pass may send
 #: straight to the driver, which adds them up; beyond this the partial
-#: gradients are summed per feature by a shuffle first.
-MAX_DIRECT_GRADIENT_VALUES = 16_000_000
-#: Gradient values per reduce task when partial gradients are shuffled.
-GRADIENT_VALUES_PER_TASK = 4_000_000
+#: gradients are summed by a shuffle first. A fit takes up to some hundred passes.
+MAX_DIRECT_GRADIENT_VALUES = 250_000
+#: Neighbouring features whose gradient values travel together.
+GRADIENT_PART = 1 << 14
+#: Non-zeros per task, at least where there are idle cores and at most. Every
+#: task emits a gradient of its own, so there are no more tasks than needed.
+TASK_NON_ZEROS = (100_000, 100_000_000)
 
 
 def fits_broadcast(dim: int, k: int, limit: int | None = None) -> bool:
@@ -83,31 +88,48 @@ def _scores(rows, idx, val, weights: np.ndarray, n_rows: int) -> np.ndarray:
     return out
 
 
-def _gradient_pass(weights_bc, dim: int, k: int):
-    """mapInArrow function: this partition's X^T (y - Xw), masked per track."""
+def _part_row(part: int, values: np.ndarray) -> pa.RecordBatch:
+    """One row: a part of the features and the bytes of its gradient values."""
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([values.tobytes()], pa.binary())],
+                                      names=["part", "g"])
+
+
+def _gradient_pass(weights_bc, masks: list[int]):
+    """mapInArrow function: this partition's X^T (y - Xw), masked per column of the weights."""
 
     def run(batches):
         weights = weights_bc.value
-        grad = np.zeros((dim, k))
+        dim = len(weights)
+        grad = np.zeros(weights.shape)
         for batch in batches:
             n_rows = batch.num_rows
             if n_rows == 0:
                 continue
             rows, idx, val = _flatten(batch)
             y = batch.column(2).to_numpy(zero_copy_only=False).astype(np.float64)
-            mask = np.column_stack([batch.column(3 + j).to_numpy(zero_copy_only=False)
-                                    for j in range(k)]).astype(np.float64)
+            mask = np.column_stack([batch.column(3 + m).to_numpy(zero_copy_only=False)
+                                    for m in masks]).astype(np.float64)
             resid = (y[:, None] - _scores(rows, idx, val, weights, n_rows)) * mask
-            for j in range(k):
+            for j in range(len(masks)):
                 grad[:, j] += np.bincount(idx, weights=val * resid[rows, j], minlength=dim)
-        touched = np.flatnonzero(np.any(grad != 0.0, axis=1))
-        if touched.size:
-            cols = [pa.array(touched.astype(np.int32))] + [pa.array(grad[touched, j]) for j in range(k)]
-            yield pa.RecordBatch.from_arrays(cols, names=["feature_index"] + [f"g{j}" for j in range(k)])
+        touched = np.unique(np.flatnonzero(np.any(grad != 0.0, axis=1)) // GRADIENT_PART)
+        for part in touched.tolist():
+            yield _part_row(part, grad[part * GRADIENT_PART:(part + 1) * GRADIENT_PART])
 
     return run
 
 
+def _sum_parts(batches):
+    """mapInArrow function: the sum of all rows of each part."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, g in zip(batch.column(0).to_pylist(), batch.column(1)):
+            values = np.frombuffer(g.as_buffer())
+            sums[part] = sums[part] + values if part in sums else values.copy()
+    for part, values in sums.items():
+        yield _part_row(part, values)
+
+
 def _score_pass(weights_bc, names: list[str]):
     """mapInArrow function: raw scores of each row under every track's weights."""
 
@@ -126,7 +148,7 @@ def _score_pass(weights_bc, names: list[str]):
 
 # -------------------------------------------------------------- driver side
 
-def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
+def _prepare(features: DataFrame, trains: list[Column | None], work_dir: str,
              key: str = "review_id") -> tuple[DataFrame, list[int], int, float]:
     """Write the training rows once, read them back and cache them.
 
@@ -134,7 +156,7 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
     re-read of its files, not a rerun of the feature pipeline. The row key
     is kept last, for the join route of wide models.
     """
-    masks = [(t.train if t.train is not None else F.lit(True)) for t in tracks]
+    masks = [F.lit(True) if train is None else train for train in trains]
     rows = features.select(
         F.col("idx").cast("array<int>").alias("idx"),
         F.col("val").cast("array<double>").alias("val"),
@@ -148,16 +170,15 @@ def _prepare(features: DataFrame, tracks: list[Track], work_dir: str,
     data = spark.read.parquet(path)
     squares = F.aggregate("val", F.lit(0.0), lambda total, x: total + x * x)
     stats = data.agg(F.sum(F.size("idx")).alias("nnz"), F.max(squares).alias("largest"),
-                     *[F.sum(f"m{j}").alias(f"n{j}") for j in range(len(tracks))]).first()
+                     *[F.sum(f"m{j}").alias(f"n{j}") for j in range(len(masks))]).first()
     nnz = int(stats["nnz"] or 0)
-    # At most two million non-zeros per task keeps each pass's tasks short
-    # and bounded; small inputs use one task per core down to 100,000
-    # non-zeros a task, below which task overhead outweighs the work.
+    # One task per core; fewer where task overhead would outweigh the work.
     cores = spark.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(nnz / 100_000)), math.ceil(nnz / 2_000_000))
+    least, most = TASK_NON_ZEROS
+    parts = max(1, min(cores, math.ceil(nnz / least)), math.ceil(nnz / most))
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
-    counts = [int(round(stats[f"n{j}"] or 0)) for j in range(len(tracks))]
+    counts = [int(round(stats[f"n{j}"] or 0)) for j in range(len(masks))]
     return data, counts, parts, float(stats["largest"] or 1.0)
 
 
@@ -216,23 +237,41 @@ def descent_series(rate: float, epochs: int, largest: float) -> np.ndarray | Non
     return series[:max(2, int(np.flatnonzero(size > 1e-13 * size.sum())[-1]) + 1)]
 
 
-def apply_series(gradient, series: list[np.ndarray], counts: np.ndarray, largest: float) -> np.ndarray:
-    """The weights that the series stand for; each term takes one pass over the rows."""
+def apply_series(gradient, series: list[list[np.ndarray]], rows_of: list[int], counts: np.ndarray, largest: float,
+                 start: np.ndarray | None = None) -> Iterator[np.ndarray | BlockedWeights]:
+    """The weights after each of several numbers of steps from ``start`` (or zero), one after the other.
+
+    ``series`` has a list for each number of steps, ascending, with one series
+    for each model. A term takes one pass over the rows, which serves all
+    numbers of steps and all models that learn from the same rows:
+    ``rows_of`` says which column of the gradient is a model's.
+    """
     rows = np.maximum(counts, 1)
-    terms = np.zeros((max(map(len, series)), len(series)))
-    for j, own in enumerate(series):
-        terms[:len(own), j] = own
-    first = settled(gradient(None) / rows)
+    at_zero = settled(gradient(None) / rows)
+    first = at_zero if start is None else gradient(start) / rows
+    waiting = []
+    for models in series:
+        terms = np.zeros((max(map(len, models)), len(models)))
+        for j, own in enumerate(models):
+            terms[:len(own), j] = own
+        waiting.append(terms)
 
     def shifted(v):  # (2 A / largest - 1) v
-        return (first - gradient(v) / rows) * (2 / largest) - v
+        return (at_zero - gradient(v) / rows) * (2 / largest) - v
 
     before, now = first, settled(shifted(first))
-    weights = terms[0] * before + terms[1] * now
-    for term in terms[2:]:
+    sums = [terms[0] * before[:, rows_of] + terms[1] * now[:, rows_of] for terms in waiting]
+    at = 2
+    while sums:
+        if at >= len(waiting[0]):
+            waiting.pop(0)
+            done = sums.pop(0)
+            yield done if start is None else start + done
+            continue
         before, now = now, settled(2 * shifted(now) - before)
-        weights = settled(weights + term * now)
-    return weights
+        sums = [settled(total + terms[at] * now[:, rows_of]) if at < len(terms) else total
+                for total, terms in zip(sums, waiting)]
+        at += 1
 
 
 def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs: int = 1000,
@@ -247,8 +286,9 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     this run early after that many epochs in total (to split a long fit
     over several runs). Weights up to ``broadcast_limit`` bytes are
     broadcast to the tasks; wider models come back as ``BlockedWeights``,
-    tables with the same values, and can't be saved on the way. A fit that is neither saved nor stopped early goes
-    straight to the last epoch with ``descent_series``, in far fewer passes.
+    tables with the same values, and can't be saved on the way. Where
+    ``descent_series`` takes fewer passes than steps, the epochs to save, or
+    only the last one, are computed with it.
     """
     spark = features.sparkSession
     sc = spark.sparkContext
@@ -256,9 +296,10 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
     if work_dir is None:
         work_dir = fresh_path(spark, "gd")
     names = [t.name for t in tracks]
-    data, counts, parts, largest = _prepare(features, tracks, work_dir, key)
-    k = len(tracks)
-    direct = parts * dim * k <= MAX_DIRECT_GRADIENT_VALUES
+    trains = list({id(t.train): t.train for t in tracks}.values())
+    rows_of = [next(i for i, train in enumerate(trains) if train is t.train) for t in tracks]
+    data, set_counts, parts, largest = _prepare(features, trains, work_dir, key)
+    counts = [set_counts[i] for i in rows_of]
     entries = None
     if not fits_broadcast(dim, len(tracks), broadcast_limit):
         if state_dir is not None:
@@ -268,52 +309,62 @@ def gradient_descent(features: DataFrame, dim: int, tracks: list[Track], epochs:
         start, weights = (0, None)
         if state_dir is not None:
             start, weights = _load_state(spark, state_dir, names, dim)
-        if weights is None and entries is None:
-            weights = np.zeros((dim, len(tracks)))
         steps = np.array([2.0 * t.learning_rate / c if c else 0.0 for t, c in zip(tracks, counts)])
-        schema = "feature_index int, " + ", ".join(f"g{j} double" for j in range(len(tracks)))
-        sums = [F.sum(f"g{j}").alias(f"g{j}") for j in range(len(tracks))]
         last = epochs if stop_after is None else min(epochs, stop_after)
         # Each pass is the same small plan (scan cache, map, sum); run-time
-        # re-planning cannot improve it but costs time per job. The shuffled
-        # sum gets as many reduce tasks as the gradient's size calls for.
+        # re-planning cannot improve it but costs time per job.
         previous_aqe = spark.conf.get("spark.sql.adaptive.enabled")
-        previous_parts = spark.conf.get("spark.sql.shuffle.partitions")
         if entries is None:
             spark.conf.set("spark.sql.adaptive.enabled", "false")
-            spark.conf.set("spark.sql.shuffle.partitions",
-                           str(max(1, math.ceil(dim * k / GRADIENT_VALUES_PER_TASK))))
 
-        def gradient(at_weights):
+        def gradient(at_weights, masks=rows_of):
+            k = len(masks)
             if entries is not None:
-                return blocked_gradient(entries, data, at_weights, k, math.ceil(dim / BLOCK))
+                return blocked_gradient(entries, data, at_weights, masks, math.ceil(dim / BLOCK))
             bc = sc.broadcast(np.zeros((dim, k)) if at_weights is None else at_weights)
-            partial = data.mapInArrow(_gradient_pass(bc, dim, k), schema)
-            # Small gradients go straight to the driver, one block per task.
-            grads = (partial if direct else partial.groupBy("feature_index").agg(*sums)).toArrow()
-            bc.destroy()
+            grads = data.mapInArrow(_gradient_pass(bc, masks), "part int, g binary")
+            # Small gradients go straight to the driver, one of each task.
+            if parts > 1 and parts * dim * k > MAX_DIRECT_GRADIENT_VALUES:
+                tasks = min(parts, math.ceil(dim / GRADIENT_PART))
+                grads = grads.repartition(tasks, "part").mapInArrow(_sum_parts, grads.schema)
             total = np.zeros((dim, k))
-            at = grads.column("feature_index").to_numpy()
-            for j in range(k):
-                np.add.at(total[:, j], at, grads.column(f"g{j}").to_numpy())
+            for part, g in zip(*(c.to_pylist() for c in grads.toArrow().columns)):
+                total[part * GRADIENT_PART:(part + 1) * GRADIENT_PART] += np.frombuffer(g).reshape(-1, k)
+            bc.destroy()
             return total
 
-        if state_dir is None and stop_after is None and epochs > 0:
-            series = [descent_series(t.learning_rate, epochs, largest) for t in tracks]
-            if all(own is not None and len(own) < epochs for own in series):
-                return apply_series(gradient, series, np.array(counts), largest)
-        if entries is not None:
-            weights = gradient(None) * 0.0
-        for epoch in range(start, last):
-            weights = settled(weights + gradient(weights) * steps[None, :])
-            done = epoch + 1
-            if state_dir is not None and (done % save_every == 0 or done == last):
-                _save_state(spark, state_dir, done, weights, names)
+        def save(epoch, weights):
+            if state_dir is not None:
+                _save_state(spark, state_dir, epoch, weights, names)
+
+        targets = [e for e in range(start + 1, last + 1) if e == last or state_dir is not None and e % save_every == 0]
+        # weights of several epochs are summed up at once, as many as a model may be large
+        together = max(1, MAX_BROADCAST_BYTES // (dim * len(tracks) * 8))
+        while targets:
+            ahead, targets = targets[:together], targets[together:]
+            series = [[descent_series(t.learning_rate, e - start, largest) for t in tracks] for e in ahead]
+            if all(own is not None and len(own) < ahead[-1] - start for models in series for own in models):
+                if weights is None:  # models that learn from the same rows begin with the same gradient
+                    masks, own = list(range(len(trains))), rows_of
+                else:
+                    masks, own = rows_of, list(range(len(tracks)))
+                found = apply_series(lambda at: gradient(at, masks), series, own,
+                                     np.array([set_counts[i] for i in masks]), largest, weights)
+                for epoch, weights in zip(ahead, found):
+                    save(epoch, weights)
+            else:
+                for epoch in range(start + 1, ahead[-1] + 1):
+                    change = gradient(weights) * steps[None, :]
+                    weights = settled(change if weights is None else weights + change)
+                    if epoch in ahead:
+                        save(epoch, weights)
+            start = ahead[-1]
+        if weights is None:
+            weights = np.zeros((dim, len(tracks))) if entries is None else gradient(None) * 0.0
         return weights
     finally:
         if "previous_aqe" in locals():
             spark.conf.set("spark.sql.adaptive.enabled", previous_aqe)
-            spark.conf.set("spark.sql.shuffle.partitions", previous_parts)
         data.unpersist()
         if entries is not None:
             entries.unpersist()

@@ -150,3 +150,34 @@ def test_short_series_equals_a_thousand_steps(spark):
         for _ in range(1000):
             w += 2 * rate / n * x[:n].T @ (y[:n] - x[:n] @ w)
         np.testing.assert_allclose(got[:, j], w, rtol=1e-8, atol=1e-9)
+
+
+@pytest.fixture()
+def passes(monkeypatch):
+    """How many columns the gradient of each pass over the rows has had."""
+    seen = []
+    real = regression._gradient_pass
+
+    def counted(weights, masks):
+        seen.append(len(masks))
+        return real(weights, masks)
+
+    monkeypatch.setattr(regression, "_gradient_pass", counted)
+    return seen
+
+
+def test_saved_epochs_share_few_passes(spark, features, scratch, passes):
+    feats, state = features[2], f"{scratch}/state"
+    tracks = [Track("all", 0.01), Track("even", 0.02, F.col("review_id") % 2 == 0)]
+    gradient_descent(feats, 4, tracks, epochs=1000, state_dir=state, stop_after=220)
+    resumed = gradient_descent(feats, 4, tracks, epochs=1000, state_dir=state)
+    assert len(passes) < 120
+    x, y = _dense(sorted(feats.collect(), key=lambda r: r.review_id), 4)
+    w = np.zeros((4, 2))
+    mask = np.array([[1, 1], [1, 0], [1, 1]])
+    for epoch in range(1, 1001):
+        w = w + np.array([0.02 / 3, 0.04 / 2]) * (x.T @ ((y[:, None] - x @ w) * mask))
+        if epoch % 50 == 0 or epoch == 220:
+            saved = spark.read.parquet(f"{state}/epoch={epoch:07d}").orderBy("feature_index").toPandas()
+            np.testing.assert_allclose(saved[["all", "even"]].to_numpy(), w, rtol=1e-8, atol=1e-9)
+    np.testing.assert_allclose(resumed, w, rtol=1e-8, atol=1e-9)
