@@ -181,3 +181,21 @@ def test_saved_epochs_share_few_passes(spark, features, scratch, passes):
             saved = spark.read.parquet(f"{state}/epoch={epoch:07d}").orderBy("feature_index").toPandas()
             np.testing.assert_allclose(saved[["all", "even"]].to_numpy(), w, rtol=1e-8, atol=1e-9)
     np.testing.assert_allclose(resumed, w, rtol=1e-8, atol=1e-9)
+
+
+def test_driver_gets_each_gradient_value_once(spark, features, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    monkeypatch.setattr(regression, "MAX_DIRECT_GRADIENT_VALUES", 0)
+    monkeypatch.setattr(regression, "TASK_NON_ZEROS", (1, 2))
+    fetched, real = [], DataFrame.toArrow
+
+    def counted(df):
+        table = real(df)
+        fetched.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(DataFrame, "toArrow", counted)
+    gradient_descent(features[2], 4, [Track("all", 0.01)], epochs=1000)
+    # eight bytes for each of four features, and less than that for its place and size
+    assert fetched and max(fetched) < 2 * 8 * 4
