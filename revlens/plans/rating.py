@@ -200,7 +200,8 @@ def train_model(corpus: Corpus, rates: tuple[float, ...] = (LEARNING_RATE,)) ->
     if tuple(rates) == (LEARNING_RATE,):
         return core_models(corpus)[:, 1:2]
     names = [f"train_{j}" for j in range(len(rates))]
-    tracks = [Track(n, r, F.col("split") == "train") for n, r in zip(names, rates)]
+    rows = F.col("split") == "train"  # one object, as all rates learn from the same rows
+    tracks = [Track(n, r, rows) for n, r in zip(names, rates)]
     return fit_tracks(corpus, tracks, "train-" + "-".join(map(str, rates)) + f"-{EPOCHS}")
 
 

@@ -199,3 +199,11 @@ def test_driver_gets_each_gradient_value_once(spark, features, monkeypatch):
     gradient_descent(features[2], 4, [Track("all", 0.01)], epochs=1000)
     # eight bytes for each of four features, and less than that for its place and size
     assert fetched and max(fetched) < 2 * 8 * 4
+
+
+def test_learning_rates_share_one_gradient(spark, features, passes):
+    even = F.col("review_id") % 2 == 0
+    got = gradient_descent(features[2], 4, [Track("slow", 0.01, even), Track("fast", 0.1, even)], epochs=1000)
+    assert set(passes) == {1}
+    alone = gradient_descent(features[2], 4, [Track("fast", 0.1, even)], epochs=1000)
+    np.testing.assert_allclose(got[:, 1:], alone, rtol=1e-8, atol=1e-9)
