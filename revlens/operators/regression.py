@@ -148,6 +148,12 @@ def _score_pass(weights_bc, names: list[str]):
 
 # -------------------------------------------------------------- driver side
 
+def pass_tasks(non_zeros: int, cores: int) -> int:
+    """One task per core; fewer where task overhead would outweigh the work."""
+    least, most = TASK_NON_ZEROS
+    return max(1, min(cores, math.ceil(non_zeros / least)), math.ceil(non_zeros / most))
+
+
 def _prepare(features: DataFrame, trains: list[Column | None], work_dir: str,
              key: str = "review_id") -> tuple[DataFrame, list[int], int, float]:
     """Write the training rows once, read them back and cache them.
@@ -172,10 +178,7 @@ def _prepare(features: DataFrame, trains: list[Column | None], work_dir: str,
     stats = data.agg(F.sum(F.size("idx")).alias("nnz"), F.max(squares).alias("largest"),
                      *[F.sum(f"m{j}").alias(f"n{j}") for j in range(len(masks))]).first()
     nnz = int(stats["nnz"] or 0)
-    # One task per core; fewer where task overhead would outweigh the work.
-    cores = spark.sparkContext.defaultParallelism
-    least, most = TASK_NON_ZEROS
-    parts = max(1, min(cores, math.ceil(nnz / least)), math.ceil(nnz / most))
+    parts = pass_tasks(nnz, spark.sparkContext.defaultParallelism)
     data = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     data.count()
     counts = [int(round(stats[f"n{j}"] or 0)) for j in range(len(masks))]

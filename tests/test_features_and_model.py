@@ -207,3 +207,8 @@ def test_learning_rates_share_one_gradient(spark, features, passes):
     assert set(passes) == {1}
     alone = gradient_descent(features[2], 4, [Track("fast", 0.1, even)], epochs=1000)
     np.testing.assert_allclose(got[:, 1:], alone, rtol=1e-8, atol=1e-9)
+
+
+@pytest.mark.parametrize("non_zeros, tasks", [(0, 1), (250_000, 3), (10 ** 8, 12), (10 ** 9, 12), (10 ** 10, 100)])
+def test_gradients_do_not_multiply_with_the_rows(non_zeros, tasks):
+    assert regression.pass_tasks(non_zeros, cores=12) == tasks
