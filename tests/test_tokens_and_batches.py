@@ -142,3 +142,13 @@ def test_long_batches_are_encoded_in_slices(spark, monkeypatch):
     ids = next(tokens._encode_udf("any").func(iter([texts])))
     assert max(sizes) <= 650_000 and sum(sizes) == 700_000
     assert ids[1] is None and [len(x) for x in ids.drop(1)] == [len(t) for t in texts.drop(1)]
+
+
+def test_token_counts_shuffle_no_row_for_each_review_and_token(spark, scratch):
+    rows = [(1, 1, "no no no"), (2, 1, " no yes"), (2, 2, " no"), (3, 1, ""), (4, 1, None)]
+    spark.createDataFrame(rows, "review_id long, version int, review_text string").write.parquet(
+        f"{scratch}/product_reviews.parquet")
+    counts = sequences.token_frequency(spark, scratch)
+    assert {(r.occurrences, r.reviews) for r in counts.collect()} == {(1, 1), (3, 2)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 2  # current reviews, and one sum for each token
