@@ -42,7 +42,7 @@ EPOCHS = 1000
 TEST_SIZE = 0.2
 SEED = 42
 #: Changes with the layout of the tables kept for later jobs, so that old ones are not read.
-TABLE_FORMAT = "3"
+TABLE_FORMAT = "4"
 
 
 # ------------------------------------------------------------------ corpus
@@ -85,12 +85,13 @@ class Corpus:
 
 def build_corpus(spark: SparkSession, docs: DataFrame, root: str, key: str = "review_id",
                  text: str = "review_text", label: str = "rating", split: bool = True,
-                 vocab_rows: str | None = None) -> Corpus:
+                 vocab_rows: str | None = None, stored: str | None = None) -> Corpus:
     """Normalize, count terms, fit the vocabulary, weight and assemble.
 
     With ``split`` the seeded 80/20 split is assigned and written. With
     ``vocab_rows='train'`` the vocabulary and IDF come from training rows
-    only and unseen terms are dropped before normalizing.
+    only and unseen terms are dropped before normalizing. ``stored`` names
+    the folder that ``docs`` were read from if they have their split already.
     Each stage is written under ``root`` and read back, so the reports and
     the training loop start from files, not from a long lineage.
     """
@@ -98,11 +99,13 @@ def build_corpus(spark: SparkSession, docs: DataFrame, root: str, key: str = "re
     if done:
         return _read_corpus(spark, done, key)
     root = new_version(root)  # two applications may build the same corpus at once
-    docs = docs.select(key, text, label)
     n = docs.count()
-    if split:
-        docs = seeded_split(docs, key=key, test_size=TEST_SIZE, seed=SEED, n=n)
-    docs = write_parquet(docs, f"{root}/docs")
+    if stored is None:
+        docs = docs.select(key, text, label)
+        if split:
+            docs = seeded_split(docs, key=key, test_size=TEST_SIZE, seed=SEED, n=n)
+        stored = f"{root}/docs"
+        docs = write_parquet(docs, stored)
     counts = write_parquet(count_terms(docs, key=key, text=text), f"{root}/counts")
     if vocab_rows == "train":
         train = docs.where(F.col("split") == "train")
@@ -118,14 +121,14 @@ def build_corpus(spark: SparkSession, docs: DataFrame, root: str, key: str = "re
     extra = ["split"] if split else []
     features = assemble(docs, weights, size + 1, key=key, label=label, extra=extra)
     write_parquet(features, f"{root}/features")
-    spark.createDataFrame([(n, size + 1)], "n long, dim int").write.parquet(f"{root}/meta")
+    spark.createDataFrame([(n, size + 1, stored)], "n long, dim int, docs string").write.parquet(f"{root}/meta")
     make_current(spark, root)
     return _read_corpus(spark, root, key)
 
 
 def _read_corpus(spark: SparkSession, root: str, key: str) -> Corpus:
     meta = spark.read.parquet(f"{root}/meta").first()
-    return Corpus(docs=spark.read.parquet(f"{root}/docs"),
+    return Corpus(docs=spark.read.parquet(meta["docs"]),
                   counts=spark.read.parquet(f"{root}/counts"),
                   vocab=spark.read.parquet(f"{root}/vocab"),
                   weights=spark.read.parquet(f"{root}/weights"),
@@ -133,12 +136,25 @@ def _read_corpus(spark: SparkSession, root: str, key: str) -> Corpus:
                   n=int(meta["n"]), dim=int(meta["dim"]), root=root)
 
 
+def stored_split(spark: SparkSession, base_dir: str) -> str:
+    """The folder of the labelled reviews with their seeded 80/20 split, written once per input state."""
+    tag = input_fingerprint(spark, base_dir, ["product_reviews"], "split", TEST_SIZE, SEED)
+    root = job_path(spark, "split_reviews", tag)
+    return current_version(spark, root) or publish(
+        seeded_split(labelled(spark, base_dir), test_size=TEST_SIZE, seed=SEED), root)
+
+
+def split_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``review_id``, ``review_text``, ``rating`` and ``split`` of every labelled review."""
+    return spark.read.parquet(stored_split(spark, base_dir))
+
+
 def review_corpus(spark: SparkSession, base_dir: str, vocab_rows: str | None = None) -> Corpus:
     """The labelled-review corpus of ``base_dir``, built once per application."""
     tag = input_fingerprint(spark, base_dir, ["product_reviews"], "reviews", TEST_SIZE, SEED, vocab_rows)
     root = job_path(spark, "corpus", tag)
-    return build_corpus(spark, labelled(spark, base_dir), root,
-                        vocab_rows=vocab_rows)
+    stored = stored_split(spark, base_dir)
+    return build_corpus(spark, spark.read.parquet(stored), root, vocab_rows=vocab_rows, stored=stored)
 
 
 def fit_tracks(corpus: Corpus, tracks: list[Track], tag: str,
@@ -221,7 +237,7 @@ def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded exact 80/20 split of labelled reviews: ``(review_id, split)``."""
-    return review_corpus(spark, base_dir).docs.select("review_id", "split")
+    return split_reviews(spark, base_dir).select("review_id", "split")
 
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:

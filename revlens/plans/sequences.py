@@ -16,7 +16,7 @@ from revlens.operators import batching, inference, tokens
 from revlens.operators.metrics import correct_expr, rss_expr
 from revlens.operators.sampling import split_train_test as seeded_split
 from revlens.plans.files import drop_missing_reviews
-from revlens.plans.rating import SEED, TEST_SIZE, backtest_scores, input_fingerprint, review_corpus, reviews
+from revlens.plans.rating import SEED, TEST_SIZE, backtest_scores, input_fingerprint, reviews, split_reviews
 from revlens.session import fresh_path, input_path, job_path
 from revlens.sources.tables import current_version, publish, read_table, write_parquet
 
@@ -122,7 +122,7 @@ def _examples(spark: SparkSession, base_dir: str, tokenizer_path: str | None = N
     done = current_version(spark, path)
     if done:
         return spark.read.parquet(done)
-    split = review_corpus(spark, base_dir).docs
+    split = split_reviews(spark, base_dir)
     enc = tokens.tokenize(split, "review_text", tokenizer_path, keep=["review_id", "split", "rating"])
     ex = batching.build_examples(enc.withColumnRenamed("rating", "label"), ["review_id"])
     return spark.read.parquet(publish(

@@ -152,3 +152,18 @@ def test_token_counts_shuffle_no_row_for_each_review_and_token(spark, scratch):
     assert {(r.occurrences, r.reviews) for r in counts.collect()} == {(1, 1), (3, 2)}
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 2  # current reviews, and one sum for each token
+
+
+def test_batches_need_no_text_features(spark, scratch, monkeypatch):
+    from revlens.plans import rating
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("built features that nobody reads")
+
+    monkeypatch.setattr(rating, "build_corpus", refuse)
+    spark.createDataFrame([(i, 1, f"made up {i}", 3) for i in range(10)],
+                          "review_id long, version int, review_text string, rating int").write.parquet(
+        f"{scratch}/product_reviews.parquet")
+    rows = sequences.assign_batches(spark, scratch).collect()
+    assert sorted((r.split, r.epoch) for r in rows) == sorted(
+        [("test", 0)] * 2 + [("train", epoch) for epoch in range(10) for _ in range(8)])
