@@ -8,9 +8,9 @@ compared with one member first and then with the best-linked text, which
 joins most of a group of n texts in n comparisons instead of their square.
 For those that remain apart the band is narrowed step by step to texts that
 also agree at further places, ever closer ones, and each step compares them
-with one or a few texts of other groups. Comparing them with all texts of
-their band instead is an option; it grows with the square of a group. Every
-link is verified on the shingles themselves.
+with one or a few texts of other groups. Those still apart are then compared
+with every text that shares enough of their rarest shingles to be similar, so
+that no link of theirs is lost. Every link is verified on the shingles themselves.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ SKETCH = 512
 UNSURE = 0.08
 #: Ways to choose the member that a band's texts are compared with.
 ORDERS = 3
-#: How often a band is narrowed for texts that stay apart, by how many places, and from how many starts.
-NARROWINGS, NARROWED_PLACES, STARTS = 9, 2, 2
+#: How often a band is narrowed for texts that stay apart, and by how many places.
+NARROWINGS, NARROWED_PLACES = 9, 2
 
 SIGNATURE_SCHEMA = ("doc_id long, content long, bands array<long>, places binary, sketch array<int>, "
                     "rest array<int>")
@@ -223,8 +223,7 @@ def all_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame) -> Data
     return outside.join(others, "band").where("component != other_component").select(*pair("content", "other"))
 
 
-def narrowed_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, places: DataFrame,
-                   start: int) -> DataFrame:
+def narrowed_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, places: DataFrame) -> DataFrame:
     """Pairs of texts outside their hub's component with a few texts of each narrower part of their band.
 
     A part holds the texts of a band that agree at 0, 2, 4, ... further
@@ -233,7 +232,7 @@ def narrowed_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, pl
     """
     mixed = outside.groupBy("band").agg(F.first("main").alias("main"))  # one component for each band
     twice = F.concat("places", "places")
-    begin = (F.pmod(F.col("band") + start, F.lit(BANDS * BAND_PLACES)) + 1).cast("int")
+    begin = (F.pmod("band", F.lit(BANDS * BAND_PLACES)) + 1).cast("int")
     parts = F.array(*[F.xxhash64("band", F.substring(twice, begin, F.lit(i * NARROWED_PLACES)))
                       for i in range(NARROWINGS)])
     placed = staged(members.join(mixed, "band").join(labels, "content").join(places, "content").select(
@@ -241,7 +240,7 @@ def narrowed_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, pl
     is_main = F.col("component") == F.col("main")
     text = F.struct("component", "content")
     samples = placed.groupBy("part").agg(
-        *[F.min(F.when(is_main, F.struct(F.xxhash64("content", F.lit(start + i)).alias("order"), "content")))
+        *[F.min(F.when(is_main, F.struct(F.xxhash64("content", F.lit(i)).alias("order"), "content")))
           .alias(f"hub{i}") for i in range(ORDERS)],
         F.min(F.when(~is_main, text)).alias("low"), F.max(F.when(~is_main, text)).alias("high"))
     met = placed.where(~is_main).join(samples, "part").select("content", F.explode(F.array_compact(F.array(
@@ -250,6 +249,34 @@ def narrowed_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, pl
     return met.select(*pair("content", "other"))
 
 
+def matching_pairs(outside: DataFrame, members: DataFrame, labels: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of texts in different components that can be similar enough, one of them outside its hub's component.
+
+    With shingles in one order for all texts, similar texts have a common
+    shingle so early that all they must share can still follow in both. The
+    rarest come first, so few texts meet that aren't similar.
+    """
+    mixed = members.join(outside.select("band").distinct(), "band", "left_semi").select("content").distinct()
+    shingles = sketches.join(mixed, "content").select("content", F.explode(F.concat("sketch", "rest")).alias("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = shingles.join(spread, "shingle").groupBy("content").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("shingles"))
+    size = F.size("shingles")
+    # a similar text shares at least this part of the shingles, so one of the others or the next is common
+    early = F.slice("shingles", F.lit(1), (size - F.ceil(size * MIN_SIMILARITY - 1e-9) + 1).cast("int"))
+    is_outside = outside.select("content", F.lit(True).alias("is_outside")).distinct()
+    placed = ordered.select("content", size.alias("size"), F.posexplode(early).alias("before", "at")) \
+        .where("at.texts > 1").select("content", "size", (F.col("size") - F.col("before")).alias("left"), "at.shingle") \
+        .join(labels, "content").join(is_outside, "content", "left")
+    placed = staged(placed, "early-shingles")
+    x, y = placed.where("is_outside").alias("x"), placed.alias("y")
+    shared = (F.col("x.size") + F.col("y.size")) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-9
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                  & (F.least("x.left", "y.left") >= shared)
+                  & (F.col("y.is_outside").isNull() | (F.col("x.content") < F.col("y.content")))) \
+        .select(*pair("x.content", "y.content"))
+
+
 def duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFrame:
     """One row per document: ``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group.
 
@@ -259,9 +286,9 @@ def duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFrame:
     have no word form groups of their own, as does any text without a match.
     Repeated rows are each returned; other columns are ignored.
 
-    A text at the edge of a large group may be missed when few of the
-    group's texts are close to it. ``exhaustive`` compares such texts with
-    all others of their bands, which takes the square of a group's size.
+    Texts at the edge of a large group, close to few of its texts, are found
+    by their rarest shingles. ``exhaustive`` compares them with all others of
+    their bands instead, which takes the square of a group's size.
     """
     signed = staged(signatures(docs), "signatures")
     known = signed.where("content is not null")
@@ -284,21 +311,23 @@ def duplicate_groups(docs: DataFrame, exhaustive: bool = False) -> DataFrame:
     links = staged(verified(first, sketches), "links")
     labels = merged(labels, links)
 
-    # texts outside the component of their band's best-linked text meet that text, then some or all others
+    # texts outside the component of their band's best-linked text meet that text, then a few others, then all that can match
     degrees = links.select(F.explode(F.array("a", "b")).alias("content")).groupBy("content").count()
     hubs = members.join(degrees, "content").groupBy("band").agg(F.max(F.struct("count", "content")).alias("hub"))
     hubs = staged(shared.select("band", "anchor0").join(hubs, "band", "left").select(
         "band", F.coalesce("hub.content", "anchor0").alias("hub")), "hubs")
     places = known.select("content", "places").dropDuplicates(["content"])
     tested = first
-    for start in range(-1, 1 if exhaustive else STARTS):
+    for step in ("hub", "band") if exhaustive else ("hub", "parts", "shingles"):
         outside = staged(apart(members, hubs, labels), "apart")
-        if start < 0:
+        if step == "hub":
             pairs = outside.select(*pair("content", "hub"))
-        elif exhaustive:
+        elif step == "band":
             pairs = all_pairs(outside, members, labels)
+        elif step == "parts":
+            pairs = narrowed_pairs(outside, members, labels, places)
         else:
-            pairs = narrowed_pairs(outside, members, labels, places, start * BAND_PLACES * BANDS // STARTS)
+            pairs = matching_pairs(outside, members, labels, sketches)
         pairs = staged(pairs.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         labels = merged(labels, staged(verified(pairs, sketches), "links"))
         tested = tested.unionByName(pairs)

@@ -70,9 +70,8 @@ def test_texts_at_the_edge_of_a_large_group_join_it(spark, monkeypatch):
     assert exact == root
     exhaustive, compared[:] = sum(compared), []
     group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()}
-    missed = sum(group[i] != root[i] for i in root)
-    print(exhaustive, sum(compared), missed)
-    assert missed <= 0.01 * len(texts) and sum(compared) < exhaustive
+    assert group == root
+    assert sum(compared) < exhaustive
 
 
 def test_long_texts_at_the_limit_are_compared_whole(spark):
