@@ -167,3 +167,26 @@ def test_batches_need_no_text_features(spark, scratch, monkeypatch):
     rows = sequences.assign_batches(spark, scratch).collect()
     assert sorted((r.split, r.epoch) for r in rows) == sorted(
         [("test", 0)] * 2 + [("train", epoch) for epoch in range(10) for _ in range(8)])
+
+
+def test_batches_cross_the_chunks_that_tasks_read(spark):
+    examples = spark.createDataFrame([(i, "test", i, list(range(70_000, 70_000 + i % 7)), i % 5 or None) for i in range(40)],
+                                     "review_id long, split string, pos long, input_ids array<int>, label int")
+    assigned = batching.assign_batches(examples, ["review_id"], batch_size=8)
+    batches = batching.collate_batches(assigned, examples, ["review_id"], pad_id=0, max_length=5)
+    # lists of ids are neither gathered before they are moved nor moved as they are
+    assert "collect_list" not in batches._jdf.queryExecution().optimizedPlan().toString()
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        rows = {r.batch_id: r for r in batches.collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(rows) == [0, 1, 2, 3, 4]
+    for batch, row in rows.items():
+        own = range(batch * 8, batch * 8 + 8)
+        ids = [list(range(70_000, 70_000 + min(i % 7, 5))) for i in own]
+        assert row.input_ids == [x + [0] * (5 - len(x)) for x in ids]
+        assert row.attention_mask == [[1] * len(x) + [0] * (5 - len(x)) for x in ids]
+        assert row.labels == [i % 5 or None for i in own]
