@@ -124,6 +124,8 @@ def _examples(spark: SparkSession, base_dir: str, tokenizer_path: str | None = N
         return spark.read.parquet(done)
     split = split_reviews(spark, base_dir)
     enc = tokens.tokenize(split, "review_text", tokenizer_path, keep=["review_id", "split", "rating"])
+    # written once: numbering reads the keys before it reads the rows
+    enc = write_parquet(enc, fresh_path(spark, "encoded-reviews"))
     ex = batching.build_examples(enc.withColumnRenamed("rating", "label"), ["review_id"])
     return spark.read.parquet(publish(
         ex.select("review_id", "split", "pos", "input_ids", "attention_mask", "label"), path))
@@ -188,6 +190,7 @@ def csv_training_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = kept.withColumn("_key", F.concat_ws(":", "file_id", "record_no"))
     split = seeded_split(keyed, key="_key", test_size=TEST_SIZE, seed=SEED).drop("_key")
     enc = tokens.tokenize(split, "product_review", keep=[*keys, "split", "ratings"])
+    enc = write_parquet(enc, fresh_path(spark, "encoded-csv"))
     ex = batching.build_examples(enc.withColumnRenamed("ratings", "label"), keys)
     ex = write_parquet(ex, fresh_path(spark, "csv-examples"))
     assigned = batching.assign_batches(ex, keys, BATCH_SIZE, EPOCHS, SEED)

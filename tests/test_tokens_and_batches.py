@@ -190,3 +190,15 @@ def test_batches_cross_the_chunks_that_tasks_read(spark):
         assert row.input_ids == [x + [0] * (5 - len(x)) for x in ids]
         assert row.attention_mask == [[1] * len(x) + [0] * (5 - len(x)) for x in ids]
         assert row.labels == [i % 5 or None for i in own]
+
+
+def test_examples_are_encoded_once(spark, scratch, monkeypatch):
+    numbered = []
+    build = batching.build_examples
+    monkeypatch.setattr(batching, "build_examples", lambda df, keys: numbered.append(df) or build(df, keys))
+    spark.createDataFrame([(i, 1, f"made up {i}", 3) for i in range(10)],
+                          "review_id long, version int, review_text string, rating int").write.parquet(
+        f"{scratch}/product_reviews.parquet")
+    assert sequences.build_examples(spark, scratch).count() == 10
+    # numbering reads its rows twice
+    assert "encode(" not in numbered[0]._jdf.queryExecution().optimizedPlan().toString()
